@@ -12,6 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fletera.plans import analytics as A
+from fletera.plans import approx as AP
+from fletera.plans import checks as CK
+from fletera.plans import corrected as C
+from fletera.plans import late as L
+from fletera.plans import models as MD
+from fletera.plans import network as NW
 from fletera.plans import normalize as N
 from fletera.plans import reports as R
 from fletera.plans import validate as V
@@ -19,7 +26,7 @@ from fletera.plans import warehouse as W
 from fletera.plans.normalize import NormalizedModel
 from fletera.plans.star import Star
 from fletera.session import configure, warehouse_for
-from fletera.sources.extract import extract_path, read_extract
+from fletera.sources.extract import extract_path, late_extract_path, read_extract, read_usage, usage_path
 from fletera.sources.warehouse import Warehouse
 
 
@@ -200,3 +207,173 @@ def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize, build the star and publish the six reports; returns their row counts."""
     return W.refresh(_extract(spark, data_dir), _warehouse(spark, data_dir))
+
+
+def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_usage(spark, usage_path(data_dir))
+
+
+def _late(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_extract(spark, late_extract_path(data_dir))
+
+
+# ------------------------------------------------------------------ corrected facts and reports
+
+
+def term_calendar_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.dim_term_corrected(_extract(spark, data_dir))
+
+
+def maintenance_fact_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.fact_maintenance_corrected(_extract(spark, data_dir), _usage(spark, data_dir))
+
+
+def trip_fact_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.fact_trip_corrected(_extract(spark, data_dir))
+
+
+def max_downtime_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.max_downtime_corrected(maintenance_fact_corrected(spark, data_dir))
+
+
+def maintenance_cost_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.maintenance_cost_corrected(maintenance_fact_corrected(spark, data_dir))
+
+
+def task_deviation_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.task_deviation_corrected(_extract(spark, data_dir))
+
+
+def top_tasks_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.top_tasks_corrected(_extract(spark, data_dir))
+
+
+def top_materials_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.top_materials_corrected(_extract(spark, data_dir), _usage(spark, data_dir))
+
+
+def truck_profit_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.truck_profit_corrected(trip_fact_corrected(spark, data_dir), maintenance_fact_corrected(spark, data_dir))
+
+
+# ------------------------------------------------------------------ analytics
+
+
+def route_margin_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.route_margin_by_term(_extract(spark, data_dir))
+
+
+def fuel_per_100km_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.fuel_per_100km_by_model(_extract(spark, data_dir))
+
+
+def driver_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.driver_activity(_extract(spark, data_dir))
+
+
+def schedule_slip_by_workshop(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.schedule_slip_by_workshop(_extract(spark, data_dir))
+
+
+def task_overrun_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.task_overrun_share(_extract(spark, data_dir))
+
+
+def truck_utilization_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.truck_utilization_by_term(_extract(spark, data_dir))
+
+
+def mechanic_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.mechanic_workload(_extract(spark, data_dir))
+
+
+def package_volume_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.package_volume_by_route(_extract(spark, data_dir))
+
+
+def material_spend_by_workshop(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.material_spend_by_workshop(_extract(spark, data_dir), _usage(spark, data_dir))
+
+
+def route_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.route_price_history(_extract(spark, data_dir))
+
+
+def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.overlapping_trips(_extract(spark, data_dir))
+
+
+def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.extract_profile(_extract(spark, data_dir))
+
+
+# ------------------------------------------------------------------ approximate summaries
+
+
+def approx_distinct_trips_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_distinct_trips_by_term(_extract(spark, data_dir))
+
+
+def approx_trip_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_trip_hours_quantiles(_extract(spark, data_dir))
+
+
+def approx_heavy_plates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_heavy_plates(_extract(spark, data_dir))
+
+
+# ------------------------------------------------------------------ route network
+
+
+def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return NW.route_network_components(_extract(spark, data_dir))
+
+
+def shortest_route_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    return NW.shortest_route_km(_extract(spark, data_dir))
+
+
+# ------------------------------------------------------------------ models
+
+
+def task_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MD.task_duration_model(_extract(spark, data_dir))
+
+
+def trip_fuel_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MD.trip_fuel_model(_extract(spark, data_dir))
+
+
+# ------------------------------------------------------------------ checks on extract plus late batch
+
+
+def _unvalidated_model(spark: SparkSession, data_dir: str) -> NormalizedModel:
+    rows = _extract(spark, data_dir).unionByName(_late(spark, data_dir))
+    return NormalizedModel(rows, strict=False)
+
+
+def check_not_null_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CK.check_not_null_model(_unvalidated_model(spark, data_dir))
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CK.check_primary_keys(_unvalidated_model(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CK.check_foreign_keys(_unvalidated_model(spark, data_dir))
+
+
+# ------------------------------------------------------------------ late batches
+
+
+def quarantine_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.quarantine(_extract(spark, data_dir), _late(spark, data_dir))
+
+
+def merge_late_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extract, merge the late batch into it, return the updated load audit."""
+    wh = _warehouse(spark, data_dir)
+    extract = _extract(spark, data_dir)
+    W.load_model(extract, wh)
+    return W.merge_late(extract, _late(spark, data_dir), wh).audit

@@ -242,17 +242,20 @@ def mechanics(m: DataFrame) -> DataFrame:
     return _employee_role(m, "MECANICO", MECHANIC, 2)
 
 
-def employees(m: DataFrame) -> DataFrame:
+def employees(m: DataFrame, strict: bool = True) -> DataFrame:
     """Drivers and mechanics in one table keyed by the source number.
 
     A number carried with two attribute sets, or in both roles, fails the job
-    naming the employee table.
+    naming the employee table; with ``strict=False`` such rows are all kept,
+    for the data-quality checks to find.
     """
     both = drivers(m).unionByName(mechanics(m))
+    if not strict:
+        return both
     return unique_or_fail(both, "legajo", "employee", "employee number")
 
 
-def tasks(m: DataFrame, task_type: DataFrame) -> DataFrame:
+def tasks(m: DataFrame, task_type: DataFrame, strict: bool = True) -> DataFrame:
     """Tasks keyed by their source code; a code with two attribute sets fails the job."""
     src = extract_entity(
         m,
@@ -266,6 +269,8 @@ def tasks(m: DataFrame, task_type: DataFrame) -> DataFrame:
     )
     tt = task_type.select(F.col("id").alias("tipo_id"), F.col("descripcion").alias("tipo"))
     joined = src.join(tt, "tipo", "inner").select("id", "descripcion", "tipo", "tiempo_estimado", "tipo_id")
+    if not strict:
+        return joined
     return unique_or_fail(joined, "id", "task", "task code")
 
 
@@ -425,9 +430,10 @@ class NormalizedModel:
     model is read back instead of recomputed from the extract.
     """
 
-    def __init__(self, extract: DataFrame, materialize: Materializer | None = None):
+    def __init__(self, extract: DataFrame, materialize: Materializer | None = None, strict: bool = True):
         self.extract = extract
         self._keep = materialize or _lazy
+        self.strict = strict
 
     @classmethod
     def from_tables(cls, extract: DataFrame, tables: dict[str, DataFrame]) -> "NormalizedModel":
@@ -474,7 +480,7 @@ class NormalizedModel:
 
     @cached_property
     def employee(self) -> DataFrame:
-        return self._k(employees(self.extract), "employee")
+        return self._k(employees(self.extract, self.strict), "employee")
 
     @cached_property
     def truck_model(self) -> DataFrame:
@@ -486,7 +492,7 @@ class NormalizedModel:
 
     @cached_property
     def task(self) -> DataFrame:
-        return self._k(tasks(self.extract, self.task_type), "task")
+        return self._k(tasks(self.extract, self.task_type, self.strict), "task")
 
     @cached_property
     def task_material(self) -> DataFrame:

@@ -13,11 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from fletera.plans import reports
+from fletera.plans import late, reports
 from fletera.plans.normalize import LOAD_STEPS, TABLES, NormalizedModel, audit_counts
 from fletera.plans.star import STAR_TABLES, Star
 from fletera.plans.validate import require_valid
+from fletera.sources.extract import EXTRACT_SCHEMA
 from fletera.sources.warehouse import Warehouse, WarehouseRun
 
 MODEL_LAYER = "model"
@@ -126,5 +128,51 @@ def refresh(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
     return _count_rows(views, list(reports.REPORTS)).withColumnRenamed("table_name", "report_name")
 
 
-def audit_order() -> list[str]:
-    return list(LOAD_STEPS)
+LATE_ROWS = "accepted_late_rows"
+QUARANTINE = "quarantine"
+
+
+@dataclass
+class MergeResult:
+    model: NormalizedModel
+    audit: DataFrame
+    quarantined: DataFrame
+    accepted: DataFrame
+    run: WarehouseRun
+
+
+def _previous_late_rows(warehouse: Warehouse) -> DataFrame | None:
+    """Late rows accepted by earlier merges into the latest model, if any."""
+    run_dir = warehouse.run_dir(warehouse.latest(MODEL_LAYER))
+    try:
+        return warehouse.spark.read.schema(EXTRACT_SCHEMA).parquet(f"{run_dir}/{LATE_ROWS}")
+    except AnalysisException:
+        return None
+
+
+def merge_late(extract: DataFrame, batch: DataFrame, warehouse: Warehouse) -> MergeResult:
+    """Add a late batch to the latest committed model, keeping existing ids.
+
+    Writes the quarantined rows with their reason, the updated 17 tables, the
+    accumulated accepted late rows and the load audit in one new run.  A batch
+    applied twice is all re-sends the second time, so nothing changes.
+    """
+    previous = _previous_late_rows(warehouse)
+    loaded = extract if previous is None else extract.unionByName(previous)
+    old = stored_model(extract, warehouse)
+    run = warehouse.begin()
+    quarantined = run.write(late.quarantine(loaded, batch), QUARANTINE)
+    added = late.accepted(loaded, batch)
+    all_late = run.write(added if previous is None else previous.unionByName(added), LATE_ROWS)
+    merged_rows = extract.unionByName(all_late)
+    new = NormalizedModel(merged_rows)
+
+    def checkpointed(df: DataFrame, name: str) -> DataFrame:
+        return run.write(df, f"_ids_{name}")
+
+    tables = late.merged_tables(old, new, keep=checkpointed)
+    written = {name: run.write(df, name) for name, df in tables.items()}
+    model = NormalizedModel.from_tables(merged_rows, written)
+    audit = run.write(audit_counts(model), AUDIT_TABLE)
+    run.commit(MODEL_LAYER)
+    return MergeResult(model, audit, quarantined, all_late, run)
