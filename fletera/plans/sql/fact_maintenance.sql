@@ -1,0 +1,7 @@
+-- prelude: normalized_model
+SELECT t.anio, t.cuatrimestre, w.nombre AS taller_nombre, w.mail AS taller_mail, f.tarea_id, n.patente, n.modelo,
+       n.marca, CAST(f.camion_dias_sin_servicio AS INTEGER) AS camion_dias_sin_servicio, f.costo, f.desvio_promedio
+FROM fact_maintenance_k f
+JOIN dim_term t USING (id_tiempo)
+JOIN workshop w ON w.id = f.taller_id
+JOIN truck_names n USING (camion_id)

@@ -1,0 +1,8 @@
+-- prelude: normalized_model
+SELECT t.anio, t.cuatrimestre, n.patente, n.modelo, n.marca, r.ciudad_origen, r.ciudad_destino,
+       r.precio AS recorrido_precio, b.edad_ini, b.edad_fin, f.facturacion_total, f.costo_chofer, f.costo_combustible
+FROM fact_trip_k f
+JOIN dim_term t USING (id_tiempo)
+JOIN truck_names n USING (camion_id)
+JOIN route r ON r.id = f.recorrido_id
+JOIN age_band b ON b.id = f.rango_edad_id

@@ -1,0 +1,5 @@
+-- prelude: normalized_model
+SELECT c.patente, t.cuatrimestre, w.nombre AS taller_nombre, CAST(sum(f.costo) AS DECIMAL(18, 2)) AS costo
+FROM fact_maintenance_k f JOIN truck c ON c.id = f.camion_id JOIN workshop w ON w.id = f.taller_id
+JOIN dim_term t USING (id_tiempo)
+GROUP BY c.patente, t.cuatrimestre, w.nombre

@@ -1,0 +1,4 @@
+-- prelude: normalized_model
+SELECT c.patente, t.cuatrimestre, CAST(max(f.camion_dias_sin_servicio) AS INTEGER) AS max_dias
+FROM fact_maintenance_k f JOIN truck c ON c.id = f.camion_id JOIN dim_term t USING (id_tiempo)
+GROUP BY c.patente, t.cuatrimestre

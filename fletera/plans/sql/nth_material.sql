@@ -1,0 +1,15 @@
+-- prelude: normalized_model
+, scores AS (
+  SELECT hot.taller_id, tm.material_id, sum(tm.material_cantidad) AS units
+  FROM task_material tm JOIN fact_maintenance_k hot ON hot.tarea_id = tm.tarea_id
+  GROUP BY hot.taller_id, tm.material_id),
+ranked AS (
+  SELECT s.taller_id, m.codigo, m.precio,
+         row_number() OVER (PARTITION BY s.taller_id
+                            ORDER BY s.units DESC NULLS LAST, m.codigo NULLS FIRST, m.precio NULLS FIRST,
+                                     m.descripcion NULLS FIRST, m.id) AS n
+  FROM scores s JOIN material m ON m.id = s.material_id)
+SELECT w.mail AS taller_mail, w.nombre AS taller_nombre, CAST(n AS INTEGER) AS n, codigo AS material_codigo,
+       precio AS material_precio
+FROM ranked JOIN workshop w ON w.id = ranked.taller_id
+WHERE n <= 10

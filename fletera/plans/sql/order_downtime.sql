@@ -1,0 +1,8 @@
+-- prelude: normalized_model
+SELECT t.anio, t.cuatrimestre, n.patente, n.modelo, n.marca, o.fecha AS orden_fecha, w.mail AS taller_mail,
+       CAST(d.dias AS INTEGER) AS dias
+FROM order_downtime_k d
+JOIN dim_term t USING (id_tiempo)
+JOIN work_order o ON o.id = d.orden_id
+JOIN workshop w ON w.id = o.taller_id
+JOIN truck_names n ON n.camion_id = d.camion_id

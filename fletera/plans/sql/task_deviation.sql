@@ -1,0 +1,5 @@
+-- prelude: normalized_model
+SELECT w.nombre AS taller, tk.descripcion AS tarea,
+       CAST(round(sum(f.desvio_promedio) / count(f.desvio_promedio), 6) AS DECIMAL(16, 6)) AS desvio_promedio
+FROM fact_maintenance_k f JOIN workshop w ON w.id = f.taller_id JOIN task tk ON tk.id = f.tarea_id
+GROUP BY w.nombre, tk.descripcion

@@ -1,0 +1,19 @@
+-- prelude: normalized_model
+, scores AS (
+  SELECT hot.taller_id, tm.material_id, sum(tm.material_cantidad) AS units
+  FROM task_material tm JOIN fact_maintenance_k hot ON hot.tarea_id = tm.tarea_id
+  GROUP BY hot.taller_id, tm.material_id),
+ranked AS (
+  SELECT s.taller_id, m.codigo,
+         row_number() OVER (PARTITION BY s.taller_id
+                            ORDER BY s.units DESC NULLS LAST, m.codigo NULLS FIRST, m.precio NULLS FIRST,
+                                     m.descripcion NULLS FIRST, m.id) AS n
+  FROM scores s JOIN material m ON m.id = s.material_id)
+SELECT w.nombre AS taller,
+       max(CASE WHEN n = 1 THEN codigo END) AS material_1, max(CASE WHEN n = 2 THEN codigo END) AS material_2,
+       max(CASE WHEN n = 3 THEN codigo END) AS material_3, max(CASE WHEN n = 4 THEN codigo END) AS material_4,
+       max(CASE WHEN n = 5 THEN codigo END) AS material_5, max(CASE WHEN n = 6 THEN codigo END) AS material_6,
+       max(CASE WHEN n = 7 THEN codigo END) AS material_7, max(CASE WHEN n = 8 THEN codigo END) AS material_8,
+       max(CASE WHEN n = 9 THEN codigo END) AS material_9, max(CASE WHEN n = 10 THEN codigo END) AS material_10
+FROM ranked JOIN workshop w ON w.id = ranked.taller_id
+GROUP BY w.id, w.nombre

@@ -1,0 +1,11 @@
+-- prelude: normalized_model
+, ranked AS (
+  SELECT modelo_id, tarea_id,
+         row_number() OVER (PARTITION BY modelo_id ORDER BY count(*) DESC, tarea_id) AS n
+  FROM fact_maintenance_k GROUP BY modelo_id, tarea_id)
+SELECT tm.descripcion AS modelo,
+       max(CASE WHEN n = 1 THEN tarea_id END) AS task_1, max(CASE WHEN n = 2 THEN tarea_id END) AS task_2,
+       max(CASE WHEN n = 3 THEN tarea_id END) AS task_3, max(CASE WHEN n = 4 THEN tarea_id END) AS task_4,
+       max(CASE WHEN n = 5 THEN tarea_id END) AS task_5
+FROM ranked JOIN truck_model tm ON tm.id = ranked.modelo_id
+GROUP BY tm.id, tm.descripcion

@@ -1,0 +1,7 @@
+-- prelude: normalized_model
+SELECT c.patente,
+       CAST(sum(v.facturacion_total - v.costo_chofer - v.costo_combustible) - sum(o.costo) AS DECIMAL(18, 2)) AS ganancia
+FROM fact_maintenance_k o
+JOIN fact_trip_k v ON o.camion_id = v.camion_id
+JOIN truck c ON o.camion_id = c.id
+GROUP BY c.patente
