@@ -150,14 +150,17 @@ def _previous_late_rows(warehouse: Warehouse) -> DataFrame | None:
         return None
 
 
-def merge_late(extract: DataFrame, batch: DataFrame, warehouse: Warehouse) -> MergeResult:
+def merge_late(extract: DataFrame, batch: DataFrame, warehouse: Warehouse, cumulative: bool = True) -> MergeResult:
     """Add a late batch to the latest committed model, keeping existing ids.
 
     Writes the quarantined rows with their reason, the updated 17 tables, the
     accumulated accepted late rows and the load audit in one new run.  A batch
-    applied twice is all re-sends the second time, so nothing changes.
+    applied twice is all re-sends the second time, so nothing changes.  With
+    ``cumulative=False`` the batch replaces the late rows merged before (it
+    must then hold all of them), which lets a stream re-evaluate every late
+    row received so far.
     """
-    previous = _previous_late_rows(warehouse)
+    previous = _previous_late_rows(warehouse) if cumulative else None
     loaded = extract if previous is None else extract.unionByName(previous)
     old = stored_model(extract, warehouse)
     run = warehouse.begin()
