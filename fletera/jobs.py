@@ -9,6 +9,7 @@ warehouse under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +36,17 @@ def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, extract_path(data_dir))
 
 
+def _reuse(df: DataFrame, name: str) -> DataFrame:
+    """Keep a model table for the other branches of the same plan (memory, spilling to disk)."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _model(spark: SparkSession, data_dir: str) -> NormalizedModel:
-    return NormalizedModel(_extract(spark, data_dir))
+    return NormalizedModel(_extract(spark, data_dir), materialize=_reuse)
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
-    return Star(_model(spark, data_dir))
+    return Star(_model(spark, data_dir), materialize=_reuse)
 
 
 # ------------------------------------------------------------------ raw extract

@@ -9,6 +9,7 @@ extract is scanned once per table that needs it, never once per report.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,23 @@ AUDIT_TABLE = "audit"
 TERM_PARTITIONED = {"fact_maintenance", "fact_trip"}
 
 
+# Tables that depend only on tables of earlier tiers; each tier's tables are
+# written by concurrent Spark jobs.
+LOAD_TIERS = [
+    ["route", "brand", "package_type", "order_status", "material", "task_type", "workshop", "employee", "employee_type"],
+    ["truck_model", "task", "task_material"],
+    ["truck"],
+    ["trip", "work_order"],
+    ["trip_package", "order_task"],
+]
+
+
+def _concurrently(actions, workers: int = 8) -> list:
+    """Run independent Spark actions from driver threads so their jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(a) for a in actions]]
+
+
 @dataclass
 class LoadResult:
     model: NormalizedModel
@@ -54,8 +72,8 @@ def load_model(extract: DataFrame, warehouse: Warehouse, validate: bool = True)
         require_valid(extract)
     run = warehouse.begin()
     model = NormalizedModel(extract, materialize=lambda df, name: run.write(df, name))
-    for name in TABLES:
-        model.table(name)
+    for tier in LOAD_TIERS:
+        _concurrently([lambda n=n: model.table(n) for n in tier])
     audit = run.write(audit_counts(model), AUDIT_TABLE)
     run.commit(MODEL_LAYER)
     return LoadResult(model, audit, run)
@@ -83,15 +101,16 @@ def build_star(model: NormalizedModel, warehouse: Warehouse) -> StarResult:
     star = Star(model)
     written: dict[str, DataFrame] = {}
     dims = ["dim_task", "dim_route", "dim_workshop", "dim_brand", "dim_model", "dim_truck", "dim_age_band", "dim_term"]
-    for name in dims:
-        written[name] = run.write(star.table(name), name)
-        star.__dict__[name] = written[name]
-    written["fact_maintenance"] = run.write(
-        star.fact_maintenance_keys, "fact_maintenance", partition_by=["id_tiempo"]
+    for name, df in zip(dims, _concurrently([lambda n=n: run.write(star.table(n), n) for n in dims])):
+        written[name] = df
+        star.__dict__[name] = df
+    facts = {"fact_maintenance": "fact_maintenance_keys", "fact_trip": "fact_trip_keys"}
+    done = _concurrently(
+        [lambda n=n, a=a: run.write(getattr(star, a), n, partition_by=["id_tiempo"]) for n, a in facts.items()]
     )
-    star.__dict__["fact_maintenance_keys"] = written["fact_maintenance"]
-    written["fact_trip"] = run.write(star.fact_trip_keys, "fact_trip", partition_by=["id_tiempo"])
-    star.__dict__["fact_trip_keys"] = written["fact_trip"]
+    for (name, attr), df in zip(facts.items(), done):
+        written[name] = df
+        star.__dict__[attr] = df
     counts = dict(written)
     counts["fact_trip"] = written["fact_trip"].where(F.col("revenue_matched"))
     audit = run.write(_count_rows(counts, STAR_TABLES), AUDIT_TABLE)
