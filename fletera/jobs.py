@@ -25,6 +25,7 @@ from fletera.plans import reports as R
 from fletera.plans import validate as V
 from fletera.plans import warehouse as W
 from fletera.plans.normalize import NormalizedModel
+from fletera.plans.normalize_corrected import FullMatchModel
 from fletera.plans.star import Star
 from fletera.session import configure, warehouse_for
 from fletera.sources.extract import extract_path, late_extract_path, read_extract, read_usage, usage_path
@@ -203,6 +204,12 @@ def load_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.load_model(_extract(spark, data_dir), _warehouse(spark, data_dir)).audit
 
 
+def load_normalized_full_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like load_normalized, but every lookup matches its full natural tuple."""
+    wh = Warehouse(spark, warehouse_for(spark, data_dir, "warehouse-full-match"))
+    return W.load_model(_extract(spark, data_dir), wh, model_class=FullMatchModel).audit
+
+
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the model, then write the star; returns the star audit."""
     wh = _warehouse(spark, data_dir)

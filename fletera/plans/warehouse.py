@@ -63,15 +63,18 @@ def _count_rows(dfs: dict[str, DataFrame], order: list[str]) -> DataFrame:
     return out
 
 
-def load_model(extract: DataFrame, warehouse: Warehouse, validate: bool = True) -> LoadResult:
+def load_model(
+    extract: DataFrame, warehouse: Warehouse, validate: bool = True, model_class: type = NormalizedModel
+) -> LoadResult:
     """Validate the extract, write the 17 normalized tables and the load audit.
 
     Raises ExtractRuleError naming the tables before anything is written.
+    ``model_class`` chooses the matching rules (the source's, or full-tuple).
     """
     if validate:
         require_valid(extract)
     run = warehouse.begin()
-    model = NormalizedModel(extract, materialize=lambda df, name: run.write(df, name))
+    model = model_class(extract, materialize=lambda df, name: run.write(df, name))
     for tier in LOAD_TIERS:
         _concurrently([lambda n=n: model.table(n) for n in tier])
     audit = run.write(audit_counts(model), AUDIT_TABLE)
