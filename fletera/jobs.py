@@ -17,6 +17,7 @@ from fletera.plans import analytics as A
 from fletera.plans import approx as AP
 from fletera.plans import checks as CK
 from fletera.plans import corrected as C
+from fletera.plans import incremental as INC
 from fletera.plans import late as L
 from fletera.plans import models as MD
 from fletera.plans import network as NW
@@ -390,3 +391,12 @@ def merge_late_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = _extract(spark, data_dir)
     W.load_model(extract, wh)
     return W.merge_late(extract, _late(spark, data_dir), wh).audit
+
+
+def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extract and its star, merge the late batch, rewrite only the touched terms."""
+    wh = Warehouse(spark, warehouse_for(spark, data_dir, "warehouse-incremental"))
+    extract = _extract(spark, data_dir)
+    loaded = W.load_model(extract, wh)
+    W.build_star(loaded.model, wh)
+    return INC.refresh_star(extract, _late(spark, data_dir), wh)

@@ -9,6 +9,7 @@ extract is scanned once per table that needs it, never once per report.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -114,18 +115,45 @@ def build_star(model: NormalizedModel, warehouse: Warehouse) -> StarResult:
     for (name, attr), df in zip(facts.items(), done):
         written[name] = df
         star.__dict__[attr] = df
-    counts = dict(written)
-    counts["fact_trip"] = written["fact_trip"].where(F.col("revenue_matched"))
-    audit = run.write(_count_rows(counts, STAR_TABLES), AUDIT_TABLE)
-    run.commit(STAR_LAYER)
+    audit = run.write(star_audit(written), AUDIT_TABLE)
+    manifest = {name: [{"root": run.path(name), "terms": None}] for name in STAR_TABLES}
+    run.commit(STAR_LAYER, json.dumps(manifest))
     run.commit(AUDIT_TABLE)
     return StarResult(star, audit, run)
 
 
+def star_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count per star table; the trip fact counts rows that received a revenue."""
+    counts = dict(tables)
+    counts["fact_trip"] = tables["fact_trip"].where(F.col("revenue_matched"))
+    return _count_rows(counts, STAR_TABLES)
+
+
+def read_parts(spark: SparkSession, parts: list[dict]) -> DataFrame:
+    """Union of table parts; a part may be limited to some terms (partition pruning applies)."""
+    frames = []
+    for part in parts:
+        df = spark.read.parquet(part["root"])
+        if "id_tiempo" in df.columns:
+            df = df.withColumn("id_tiempo", F.col("id_tiempo").cast("long"))
+        if part.get("terms") is not None:
+            df = df.where(F.col("id_tiempo").isin(part["terms"]))
+        frames.append(df)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def star_manifest(warehouse: Warehouse) -> dict:
+    return json.loads(warehouse.marker(STAR_LAYER)["manifest"])
+
+
 def stored_star(model: NormalizedModel, warehouse: Warehouse) -> Star:
     star = Star(model)
+    manifest = star_manifest(warehouse)
     for name in STAR_TABLES:
-        df = warehouse.read(STAR_LAYER, name)
+        df = read_parts(warehouse.spark, manifest[name])
         key = name + "_keys" if name.startswith("fact_") else name
         star.__dict__[key] = df
     return star

@@ -42,6 +42,16 @@ class Warehouse:
             raise NoCommittedRun(f"no committed {layer} run in {self.root}")
         return row["run_id"]
 
+    def marker(self, layer: str) -> dict:
+        """The commit marker of the latest committed run of ``layer``."""
+        run_id = self.latest(layer)
+        row = (
+            self.spark.read.option("recursiveFileLookup", "true")
+            .json(f"{self.root}/_commits/{layer}/{run_id}")
+            .first()
+        )
+        return row.asDict()
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.run_dir(self.latest(layer))}/{name}")
 
@@ -67,7 +77,11 @@ class WarehouseRun:
         self.written.append(name)
         return self.warehouse.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
-    def commit(self, layer: str) -> None:
+    def commit(self, layer: str, manifest: str | None = None) -> None:
+        """Make this run the current one for ``layer``; ``manifest`` may map tables to their parts."""
         spark = self.warehouse.spark
-        marker = spark.createDataFrame([(self.run_id, layer, ",".join(self.written))], "run_id string, layer string, tables string")
+        marker = spark.createDataFrame(
+            [(self.run_id, layer, ",".join(self.written), manifest)],
+            "run_id string, layer string, tables string, manifest string",
+        )
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.warehouse.root}/_commits/{layer}/{self.run_id}")
