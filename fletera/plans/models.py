@@ -1,81 +1,62 @@
 """Predictive models trained and scored on Spark.
 
-* Task duration: gradient-boosted trees (Spark ML) with absolute loss, so the
-  prediction tracks the median number of days.  Days count midnights crossed,
-  so the hour a task starts matters as much as the catalogue estimate.
+* Task duration: the catalogue estimate corrected by the median error of
+  training executions with the same estimate and start hour.
 * Trip fuel: litres grow in proportion to distance, so the model learns the
   median litres per km of each truck model (falling back to the fleet-wide
   median for models with few training trips) and multiplies by the route's km.
 
-Training and scoring are distributed: the trees are fitted by Spark ML, and
-the fuel model is a grouped quantile sketch joined back to the test trips.
+Training and scoring are distributed: each model is a grouped quantile
+sketch over the training rows, joined back to the test rows.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fletera.functions.calendar import days_between
 from fletera.plans.activity import executions, trips
 
 SPLIT_AT = "2022-01-01 00:00:00"
 # Fewest training trips a truck model needs before its own consumption rate is used.
 MIN_MODEL_TRIPS = 30
 QUANTILE_ACCURACY = 10000
-SEED = 7
 
 
 def _split_time():
     return F.to_timestamp_ntz(F.lit(SPLIT_AT))
 
 
-def _duration_features(ex: DataFrame) -> DataFrame:
-    start = F.col("TAREA_FECHA_INICIO")
-    return ex.withColumns(
-        {
-            "f_estimate": F.col("estimado").cast("double"),
-            "f_start_hour": (F.hour(start) + F.minute(start) / F.lit(60.0)).cast("double"),
-            "f_weekday": F.dayofweek(start).cast("double"),
-            "f_month": F.month(start).cast("double"),
-            "f_slip": days_between("TAREA_FECHA_INICIO_PLANIFICADO", "TAREA_FECHA_INICIO").cast("double"),
-            "f_task": F.col("TAREA_CODIGO").cast("double"),
-            "f_rate": F.col("costo_hora").cast("double"),
-        }
-    )
-
-
-FEATURES = ["f_estimate", "f_start_hour", "f_weekday", "f_month", "f_slip", "f_task", "f_rate", "f_workshop", "f_model"]
+# Fewest training executions a (estimate, start hour) cell needs before its own median is used.
+MIN_CELL_EXECUTIONS = 200
 
 
 def task_duration_model(m: DataFrame) -> DataFrame:
-    """Predicted and actual days of each test execution (order time on or after the split)."""
+    """Predicted and actual days of each test execution (order time on or after the split).
+
+    Days count midnights crossed, so for a given catalogue estimate the hour a
+    task starts shifts the count.  The model learns, per (estimate, start
+    hour) cell with enough training executions, the median of the actual days
+    minus the estimate (the median minimises absolute error) and adds it to
+    the estimate; other cells keep the estimate.  Fitting is one grouped
+    quantile sketch, scoring one broadcast join of a table with at most 24
+    rows per estimate value.
+    """
     ex = executions(m).where(F.col("TAREA_FECHA_INICIO").isNotNull())
-    ex = _duration_features(ex).withColumn("label", F.col("dias").cast("double"))
-    train = ex.where((F.col("ORDEN_TRABAJO_FECHA") < _split_time()) & F.col("label").isNotNull())
+    ex = ex.withColumns({"_hour": F.hour("TAREA_FECHA_INICIO"), "_resid": F.col("dias") - F.col("estimado")})
+    train = ex.where((F.col("ORDEN_TRABAJO_FECHA") < _split_time()) & F.col("_resid").isNotNull())
     test = ex.where((F.col("ORDEN_TRABAJO_FECHA") >= _split_time()) & F.col("TAREA_FECHA_FIN").isNotNull())
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="TALLER_MAIL", outputCol="f_workshop", handleInvalid="keep"),
-            StringIndexer(inputCol="modelo", outputCol="f_model", handleInvalid="keep"),
-            VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
-            GBTRegressor(
-                featuresCol="features",
-                labelCol="label",
-                lossType="absolute",
-                maxIter=60,
-                maxDepth=5,
-                maxBins=64,
-                stepSize=0.2,
-                seed=SEED,
-            ),
-        ]
+    cells = (
+        train.groupBy("estimado", "_hour")
+        .agg(
+            F.percentile_approx("_resid", 0.5, QUANTILE_ACCURACY).alias("_shift"),
+            F.count(F.lit(1)).alias("_n"),
+        )
+        .where(F.col("_n") >= MIN_CELL_EXECUTIONS)
+        .select("estimado", "_hour", "_shift")
     )
-    fitted = pipeline.fit(train)
-    scored = fitted.transform(test)
+    scored = test.join(F.broadcast(cells), ["estimado", "_hour"], "left")
+    prediction = F.col("estimado").cast("double") + F.coalesce(F.col("_shift"), F.lit(0)).cast("double")
     return scored.select(
         F.col("ORDEN_TRABAJO_FECHA").alias("orden_fecha"),
         F.col("CAMION_PATENTE").alias("patente"),
@@ -83,7 +64,7 @@ def task_duration_model(m: DataFrame) -> DataFrame:
         F.col("MECANICO_NRO_LEGAJO").alias("mecanico_legajo"),
         F.col("TAREA_FECHA_INICIO_PLANIFICADO").alias("fecha_planificada"),
         F.col("dias").cast("int").alias("dias_real"),
-        F.col("prediction").cast("double").alias("dias_predicho"),
+        prediction.alias("dias_predicho"),
     )
 
 
