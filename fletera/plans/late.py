@@ -42,41 +42,47 @@ def without_resends(batch: DataFrame, loaded: DataFrame) -> DataFrame:
     return batch.join(known, _null_safe(batch, known, EXTRACT_NAMES), "left_anti")
 
 
-def _known_tuples(loaded: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per employee number: the tuple it has in the loaded rows, and whether the batch alone disagrees."""
-    old = employee_tuples(employee_claims(loaded)).select("legajo", F.col("_lo").alias("_known"))
-    new = employee_tuples(employee_claims(batch)).select("legajo", F.col("conflict").alias("_batch_conflict"))
-    return new.join(old, "legajo", "left")
+def _claim_status(loaded: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Employee numbers known from the loaded rows, their known tuples, and batch-only conflicts."""
+    old = employee_claims(loaded)
+    known_numbers = old.select("legajo").distinct()
+    known_tuples = old.select("legajo", "attrs").distinct()
+    batch_conflicts = employee_tuples(employee_claims(batch)).select("legajo", F.col("conflict").alias("_batch_conflict"))
+    return known_numbers, known_tuples, batch_conflicts
 
 
 def quarantine(loaded: DataFrame, batch: DataFrame) -> DataFrame:
-    """Every batch row breaking a rule, with the first rule it breaks as ``reason``."""
-    status = _known_tuples(loaded, batch)
+    """Every batch row breaking a rule, with the first rule it breaks as ``reason``.
 
-    def claim_conflict(prefix: str, role: str, alias: str) -> tuple[DataFrame, Column]:
+    An employee number conflicts when its (role and attributes) tuple is not
+    one the loaded rows carry for that number, or, for a number the loaded
+    rows lack, when the batch carries it with two or more tuples.
+    """
+    known_numbers, known_tuples, batch_conflicts = _claim_status(loaded, batch)
+    rows = batch
+    flags = []
+    for prefix, role, alias in [("CHOFER", "driver", "_d"), ("MECANICO", "mechanic", "_m")]:
+        number = F.col(f"{prefix}_NRO_LEGAJO")
         attrs = F.struct(F.lit(role).alias("tipo"), *[F.col(f"{prefix}_{s}").alias(o) for o, s in EMPLOYEE_ATTRS])
-        s = status.select(
-            F.col("legajo").alias(f"{alias}_n"),
-            F.col("_known").alias(f"{alias}_known"),
-            F.col("_batch_conflict").alias(f"{alias}_bc"),
+        rows = rows.withColumn(f"{alias}_attrs", attrs)
+        kn = known_numbers.select(F.col("legajo").alias(f"{alias}_n"))
+        kt = known_tuples.select(F.col("legajo").alias(f"{alias}_tn"), F.col("attrs").alias(f"{alias}_tt"), F.lit(True).alias(f"{alias}_ok"))
+        bc = batch_conflicts.select(F.col("legajo").alias(f"{alias}_bn"), F.col("_batch_conflict").alias(f"{alias}_bc"))
+        rows = (
+            rows.join(kn, number == F.col(f"{alias}_n"), "left")
+            .join(kt, (number == F.col(f"{alias}_tn")) & F.col(f"{alias}_attrs").eqNullSafe(F.col(f"{alias}_tt")), "left")
+            .join(bc, number == F.col(f"{alias}_bn"), "left")
+        )
+        flags.append(
+            F.when(number.isNull(), F.lit(False))
+            .when(F.col(f"{alias}_n").isNotNull(), F.col(f"{alias}_ok").isNull())
+            .otherwise(F.coalesce(F.col(f"{alias}_bc"), F.lit(False)))
         )
-        bad = F.when(
-            F.col(f"{prefix}_NRO_LEGAJO").isNull(), F.lit(False)
-        ).when(
-            F.col(f"{alias}_known").isNotNull(), ~attrs.eqNullSafe(F.col(f"{alias}_known"))
-        ).otherwise(F.coalesce(F.col(f"{alias}_bc"), F.lit(False)))
-        return s, bad
-
-    d_status, d_bad = claim_conflict("CHOFER", "driver", "_d")
-    m_status, m_bad = claim_conflict("MECANICO", "mechanic", "_m")
-    rows = batch.join(d_status, batch["CHOFER_NRO_LEGAJO"] == d_status["_d_n"], "left").join(
-        m_status, F.col("MECANICO_NRO_LEGAJO") == m_status["_m_n"], "left"
-    )
     reason = (
         F.when(trip_end_missing(), F.lit("trip_end_missing"))
         .when(task_end_missing(), F.lit("task_end_missing"))
         .when(text_too_long(), F.lit("text_too_long"))
-        .when(d_bad | m_bad, F.lit("employee_conflict"))
+        .when(flags[0] | flags[1], F.lit("employee_conflict"))
     )
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*EXTRACT_NAMES, "reason")
 

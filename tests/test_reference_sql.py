@@ -35,6 +35,15 @@ JOBS = {
     "mechanic_workload": jobs.mechanic_workload,
     "package_volume_by_route": jobs.package_volume_by_route,
     "material_spend_by_workshop": jobs.material_spend_by_workshop,
+    "read_extract": jobs.raw_extract,
+    "max_downtime_corrected": jobs.max_downtime_corrected,
+    "maintenance_cost_corrected": jobs.maintenance_cost_corrected,
+    "truck_profit_corrected": jobs.truck_profit_corrected,
+    "route_price_history": jobs.route_price_history,
+    "overlapping_trips": jobs.overlapping_trips,
+    "approx_heavy_plates": jobs.approx_heavy_plates,
+    "truck_utilization_by_term": jobs.truck_utilization_by_term,
+    "quarantine_late_rows": jobs.quarantine_late_rows,
 }
 
 
@@ -45,3 +54,27 @@ def test_every_statement_has_a_job():
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_duckdb(spark, small, name):
     assert diff(JOBS[name](spark, small), reference_sql.sql_text(name), small) is None
+
+
+# Statements whose results do not depend on a consistent extract, checked on
+# the folder of small tables with nulls, repeated rows and repeated keys.
+ODD_SAFE = [
+    "validate_extract",
+    "fact_trip_corrected",
+    "fact_maintenance_corrected",
+    "maintenance_cost_corrected",
+    "truck_profit_corrected",
+    "route_margin_by_term",
+    "driver_activity",
+    "package_volume_by_route",
+    "material_spend_by_workshop",
+    "overlapping_trips",
+    "truck_utilization_by_term",
+    "quarantine_late_rows",
+]
+
+
+@pytest.mark.parametrize("name", ODD_SAFE)
+def test_matches_duckdb_on_odd_rows(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    assert diff(JOBS[name](spark, odd), reference_sql.sql_text(name), odd) is None
