@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 
 from fletera.functions.calendar import midnight, term_label
 
-# Bits monotonically_increasing_id() keeps for the row position in a partition.
-_ROW_BITS = 33
 
 
 def extract_entity(
@@ -65,11 +63,6 @@ def assign_keys(
     return out.select(key, *[c for c in df.columns if c != key])
 
 
-def dense_keys_from(df: DataFrame, key: str, start: Column) -> DataFrame:
-    """Shift the sparse keys of :func:`assign_keys` so new keys follow ``start``."""
-    return df.withColumn(key, F.col(key) + start)
-
-
 def union_literals(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType) -> DataFrame:
     """A small constant lookup table, deduplicated."""
     return spark.createDataFrame(list(dict.fromkeys(rows)), schema)
@@ -187,9 +180,3 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], value: str, by: str, alias:
     order = F.struct(F.col(by).isNotNull(), F.col(by))
     return df.groupBy(*keys).agg(F.max_by(F.col(value), order).alias(alias))
 
-
-def null_safe_join_cond(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond

@@ -159,10 +159,6 @@ def executions(m: DataFrame, usage: DataFrame | None = None) -> DataFrame:
     )
 
 
-def term_columns(ts: str) -> dict[str, Column]:
-    return {"anio": F.year(ts), "cuatrimestre": term_label(ts)}
-
-
 def term_calendar(terms: DataFrame) -> DataFrame:
     """First and last day for each distinct (anio, cuatrimestre)."""
     return terms.distinct().withColumns(

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fletera.functions.text import line_amount
 from fletera.functions.calendar import days_between, hours_between, term_first_day, term_label, term_last_day, years_between
 from fletera.operators.relational import (
     assign_keys,
@@ -173,7 +174,7 @@ class Star:
             .groupBy("tarea_id")
             .agg(
                 F.count(F.lit(1)).alias("_materials"),
-                F.sum(F.coalesce(F.col("material_cantidad") * F.col("precio"), F.lit(0))).alias("_material_cost"),
+                F.sum(line_amount("material_cantidad", "precio")).alias("_material_cost"),
             )
         )
         downtime = max_per_key(self.order_downtime_keys, ["camion_id", "id_tiempo"], "dias", "camion_dias_sin_servicio")
