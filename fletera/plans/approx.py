@@ -62,9 +62,5 @@ def approx_heavy_plates(m: DataFrame) -> DataFrame:
     therefore exact, which is within any error band.
     """
     per_plate = m.groupBy(F.col("CAMION_PATENTE").alias("patente")).agg(F.count(F.lit(1)).alias("filas_aprox"))
-    total = m.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        per_plate.crossJoin(F.broadcast(total))
-        .where(F.col("filas_aprox") >= F.col("_total") * F.lit(HEAVY_SHARE))
-        .select("patente", "filas_aprox")
-    )
+    total = m.count()
+    return per_plate.where(F.col("filas_aprox") >= F.lit(total * HEAVY_SHARE))

@@ -97,8 +97,9 @@ def accepted(loaded: DataFrame, batch: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- id-preserving merge
 
 
-def _max_id(df: DataFrame, key: str) -> DataFrame:
-    return df.agg(F.coalesce(F.max(key), F.lit(-1)).alias("_max"))
+def _max_id(df: DataFrame, key: str) -> int:
+    """The largest key in use (-1 for an empty table); one small aggregation."""
+    return df.agg(F.coalesce(F.max(key), F.lit(-1))).first()[0]
 
 
 def keep_ids(new: DataFrame, old: DataFrame, natural: Sequence[str], key: str = "id") -> DataFrame:
@@ -118,8 +119,7 @@ def keep_ids(new: DataFrame, old: DataFrame, natural: Sequence[str], key: str =
     fresh = matched.where(F.col("_old_id").isNull()).drop("_old_id")
     offset = _max_id(old, key)
     fresh = fresh.withColumnRenamed(key, "_new_id")
-    numbered = assign_keys(fresh, key=key, order_by=[*natural]).crossJoin(F.broadcast(offset))
-    numbered = numbered.withColumn(key, F.col(key) + F.col("_max") + F.lit(1)).drop("_max")
+    numbered = assign_keys(fresh, key=key, order_by=[*natural], offset=offset + 1)
     cols = new.columns + ["_new_id"]
     return kept.drop("_old_id").select(*cols).unionByName(numbered.select(*cols))
 

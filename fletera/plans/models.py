@@ -85,22 +85,21 @@ def trip_fuel_model(m: DataFrame) -> DataFrame:
         F.percentile_approx(F.col("VIAJE_CONSUMO_COMBUSTIBLE").cast("double"), 0.5, QUANTILE_ACCURACY).alias(
             "_fuel_all"
         ),
-    )
+    ).first()
     per_pair = train.groupBy("RECORRIDO_CIUDAD_ORIGEN", "RECORRIDO_CIUDAD_DESTINO").agg(
         F.percentile_approx(F.col("VIAJE_CONSUMO_COMBUSTIBLE").cast("double"), 0.5, QUANTILE_ACCURACY).alias(
             "_pair_fuel"
         )
     )
-    scored = (
-        test.join(per_model, ["modelo", "marca"], "left")
-        .join(per_pair, ["RECORRIDO_CIUDAD_ORIGEN", "RECORRIDO_CIUDAD_DESTINO"], "left")
-        .crossJoin(F.broadcast(overall))
+    scored = test.join(per_model, ["modelo", "marca"], "left").join(
+        per_pair, ["RECORRIDO_CIUDAD_ORIGEN", "RECORRIDO_CIUDAD_DESTINO"], "left"
     )
-    ratio = F.when(F.col("_model_trips") >= MIN_MODEL_TRIPS, F.col("_model_ratio")).otherwise(F.col("_ratio_all"))
+    ratio_all = F.lit(overall["_ratio_all"]).cast("double")
+    ratio = F.when(F.col("_model_trips") >= MIN_MODEL_TRIPS, F.col("_model_ratio")).otherwise(ratio_all)
     prediction = F.coalesce(
         F.when(F.col("km").isNotNull(), ratio * F.col("km").cast("double")),
         F.col("_pair_fuel"),
-        F.col("_fuel_all"),
+        F.lit(overall["_fuel_all"]).cast("double"),
     )
     return scored.select(
         F.col("VIAJE_FECHA_INICIO").alias("fecha_inicio"),

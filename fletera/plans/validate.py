@@ -118,12 +118,13 @@ def extract_violations(m: DataFrame) -> DataFrame:
         F.count_if(task_end_missing()).alias("task_end_missing"),
         F.count_if(text_too_long()).alias("text_too_long"),
     )
-    conflicts = employee_tuples(employee_claims(m)).agg(F.count_if(F.col("conflict")).alias("employee_conflict"))
-    both = row_rules.crossJoin(conflicts)
-    stack = ", ".join(f"'{r}', `{r}`" for r in RULES)
-    return both.selectExpr(f"stack({len(RULES)}, {stack}) as (rule, violations)").select(
-        "rule", F.col("violations").cast("long").alias("violations")
+    conflicts = employee_tuples(employee_claims(m)).agg(
+        F.lit("employee_conflict").alias("rule"), F.count_if(F.col("conflict")).alias("violations")
     )
+    row_names = [r for r in RULES if r != "employee_conflict"]
+    stack = ", ".join(f"'{r}', `{r}`" for r in row_names)
+    rows = row_rules.selectExpr(f"stack({len(row_names)}, {stack}) as (rule, violations)")
+    return rows.unionByName(conflicts).select("rule", F.col("violations").cast("long").alias("violations"))
 
 
 def too_long_tables(m: DataFrame) -> list[str]:
