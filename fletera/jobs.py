@@ -48,7 +48,11 @@ def _model(spark: SparkSession, data_dir: str) -> NormalizedModel:
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
-    return Star(_model(spark, data_dir), materialize=_reuse)
+    """A star over a model whose tables are computed up front, tier by tier, by concurrent jobs."""
+    model = _model(spark, data_dir)
+    for tier in W.LOAD_TIERS:
+        W.run_concurrently([lambda n=n: model.table(n).count() for n in tier])
+    return Star(model, materialize=_reuse)
 
 
 # ------------------------------------------------------------------ raw extract

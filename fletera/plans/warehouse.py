@@ -43,7 +43,7 @@ LOAD_TIERS = [
 ]
 
 
-def _concurrently(actions, workers: int = 8) -> list:
+def run_concurrently(actions, workers: int = 8) -> list:
     """Run independent Spark actions from driver threads so their jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return [f.result() for f in [pool.submit(a) for a in actions]]
@@ -77,7 +77,7 @@ def load_model(
     run = warehouse.begin()
     model = model_class(extract, materialize=lambda df, name: run.write(df, name))
     for tier in LOAD_TIERS:
-        _concurrently([lambda n=n: model.table(n) for n in tier])
+        run_concurrently([lambda n=n: model.table(n) for n in tier])
     audit = run.write(audit_counts(model), AUDIT_TABLE)
     run.commit(MODEL_LAYER)
     return LoadResult(model, audit, run)
@@ -105,11 +105,11 @@ def build_star(model: NormalizedModel, warehouse: Warehouse) -> StarResult:
     star = Star(model)
     written: dict[str, DataFrame] = {}
     dims = ["dim_task", "dim_route", "dim_workshop", "dim_brand", "dim_model", "dim_truck", "dim_age_band", "dim_term"]
-    for name, df in zip(dims, _concurrently([lambda n=n: run.write(star.table(n), n) for n in dims])):
+    for name, df in zip(dims, run_concurrently([lambda n=n: run.write(star.table(n), n) for n in dims])):
         written[name] = df
         star.__dict__[name] = df
     facts = {"fact_maintenance": "fact_maintenance_keys", "fact_trip": "fact_trip_keys"}
-    done = _concurrently(
+    done = run_concurrently(
         [lambda n=n, a=a: run.write(getattr(star, a), n, partition_by=["id_tiempo"]) for n, a in facts.items()]
     )
     for (name, attr), df in zip(facts.items(), done):
