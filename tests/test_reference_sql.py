@@ -44,6 +44,7 @@ JOBS = {
     "approx_heavy_plates": jobs.approx_heavy_plates,
     "truck_utilization_by_term": jobs.truck_utilization_by_term,
     "quarantine_late_rows": jobs.quarantine_late_rows,
+    "check_primary_keys": jobs.check_primary_keys,
 }
 
 
@@ -71,6 +72,7 @@ ODD_SAFE = [
     "overlapping_trips",
     "truck_utilization_by_term",
     "quarantine_late_rows",
+    "check_primary_keys",
 ]
 
 
