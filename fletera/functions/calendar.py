@@ -1,6 +1,6 @@
 """Date and time column expressions.
 
-Differences between timestamps count *boundaries crossed*, the way the source
+Differences between timestamps count *boundaries crossed*, the way the legacy
 warehouse counts them: 23:00 to 01:00 the next day is one day, 10:59 to 11:01
 is one hour.  Spark's ``timestampdiff`` counts whole elapsed units instead, so
 these helpers are built from calendar fields.
@@ -33,7 +33,7 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def years_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Year boundaries crossed; the source uses it as a person's age."""
+    """Year boundaries crossed; the legacy warehouse uses it as a person's age."""
     return F.year(_col(end)) - F.year(_col(start))
 
 

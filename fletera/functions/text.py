@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters the source treats as "numeric" when it strips a trailing one from
+# Characters the legacy warehouse treats as "numeric" when it strips a trailing one from
 # material descriptions: the ten digits, the two signs, the two separators and
 # the dollar sign.
 NUMERIC_SUFFIX_CHARS = ["0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "+", "-", ".", ",", "$"]

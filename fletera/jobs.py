@@ -139,7 +139,7 @@ def order_task_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _present(spark, data_dir, "order_task")
 
 
-# ------------------------------------------------------------------ star (source rules)
+# ------------------------------------------------------------------ star (legacy rules)
 
 
 def term_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return _star(spark, data_dir).fact_trip()
 
 
-# ------------------------------------------------------------------ reports (source rules)
+# ------------------------------------------------------------------ reports (legacy rules)
 
 
 def max_downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:

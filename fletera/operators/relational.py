@@ -124,7 +124,7 @@ def band_join(df: DataFrame, value: Column, bands: DataFrame, lo: str, hi: str)
 
 
 def int_avg(column: str) -> Column:
-    """Integer average truncated toward zero, as an integer column's AVG in the source."""
+    """Integer average truncated toward zero, as an integer column's AVG in the legacy warehouse."""
     return F.expr(f"sum(`{column}`) div count(`{column}`)")
 
 
@@ -174,7 +174,7 @@ def max_per_key(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> D
 def pick_per_key(df: DataFrame, keys: Sequence[str], value: str, by: str, alias: str) -> DataFrame:
     """One row per key: ``value`` of the row with the highest non-null ``by``.
 
-    Used where the source updates a column from any of several matching rows;
+    Used where the legacy warehouse updates a column from any of several matching rows;
     choosing by ``by`` makes the choice deterministic.
     """
     order = F.struct(F.col(by).isNotNull(), F.col(by))

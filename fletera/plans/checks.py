@@ -1,6 +1,6 @@
 """Constraint checks over a normalized model built without validation.
 
-The source enforces NOT NULL, primary and foreign keys at insert time and
+The legacy warehouse enforces NOT NULL, primary and foreign keys at insert time and
 aborts on the first violation.  These jobs instead build the model as it
 would be loaded (``strict=False`` keeps repeated employee numbers and task
 codes) and report every violation.

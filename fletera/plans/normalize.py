@@ -1,10 +1,10 @@
 """Normalization: the wide extract becomes 17 relational tables.
 
-Each builder reproduces how the source warehouse loads its table: which rows
+Each builder reproduces how the legacy warehouse loads its table: which rows
 qualify, which natural columns are deduplicated, and which lookups are matched
 on which (sometimes partial) natural key.  Partial matches are kept on purpose:
 a city pair seen with two prices yields two routes, and every trip on that
-pair is linked to both, exactly as the source does.
+pair is linked to both, exactly as the legacy warehouse does.
 
 Stored tables hold foreign keys, not copies of the referenced columns; the
 ``present_*`` functions join the display columns back for reporting.
@@ -382,7 +382,7 @@ def work_orders(m: DataFrame, order_status: DataFrame, workshop: DataFrame, truc
 def order_tasks(
     m: DataFrame, work_order: DataFrame, truck: DataFrame, task: DataFrame, employee: DataFrame
 ) -> DataFrame:
-    """Task executions matched as the source matches them.
+    """Task executions matched as the legacy warehouse matches them.
 
     The order is found by (order time, plate) only, the task by description
     and the mechanic by number, so same-time orders of a truck share their

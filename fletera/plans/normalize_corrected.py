@@ -1,6 +1,6 @@
 """Normalization with full-tuple matching.
 
-The source finds lookups by part of their natural key (a truck's model by its
+The legacy warehouse finds lookups by part of their natural key (a truck's model by its
 spec without the brand, a trip's route by the city pair without the price, an
 execution's order by date and plate only, its task by description), so
 entities multiply or merge.  This model matches every lookup on the full

@@ -1,6 +1,6 @@
 """The six published reports and the ranked-material function behind one of them.
 
-These reproduce the source's report views: they group by term *label* (so the
+These reproduce the legacy warehouse's report views: they group by term *label* (so the
 same term of different years merges) and by names, and truck profit joins the
 two facts on the truck, multiplying each side by the other's row count.
 Corrected versions live in ``corrected``.
@@ -78,7 +78,7 @@ def top_tasks(star: Star) -> DataFrame:
 def _ranked_materials(star: Star) -> DataFrame:
     """Material rows ranked per workshop row by summed bridge quantity.
 
-    The source joins every fact row of a workshop to every bridge row of its
+    The legacy warehouse joins every fact row of a workshop to every bridge row of its
     task; summing a bridge quantity once per fact row equals multiplying it by
     the number of the workshop's fact rows with that task, which is what is
     computed here on pre-aggregated counts.
@@ -126,7 +126,7 @@ def top_materials(star: Star) -> DataFrame:
 
 
 def truck_profit(star: Star) -> DataFrame:
-    """Profit per plate by the source's rule: the facts are joined on the truck.
+    """Profit per plate by the legacy warehouse's rule: the facts are joined on the truck.
 
     With nm maintenance rows and nt trip rows for a truck, the join holds
     nm x nt rows, so the result equals nm x (trip margin) - nt x (maintenance

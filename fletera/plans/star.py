@@ -1,6 +1,6 @@
 """Star schema: eight dimensions and two pre-aggregated facts.
 
-The facts follow the source warehouse's rules, including the ones that lose or
+The facts follow the legacy warehouse's rules, including the ones that lose or
 multiply rows (see the README): the calendar only holds terms in which a trip
 started; a timestamp after midnight on a term's last day falls in no term;
 maintenance labour is multiplied by the task's material count; trips of drivers
@@ -9,7 +9,7 @@ outside the age bands drop out.  The corrected facts live in ``corrected``.
 Scale notes: facts aggregate on integer ids and only then join the names they
 show, so the wide string columns never travel through the big shuffles.  The
 maintenance fact totals executions per grain *before* meeting the task's
-materials, which turns the source's row multiplication into one multiply per
+materials, which turns the legacy warehouse's row multiplication into one multiply per
 grain.  Calendar and age bands are broadcast: the calendar has at most three
 rows per year and there are three bands.
 """
@@ -41,7 +41,7 @@ WORKDAY_HOURS = 8
 # Price of one litre of fuel.
 FUEL_PRICE = 100
 
-# Driver age bands as the source declares them: (18, 30), (31, 50) and
+# Driver age bands as the legacy warehouse declares them: (18, 30), (31, 50) and
 # (50, open).  A null upper bound never matches, so drivers over 50 fall in no band.
 AGE_BANDS = [(1, 18, 30), (2, 31, 50), (3, 50, None)]
 

@@ -1,6 +1,6 @@
 """Rules the normalized model declares, checked on raw extract rows.
 
-The source declares NOT NULL end times, a 255-character limit on text (100 for
+The legacy warehouse declares NOT NULL end times, a 255-character limit on text (100 for
 material codes) and a primary key on the employee number; a row breaking one
 of them aborts its load half way.  Here the rules are checked before anything
 is written, in one scan of the extract plus one aggregation per employee

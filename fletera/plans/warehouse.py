@@ -70,7 +70,7 @@ def load_model(
     """Validate the extract, write the 17 normalized tables and the load audit.
 
     Raises ExtractRuleError naming the tables before anything is written.
-    ``model_class`` chooses the matching rules (the source's, or full-tuple).
+    ``model_class`` chooses the matching rules (the legacy warehouse's, or full-tuple).
     """
     if validate:
         require_valid(extract)
@@ -99,7 +99,7 @@ def build_star(model: NormalizedModel, warehouse: Warehouse) -> StarResult:
     """Write the eight dimensions and two facts and the star audit, which replaces the load audit.
 
     The trip fact's audit count is the number of its rows that received a
-    revenue, the way the source counts the rows of its revenue update.
+    revenue, the way the legacy warehouse counts the rows of its revenue update.
     """
     run = warehouse.begin()
     star = Star(model)
