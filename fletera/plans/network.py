@@ -37,15 +37,22 @@ def route_network_components(m: DataFrame, max_rounds: int = 10_000) -> DataFram
     """Each city with the smallest city name of its connected component.
 
     Min-label propagation over the undirected edges: every round a city takes
-    the smallest label among itself and its neighbours, until no label changes.
+    the smallest label among itself and its neighbours, then jumps to its
+    label's own label (pointer jumping), which shortens the number of rounds
+    from the network's diameter to roughly its logarithm.  Stops when no label
+    changes.
     """
     e = route_edges(m)
     und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     labels = und.select(F.col("a").alias("ciudad")).distinct().withColumn("red", F.col("ciudad"))
     for rnd in range(1, max_rounds + 1):
         offers = und.join(labels.withColumnRenamed("ciudad", "b"), "b").select(F.col("a").alias("ciudad"), "red")
-        new = labels.unionByName(offers).groupBy("ciudad").agg(F.min("red").alias("red"))
-        new = _cut(new, rnd)
+        step = labels.unionByName(offers).groupBy("ciudad").agg(F.min("red").alias("red"))
+        parent = step.select(F.col("ciudad").alias("red"), F.col("red").alias("_grand"))
+        new = step.join(parent, "red", "left").select(
+            "ciudad", F.least(F.col("red"), F.coalesce(F.col("_grand"), F.col("red"))).alias("red")
+        )
+        new = _cut(new, CHECKPOINT_EVERY)
         changed = new.join(labels.withColumnRenamed("red", "_old"), "ciudad").where(
             F.col("red") != F.col("_old")
         ).limit(1).count()

@@ -687,4 +687,4 @@ def audit_counts(model: NormalizedModel) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.orderBy("table_name")

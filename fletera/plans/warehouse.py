@@ -61,7 +61,7 @@ def _count_rows(dfs: dict[str, DataFrame], order: list[str]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.orderBy("table_name")
 
 
 def load_model(
