@@ -160,37 +160,31 @@ FOREIGN = {
     "order_task": [("orden_id", "work_order")],
 }
 
-ORDER = [
-    "route",
-    "brand",
-    "package_type",
-    "order_status",
-    "material",
-    "task_type",
-    "workshop",
-    "employee_type",
-    "employee",
-    "truck_model",
-    "truck",
-    "task",
-    "task_material",
-    "trip",
-    "trip_package",
-    "work_order",
-    "order_task",
+
+
+# Tables whose foreign keys point only to tables of earlier tiers.
+MERGE_TIERS = [
+    ["route", "brand", "package_type", "order_status", "material", "task_type", "workshop", "employee_type", "employee"],
+    ["truck_model", "task", "task_material"],
+    ["truck"],
+    ["trip", "work_order"],
+    ["trip_package", "order_task"],
 ]
 
 
-def merged_tables(old: NormalizedModel, new: NormalizedModel, keep=None) -> dict[str, DataFrame]:
+def merged_tables(old: NormalizedModel, new: NormalizedModel, keep=None, run_all=None) -> dict[str, DataFrame]:
     """The tables of ``new`` with every id of an entity already in ``old`` kept.
 
     ``keep(df, name)`` materializes each remapped table (with its old-to-new
-    id column) before later tables use it, so each is computed once.
+    id column) before later tables use it, so each is computed once;
+    ``run_all(actions)`` may run the independent tables of a tier concurrently.
     """
     keep = keep or (lambda df, name: df)
+    run_all = run_all or (lambda actions: [a() for a in actions])
     out: dict[str, DataFrame] = {}
     mappings: dict[str, DataFrame] = {}
-    for name in ORDER:
+
+    def one(name: str) -> None:
         df = new.table(name)
         for column, ref in FOREIGN.get(name, []):
             if ref in mappings:
@@ -200,4 +194,7 @@ def merged_tables(old: NormalizedModel, new: NormalizedModel, keep=None) -> dict
             mappings[name] = kept.select("_new_id", "id")
             df = kept.drop("_new_id")
         out[name] = df
+
+    for tier in MERGE_TIERS:
+        run_all([lambda n=n: one(n) for n in tier])
     return out

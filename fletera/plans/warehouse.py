@@ -223,8 +223,9 @@ def merge_late(extract: DataFrame, batch: DataFrame, warehouse: Warehouse, cumul
     def checkpointed(df: DataFrame, name: str) -> DataFrame:
         return run.write(df, f"_ids_{name}")
 
-    tables = late.merged_tables(old, new, keep=checkpointed)
-    written = {name: run.write(df, name) for name, df in tables.items()}
+    tables = late.merged_tables(old, new, keep=checkpointed, run_all=run_concurrently)
+    names = list(tables)
+    written = dict(zip(names, run_concurrently([lambda n=n: run.write(tables[n], n) for n in names])))
     model = NormalizedModel.from_tables(merged_rows, written)
     audit = run.write(audit_counts(model), AUDIT_TABLE)
     run.commit(MODEL_LAYER)
