@@ -311,13 +311,15 @@ def _sweep_partition(batches):
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def overlapping_trips(m: DataFrame) -> DataFrame:
+def overlapping_trips(m: DataFrame, bucket_hours: int = 24) -> DataFrame:
     """Per plate: trips, and trips that overlap in time another trip of the same plate.
 
-    Two trips that overlap share at least one calendar day, so each trip is
-    placed in every (plate, day) bucket its span touches and overlaps are found
-    inside buckets by a sort-based sweep.  A hot plate is thereby split into
-    one bucket per day; no bucket ever forms pairs of trips.  Buckets are
+    Two trips that overlap share at least one time bucket (``bucket_hours``
+    long, a day by default), so each trip is placed in every (plate, bucket)
+    its span touches and overlaps are found inside buckets by a sort-based
+    sweep.  A hot plate is thereby split into one group per bucket; no bucket
+    ever forms pairs of trips.  Shorter buckets split an extreme plate further
+    at the price of copying long trips into more buckets.  Buckets are
     hash-partitioned and sorted by Spark; each Python task then streams its
     sorted partition through the sweep.
     """
@@ -332,19 +334,18 @@ def overlapping_trips(m: DataFrame) -> DataFrame:
         {
             "s": F.timestamp_diff("MICROSECOND", epoch, F.col("VIAJE_FECHA_INICIO")),
             "e": F.timestamp_diff("MICROSECOND", epoch, F.col("VIAJE_FECHA_FIN")),
-            "_d0": F.to_date("VIAJE_FECHA_INICIO"),
-            "_d1": F.to_date("VIAJE_FECHA_FIN"),
         }
     )
-    lo = F.least("_d0", "_d1")
-    hi = F.greatest("_d0", "_d1")
+    width = F.lit(bucket_hours * 3_600_000_000).cast("long")
+    b0 = F.floor(F.col("s") / width).cast("long")
+    b1 = F.floor(F.col("e") / width).cast("long")
     buckets = t.select(
         "CAMION_PATENTE",
         "trip_id",
         "s",
         "e",
-        F.explode(F.sequence(lo, hi)).alias("_day"),
-    ).withColumn("bucket", F.concat_ws("|", F.col("CAMION_PATENTE"), F.col("_day").cast("string")))
+        F.explode(F.sequence(F.least(b0, b1), F.greatest(b0, b1))).alias("_slot"),
+    ).withColumn("bucket", F.concat_ws("|", F.col("CAMION_PATENTE"), F.col("_slot").cast("string")))
     n = int(m.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     flags = (
         buckets.select("bucket", "trip_id", "s", "e")

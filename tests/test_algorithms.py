@@ -44,6 +44,8 @@ def test_overlapping_trips_job(spark):
                       "VIAJE_CONSUMO_COMBUSTIBLE": rng.randint(1, 3)})
     rows = trips + trips[:5]  # repeated lines are one trip
     got = {r["patente"]: (r["trips"], r["overlapping"]) for r in overlapping_trips(_rows(spark, rows)).collect()}
+    finer = {r["patente"]: (r["trips"], r["overlapping"]) for r in overlapping_trips(_rows(spark, rows), 5).collect()}
+    assert finer == got
     distinct = {tuple(sorted(t.items())) for t in trips}
     by_plate = defaultdict(list)
     for t in distinct:
