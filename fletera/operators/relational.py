@@ -35,29 +35,36 @@ def extract_entity(
     return df.where(cond).select(*cols).distinct()
 
 
-def key_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+# A key is (hash bucket of the natural columns) << KEY_ROW_BITS | (rank inside
+# the bucket).  2^16 buckets of up to 2^40 rows each fit in a positive bigint.
+KEY_BUCKET_BITS = 16
+KEY_ROW_BITS = 40
 
 
 def assign_keys(
     df: DataFrame,
     key: str = "id",
     order_by: Sequence[str] | None = None,
-    partitions: int | None = None,
     offset: Column | int | None = None,
 ) -> DataFrame:
     """Give each (distinct) row a bigint key that depends only on the data.
 
-    Rows are hash-partitioned on ``order_by`` (default: all columns) into a
-    fixed number of partitions and sorted inside each one, so the pair
-    (partition, position) and hence the key is the same on every evaluation of
-    the plan, on every rerun and after a lost executor recomputes a partition.
-    No global sort and no single-partition window is needed.  ``offset`` shifts
-    every key, which lets new rows be numbered above the keys already in use.
+    Rows are spread over 2^16 hash buckets of their natural columns and
+    numbered inside each bucket by those columns, so a key is a pure function
+    of the row and its bucket-mates: the same on every evaluation of the plan,
+    on every rerun, under any shuffle-partition setting and after a lost
+    executor recomputes a partition.  There is no global sort and no
+    single-partition window; the window shuffles by bucket, so adaptive
+    execution may pack a small table into a few tasks without changing any key.
+    ``offset`` shifts every key, which lets new rows be numbered above the keys
+    already in use.
     """
     cols = list(order_by) if order_by else list(df.columns)
-    n = partitions or key_partitions(df.sparkSession)
-    out = df.repartition(n, *cols).sortWithinPartitions(*cols).withColumn(key, F.monotonically_increasing_id())
+    bucket = F.pmod(F.xxhash64(*cols), F.lit(1 << KEY_BUCKET_BITS))
+    w = Window.partitionBy("_key_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+    out = df.withColumn("_key_bucket", bucket).withColumn(
+        key, F.shiftleft(F.col("_key_bucket"), KEY_ROW_BITS) + F.row_number().over(w) - F.lit(1)
+    )
     if offset is not None:
         out = out.withColumn(key, F.col(key) + (offset if isinstance(offset, Column) else F.lit(offset)))
     return out.select(key, *[c for c in df.columns if c != key])

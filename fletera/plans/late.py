@@ -7,7 +7,7 @@ anti join; rule breakers are set aside with the first rule they break; the
 rest is added, repeats included.  The merged model equals a fresh load of the
 union, and every entity already loaded keeps its id: new rows are matched to
 the old table on their natural columns and only unmatched ones get new ids,
-numbered above the largest id in use.
+numbered above the ids in use.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fletera.operators.relational import assign_keys
+from fletera.operators.relational import KEY_ROW_BITS, assign_keys
 from fletera.plans.normalize import EMPLOYEE_ATTRS, NormalizedModel
 from fletera.plans.validate import (
     employee_claims,
@@ -97,16 +97,14 @@ def accepted(loaded: DataFrame, batch: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- id-preserving merge
 
 
-def _max_id(df: DataFrame, key: str) -> int:
-    """The largest key in use (-1 for an empty table); one small aggregation."""
-    return df.agg(F.coalesce(F.max(key), F.lit(-1))).first()[0]
-
-
 def keep_ids(new: DataFrame, old: DataFrame, natural: Sequence[str], key: str = "id") -> DataFrame:
     """Give ``new`` rows the id of the ``old`` row with the same natural columns.
 
-    Rows with no counterpart get fresh ids above the largest old id.  Returns
-    ``new`` with its ids replaced and a column ``_new_id`` with the id it had.
+    Rows with no counterpart get fresh ids: each is numbered inside its hash
+    bucket (see ``assign_keys``) above the highest position the old ids use in
+    that bucket, so ids stay unique without growing from merge to merge.
+    Returns ``new`` with its ids replaced and a column ``_new_id`` with the id
+    it had.
     """
     o = old.select(F.col(key).alias("_old_id"), *natural)
     cond = F.lit(True)
@@ -116,10 +114,17 @@ def keep_ids(new: DataFrame, old: DataFrame, natural: Sequence[str], key: str =
     kept = matched.where(F.col("_old_id").isNotNull()).withColumn("_new_id", F.col(key)).withColumn(
         key, F.col("_old_id")
     )
-    fresh = matched.where(F.col("_old_id").isNull()).drop("_old_id")
-    offset = _max_id(old, key)
-    fresh = fresh.withColumnRenamed(key, "_new_id")
-    numbered = assign_keys(fresh, key=key, order_by=[*natural], offset=offset + 1)
+    fresh = matched.where(F.col("_old_id").isNull()).drop("_old_id").withColumnRenamed(key, "_new_id")
+    low = (1 << KEY_ROW_BITS) - 1
+    used = old.groupBy(F.shiftright(F.col(key), KEY_ROW_BITS).alias("_bucket")).agg(
+        F.max(F.col(key).bitwiseAND(F.lit(low))).alias("_top")
+    )
+    numbered = (
+        assign_keys(fresh, key=key, order_by=[*natural])
+        .withColumn("_bucket", F.shiftright(F.col(key), KEY_ROW_BITS))
+        .join(used, "_bucket", "left")
+        .withColumn(key, F.col(key) + F.coalesce(F.col("_top") + F.lit(1), F.lit(0)))
+    )
     cols = new.columns + ["_new_id"]
     return kept.drop("_old_id").select(*cols).unionByName(numbered.select(*cols))
 
