@@ -45,6 +45,7 @@ JOBS = {
     "truck_utilization_by_term": jobs.truck_utilization_by_term,
     "quarantine_late_rows": jobs.quarantine_late_rows,
     "check_primary_keys": jobs.check_primary_keys,
+    "extract_profile": jobs.extract_profile,
 }
 
 
@@ -73,6 +74,7 @@ ODD_SAFE = [
     "truck_utilization_by_term",
     "quarantine_late_rows",
     "check_primary_keys",
+    "extract_profile",
 ]
 
 
