@@ -46,6 +46,7 @@ JOBS = {
     "quarantine_late_rows": jobs.quarantine_late_rows,
     "check_primary_keys": jobs.check_primary_keys,
     "extract_profile": jobs.extract_profile,
+    "route_network_components": jobs.route_network_components,
 }
 
 
@@ -75,6 +76,7 @@ ODD_SAFE = [
     "quarantine_late_rows",
     "check_primary_keys",
     "extract_profile",
+    "route_network_components",
 ]
 
 
