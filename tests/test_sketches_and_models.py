@@ -32,8 +32,30 @@ def test_heavy_plates(spark, medium):
 
 
 def test_quantiles_are_trip_durations_near_the_rank(spark, medium):
+    m = read_extract(spark, extract_path(medium))
+    trips = (
+        m.where(F.col("VIAJE_FECHA_INICIO").isNotNull() & F.col("VIAJE_FECHA_FIN").isNotNull())
+        .select(*TRIP_KEY).distinct()
+        .select(
+            "RECORRIDO_CIUDAD_ORIGEN", "RECORRIDO_CIUDAD_DESTINO",
+            (F.timestamp_diff("MICROSECOND", F.col("VIAJE_FECHA_INICIO"), F.col("VIAJE_FECHA_FIN")) / F.lit(3.6e9)).alias("h"),
+        )
+        .collect()
+    )
+    by_pair = {}
+    for o, d, h in trips:
+        by_pair.setdefault((o, d), []).append(h)
     rows = jobs.approx_trip_hours_quantiles(spark, medium).collect()
-    assert rows and all(r["p50"] <= r["p90"] for r in rows)
+    assert {(r["ciudad_origen"], r["ciudad_destino"]) for r in rows} == set(by_pair)
+    for r in rows:
+        hours = sorted(by_pair[(r["ciudad_origen"], r["ciudad_destino"])])
+        n = len(hours)
+        assert r["viajes"] == n
+        for value, q in [(r["p50"], 0.5), (r["p90"], 0.9)]:
+            assert any(abs(value - h) < 1e-9 for h in hours)
+            below = sum(1 for h in hours if h < value - 1e-9)
+            at_or_below = sum(1 for h in hours if h <= value + 1e-9)
+            assert below - 0.01 * n - 1 <= q * n <= at_or_below + 0.01 * n + 1
 
 
 def test_duration_model_beats_catalogue_estimate(spark, medium):
