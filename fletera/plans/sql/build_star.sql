@@ -1,0 +1,13 @@
+-- prelude: normalized_model
+SELECT 'dim_task' AS table_name, count(*) AS row_count FROM task
+UNION ALL SELECT 'dim_route', count(*) FROM route
+UNION ALL SELECT 'dim_workshop', count(*) FROM workshop
+UNION ALL SELECT 'dim_brand', count(*) FROM brand
+UNION ALL SELECT 'dim_model', count(*) FROM truck_model
+UNION ALL SELECT 'dim_truck', count(*) FROM truck
+UNION ALL SELECT 'dim_age_band', count(*) FROM age_band
+UNION ALL SELECT 'dim_term', count(*) FROM dim_term
+UNION ALL SELECT 'fact_maintenance', count(*) FROM fact_maintenance_k
+UNION ALL SELECT 'fact_trip', count(*) FROM trip_costs_k c
+  WHERE EXISTS (SELECT 1 FROM trip_revenue_k r WHERE r.id_tiempo = c.id_tiempo AND r.camion_id = c.camion_id
+                  AND r.recorrido_id = c.recorrido_id AND r.rango_edad_id = c.rango_edad_id)

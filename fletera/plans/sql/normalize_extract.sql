@@ -1,0 +1,25 @@
+-- prelude: normalized_model
+SELECT 'route' AS table_name, count(*) AS row_count FROM route
+UNION ALL SELECT 'package_type', count(*) FROM package_type
+UNION ALL SELECT 'brand', count(*) FROM brand
+UNION ALL SELECT 'truck_model', count(*) FROM truck_model
+UNION ALL SELECT 'truck', count(*) FROM truck
+UNION ALL SELECT 'employee_type', 2
+UNION ALL SELECT 'employee_driver', count(*) FROM (
+  SELECT DISTINCT CHOFER_NRO_LEGAJO, CHOFER_NOMBRE, CHOFER_APELLIDO, CHOFER_DNI, CHOFER_DIRECCION, CHOFER_TELEFONO,
+         CHOFER_MAIL, CHOFER_FECHA_NAC, CHOFER_COSTO_HORA
+  FROM fleet_extract WHERE CHOFER_NRO_LEGAJO IS NOT NULL)
+UNION ALL SELECT 'employee_mechanic', count(*) FROM (
+  SELECT DISTINCT MECANICO_NRO_LEGAJO, MECANICO_NOMBRE, MECANICO_APELLIDO, MECANICO_DNI, MECANICO_DIRECCION,
+         MECANICO_TELEFONO, MECANICO_MAIL, MECANICO_FECHA_NAC, MECANICO_COSTO_HORA
+  FROM fleet_extract WHERE MECANICO_NRO_LEGAJO IS NOT NULL)
+UNION ALL SELECT 'trip', count(*) FROM trip
+UNION ALL SELECT 'trip_package', count(*) FROM trip_package
+UNION ALL SELECT 'workshop', count(*) FROM workshop
+UNION ALL SELECT 'material', count(*) FROM material
+UNION ALL SELECT 'task_type', count(*) FROM task_type
+UNION ALL SELECT 'task', count(*) FROM task
+UNION ALL SELECT 'task_material', count(*) FROM task_material
+UNION ALL SELECT 'order_status', count(*) FROM order_status
+UNION ALL SELECT 'work_order', count(*) FROM work_order
+UNION ALL SELECT 'order_task', count(*) FROM order_task

@@ -1,0 +1,15 @@
+-- prelude: normalized_model
+SELECT 'max_downtime' AS report_name, count(*) AS row_count FROM (
+  SELECT DISTINCT c.patente, t.cuatrimestre FROM fact_maintenance_k f
+  JOIN truck c ON c.id = f.camion_id JOIN dim_term t USING (id_tiempo))
+UNION ALL SELECT 'maintenance_cost', count(*) FROM (
+  SELECT DISTINCT c.patente, t.cuatrimestre, w.nombre FROM fact_maintenance_k f
+  JOIN truck c ON c.id = f.camion_id JOIN workshop w ON w.id = f.taller_id JOIN dim_term t USING (id_tiempo))
+UNION ALL SELECT 'task_deviation', count(*) FROM (
+  SELECT DISTINCT w.nombre, tk.descripcion FROM fact_maintenance_k f
+  JOIN workshop w ON w.id = f.taller_id JOIN task tk ON tk.id = f.tarea_id)
+UNION ALL SELECT 'top_tasks', count(DISTINCT modelo_id) FROM fact_maintenance_k
+UNION ALL SELECT 'top_materials', count(DISTINCT taller_id) FROM fact_maintenance_k
+UNION ALL SELECT 'truck_profit', count(DISTINCT c.patente) FROM truck c
+  WHERE EXISTS (SELECT 1 FROM fact_maintenance_k o WHERE o.camion_id = c.id)
+    AND EXISTS (SELECT 1 FROM fact_trip_k v WHERE v.camion_id = c.id)
