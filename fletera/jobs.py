@@ -143,7 +143,8 @@ def order_task_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_term
+    """Terms with a trip start; only the trip chain of the model is built."""
+    return Star(_model(spark, data_dir), materialize=_reuse).dim_term
 
 
 def order_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
