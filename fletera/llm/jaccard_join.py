@@ -30,6 +30,9 @@ SHINGLE = 5
 # Similarity of 3/4: sets of sizes s and t that link differ in (s + t) / 7 members at most,
 # and the larger has at most 4/3 of the smaller's members.
 _U = np.uint64
+# 64-bit words of a set's parities.
+PARITIES = 16
+_PARITY = [f"odd{i}" for i in range(PARITIES)]
 _DELETION = np.uint32(1 << 31)
 _NOBODY = np.uint32((1 << 31) - 1)
 
@@ -258,6 +261,16 @@ def _probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["name", "band", "allowed", "key", "empty"])
 
 
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set, whether each of 64 * PARITIES cells of the universe holds an odd number of members."""
+    for names, sets in _read_sets(batches):
+        cells = (sets.members % _U(64 * PARITIES)).astype(np.int64) + np.repeat(np.arange(len(names)) * 64 * PARITIES, sets.sizes)
+        odd = np.bincount(cells, minlength=len(names) * 64 * PARITIES) & 1
+        words = np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, PARITIES)
+        columns = [pa.array(names, pa.int64()), pa.array(sets.sizes, pa.int32()), *map(pa.array, words.T)]
+        yield pa.RecordBatch.from_arrays(columns, ["name", "size", *_PARITY])
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of names whose sets link, compared member by member."""
     side = lambda c: sets.select(F.col("name").alias(c), F.col("members").alias(f"of_{c}"))
@@ -304,7 +317,7 @@ def _links(sets: DataFrame) -> DataFrame:
 
     Sets that share a rare segment are first compared with the least and the
     greatest of them only.  Pairs that these leave unconnected are then all
-    compared, so a large group of copies costs a comparison or two for each of
+    compared unless their parities rule them out, so a large group of copies costs a comparison or two for each of
     its members, and no link that matters is missed.
     """
     schema = "name long, band int, allowed int, key long, empty boolean"
@@ -323,7 +336,12 @@ def _links(sets: DataFrame) -> DataFrame:
     where = kept.join(reached, "name", "left").select("key", "name", F.coalesce("component", "name").alias("component"))
     open_keys = where.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     where = where.join(open_keys.select("key"), "key", "left_semi")
-    other = where.select("key", F.col("name").alias("other"), F.col("component").alias("beyond"))
-    rest = where.join(other, "key").where("name < other and component != beyond").select(*_pair("name", "other")).distinct()
+    # Each cell that only one of two sets fills oddly is a difference, which rules out most pairs before they form.
+    parities = "name long, size int, " + ", ".join(f"{c} long" for c in _PARITY)
+    where = where.join(sets.mapInArrow(_parities, parities), "name")
+    other = where.select("key", *[F.col(c).alias(f"other_{c}") for c in where.columns if c != "key"])
+    differing = " + ".join(f"bit_count({c} ^ other_{c})" for c in _PARITY)
+    able = f"name < other_name and component != other_component and 7 * ({differing}) <= size + other_size"
+    rest = where.join(other, "key").where(able).select(*_pair("name", "other_name")).distinct()
     rest = rest.join(tested, ["a", "b"], "left_anti")
     return links.union(_linked(rest, sets))
