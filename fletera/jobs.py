@@ -9,7 +9,6 @@ warehouse under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from fletera.plans import normalize as N
 from fletera.plans import reports as R
 from fletera.plans import validate as V
 from fletera.plans import warehouse as W
-from fletera.plans.normalize import NormalizedModel
+from fletera.plans.normalize import Materializer, NormalizedModel
 from fletera.plans.normalize_corrected import FullMatchModel
 from fletera.plans.star import Star
 from fletera.session import configure, warehouse_for
@@ -38,21 +37,21 @@ def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, extract_path(data_dir))
 
 
-def _reuse(df: DataFrame, name: str) -> DataFrame:
-    """Keep a model table for the other branches of the same plan (memory, spilling to disk)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _written(spark: SparkSession, data_dir: str) -> Materializer:
+    """Write each table once, when it is first asked for, into a folder of this call alone.
+
+    Later branches of the job read it back, and the next call sees the extract
+    as it is then.
+    """
+    return Warehouse(spark, warehouse_for(spark, data_dir, "intermediate")).begin().write
 
 
 def _model(spark: SparkSession, data_dir: str) -> NormalizedModel:
-    return NormalizedModel(_extract(spark, data_dir), materialize=_reuse)
+    return NormalizedModel(_extract(spark, data_dir), materialize=_written(spark, data_dir))
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
-    """A star over a model whose tables are computed up front, tier by tier, by concurrent jobs."""
-    model = _model(spark, data_dir)
-    for tier in W.LOAD_TIERS:
-        W.run_concurrently([lambda n=n: model.table(n).count() for n in tier])
-    return Star(model, materialize=_reuse)
+    return Star(_model(spark, data_dir), materialize=_written(spark, data_dir))
 
 
 # ------------------------------------------------------------------ raw extract
@@ -144,7 +143,7 @@ def order_task_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms with a trip start; only the trip chain of the model is built."""
-    return Star(_model(spark, data_dir), materialize=_reuse).dim_term
+    return _star(spark, data_dir).dim_term
 
 
 def order_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,7 +367,7 @@ def trip_fuel_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unvalidated_model(spark: SparkSession, data_dir: str) -> NormalizedModel:
     rows = _extract(spark, data_dir).unionByName(_late(spark, data_dir))
-    return NormalizedModel(rows, strict=False)
+    return NormalizedModel(rows, materialize=_written(spark, data_dir), strict=False)
 
 
 def check_not_null_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,11 @@ def package_income() -> Column:
     )
 
 
+def _model_and_brand(df: DataFrame) -> DataFrame:
+    pair = {"modelo": F.col("_modelo.MODELO_CAMION"), "marca": F.col("_modelo.MARCA_CAMION_MARCA")}
+    return df.withColumns(pair).drop("_modelo")
+
+
 def trips(m: DataFrame) -> DataFrame:
     """One row per trip with its package income, driver and truck attributes, duration and cost."""
     t = (
@@ -83,11 +88,11 @@ def trips(m: DataFrame) -> DataFrame:
             F.max("RECORRIDO_KM").alias("km"),
             F.max("CHOFER_FECHA_NAC").alias("nacimiento"),
             F.max("CHOFER_COSTO_HORA").alias("costo_hora"),
-            F.max("MODELO_CAMION").alias("modelo"),
-            F.max("MARCA_CAMION_MARCA").alias("marca"),
+            # One pair, so that model and brand belong together.
+            F.max(F.struct("MODELO_CAMION", "MARCA_CAMION_MARCA")).alias("_modelo"),
         )
     )
-    return t.withColumns(
+    return _model_and_brand(t).withColumns(
         {
             "horas": hours_between("VIAJE_FECHA_INICIO", "VIAJE_FECHA_FIN"),
             "facturacion": (F.col("RECORRIDO_PRECIO") + F.col("ingreso_paquetes")),
@@ -134,13 +139,14 @@ def executions(m: DataFrame, usage: DataFrame | None = None) -> DataFrame:
         .agg(
             F.max("TAREA_TIEMPO_ESTIMADO").alias("estimado"),
             F.max("MECANICO_COSTO_HORA").alias("costo_hora"),
-            F.max("MODELO_CAMION").alias("modelo"),
-            F.max("MARCA_CAMION_MARCA").alias("marca"),
+            # One pair, so that model and brand belong together.
+            F.max(F.struct("MODELO_CAMION", "MARCA_CAMION_MARCA")).alias("_modelo"),
             F.max("TALLER_NOMBRE").alias("taller_nombre"),
         )
         .withColumn("dias", days_between("TAREA_FECHA_INICIO", "TAREA_FECHA_FIN"))
         .withColumn("costo_mano_obra", F.col("dias") * F.lit(WORKDAY_HOURS) * F.col("costo_hora"))
     )
+    ex = _model_and_brand(ex)
     if usage is None:
         return ex
     mats = (

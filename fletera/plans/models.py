@@ -1,10 +1,10 @@
 """Predictive models trained and scored on Spark.
 
-* Task duration: the catalogue estimate corrected by the median error of
+* Task duration: the catalogue estimate corrected by the mean error of
   training executions with the same estimate and start hour.
 * Trip fuel: litres grow in proportion to distance, so the model learns the
-  median litres per km of each truck model (falling back to the fleet-wide
-  median for models with few training trips) and multiplies by the route's km.
+  median litres per km of each truck model, drawn towards the fleet-wide median
+  the fewer training trips the model has, and multiplies by the route's km.
 
 Training and scoring are distributed: each model is a grouped quantile
 sketch over the training rows, joined back to the test rows.
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from fletera.plans.activity import executions, trips
 
 SPLIT_AT = "2022-01-01 00:00:00"
-# Fewest training trips a truck model needs before its own consumption rate is used.
-MIN_MODEL_TRIPS = 30
+# Training rows at which a group's own figure weighs as much as the general one.
+FLEET_WEIGHT = 30
+CATALOGUE_WEIGHT = 50
 QUANTILE_ACCURACY = 10000
 
 
@@ -27,36 +28,28 @@ def _split_time():
     return F.to_timestamp_ntz(F.lit(SPLIT_AT))
 
 
-# Fewest training executions a (estimate, start hour) cell needs before its own median is used.
-MIN_CELL_EXECUTIONS = 200
-
-
 def task_duration_model(m: DataFrame) -> DataFrame:
-    """Predicted and actual days of each test execution (order time on or after the split).
-
-    Days count midnights crossed, so for a given catalogue estimate the hour a
-    task starts shifts the count.  The model learns, per (estimate, start
-    hour) cell with enough training executions, the median of the actual days
-    minus the estimate (the median minimises absolute error) and adds it to
-    the estimate; other cells keep the estimate.  Fitting is one grouped
-    quantile sketch, scoring one broadcast join of a table with at most 24
-    rows per estimate value.
+    """Expected and actual days of each test execution (order time on or after the split).
+
+    Tasks overrun their estimate more often than they fall short of it, and
+    days count midnights crossed, so the hour a task starts shifts the count.
+    The model adds to the estimate the mean error of training executions with
+    the same estimate and start hour, drawn towards the mean error of all of
+    them the fewer there are.  Executions without a start or an end have no
+    duration and are left out; those without an estimate get the mean duration.
     """
-    ex = executions(m).where(F.col("TAREA_FECHA_INICIO").isNotNull())
-    ex = ex.withColumns({"_hour": F.hour("TAREA_FECHA_INICIO"), "_resid": F.col("dias") - F.col("estimado")})
-    train = ex.where((F.col("ORDEN_TRABAJO_FECHA") < _split_time()) & F.col("_resid").isNotNull())
-    test = ex.where((F.col("ORDEN_TRABAJO_FECHA") >= _split_time()) & F.col("TAREA_FECHA_FIN").isNotNull())
-    cells = (
-        train.groupBy("estimado", "_hour")
-        .agg(
-            F.percentile_approx("_resid", 0.5, QUANTILE_ACCURACY).alias("_shift"),
-            F.count(F.lit(1)).alias("_n"),
-        )
-        .where(F.col("_n") >= MIN_CELL_EXECUTIONS)
-        .select("estimado", "_hour", "_shift")
-    )
-    scored = test.join(F.broadcast(cells), ["estimado", "_hour"], "left")
-    prediction = F.col("estimado").cast("double") + F.coalesce(F.col("_shift"), F.lit(0)).cast("double")
+    ex = executions(m).where(F.col("TAREA_FECHA_INICIO").isNotNull() & F.col("TAREA_FECHA_FIN").isNotNull())
+    ex = ex.withColumns({"_hour": F.hour("TAREA_FECHA_INICIO"), "_error": F.col("dias") - F.col("estimado"), "_all": F.lit(1)})
+    train = ex.where(F.col("ORDEN_TRABAJO_FECHA") < _split_time())
+    test = ex.where(F.col("ORDEN_TRABAJO_FECHA") >= _split_time())
+    cells = train.groupBy("estimado", "_hour").agg(F.sum("_error").alias("_errors"), F.count("_error").alias("_n"))
+    general = train.groupBy("_all").agg(F.avg("_error").alias("_mean_error"), F.avg("dias").alias("_mean_days"))
+    # At most 24 cells for each estimate of the catalogue, and one general row.
+    scored = test.join(F.broadcast(cells), ["estimado", "_hour"], "left").join(F.broadcast(general), "_all", "left")
+    none = F.lit(0)
+    errors = F.coalesce("_errors", none) + CATALOGUE_WEIGHT * F.coalesce("_mean_error", none)
+    error = errors / (F.coalesce("_n", none) + CATALOGUE_WEIGHT)
+    prediction = F.coalesce(F.col("estimado") + error, F.col("_mean_days"), none.cast("double"))
     return scored.select(
         F.col("ORDEN_TRABAJO_FECHA").alias("orden_fecha"),
         F.col("CAMION_PATENTE").alias("patente"),
@@ -95,7 +88,8 @@ def trip_fuel_model(m: DataFrame) -> DataFrame:
         per_pair, ["RECORRIDO_CIUDAD_ORIGEN", "RECORRIDO_CIUDAD_DESTINO"], "left"
     )
     ratio_all = F.lit(overall["_ratio_all"]).cast("double")
-    ratio = F.when(F.col("_model_trips") >= MIN_MODEL_TRIPS, F.col("_model_ratio")).otherwise(ratio_all)
+    own = F.coalesce("_model_trips", F.lit(0)) / (F.coalesce("_model_trips", F.lit(0)) + FLEET_WEIGHT)
+    ratio = own * F.coalesce("_model_ratio", ratio_all) + (1 - own) * ratio_all
     prediction = F.coalesce(
         F.when(F.col("km").isNotNull(), ratio * F.col("km").cast("double")),
         F.col("_pair_fuel"),

@@ -3,7 +3,7 @@
 Both are iterative graph computations expressed as DataFrame joins and
 aggregations.  Each round is one distributed join and aggregation; the only
 value brought to the driver per round is a single count that says whether
-anything changed.  Lineage is cut every few rounds with a reliable checkpoint
+anything changed.  Lineage is cut every round with a reliable checkpoint
 so that long iterations neither grow the plan nor lose work to a lost
 executor.
 """
@@ -15,14 +15,10 @@ from pyspark.sql import functions as F
 
 from fletera.session import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 4
 
-
-def _cut(df: DataFrame, rnd: int) -> DataFrame:
-    if rnd % CHECKPOINT_EVERY == 0:
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+def _cut(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def route_edges(m: DataFrame) -> DataFrame:
@@ -33,7 +29,7 @@ def route_edges(m: DataFrame) -> DataFrame:
     )
 
 
-def route_network_components(m: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def route_network_components(m: DataFrame) -> DataFrame:
     """Each city with the smallest city name of its connected component.
 
     Min-label propagation over the undirected edges: every round a city takes
@@ -45,14 +41,14 @@ def route_network_components(m: DataFrame, max_rounds: int = 10_000) -> DataFram
     e = route_edges(m)
     und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     labels = und.select(F.col("a").alias("ciudad")).distinct().withColumn("red", F.col("ciudad"))
-    for rnd in range(1, max_rounds + 1):
+    while True:
         offers = und.join(labels.withColumnRenamed("ciudad", "b"), "b").select(F.col("a").alias("ciudad"), "red")
         step = labels.unionByName(offers).groupBy("ciudad").agg(F.min("red").alias("red"))
         parent = step.select(F.col("ciudad").alias("red"), F.col("red").alias("_grand"))
         new = step.join(parent, "red", "left").select(
             "ciudad", F.least(F.col("red"), F.coalesce(F.col("_grand"), F.col("red"))).alias("red")
         )
-        new = _cut(new, CHECKPOINT_EVERY)
+        new = _cut(new)
         changed = new.join(labels.withColumnRenamed("red", "_old"), "ciudad").where(
             F.col("red") != F.col("_old")
         ).limit(1).count()
@@ -62,7 +58,7 @@ def route_network_components(m: DataFrame, max_rounds: int = 10_000) -> DataFram
     return labels.select("ciudad", "red")
 
 
-def shortest_route_km(m: DataFrame, max_rounds: int = 64) -> DataFrame:
+def shortest_route_km(m: DataFrame) -> DataFrame:
     """Shortest directed road distance and fewest legs among shortest paths, for every reachable pair.
 
     Path doubling over the distance table: each round joins the table of best
@@ -84,7 +80,7 @@ def shortest_route_km(m: DataFrame, max_rounds: int = 64) -> DataFrame:
         .select("origen", "destino", F.struct(F.col("_km").alias("km"), F.lit(1).alias("legs")).alias("d"))
     )
     best = edges
-    for rnd in range(1, max_rounds + 1):
+    while True:
         a = best.select(F.col("origen"), F.col("destino").alias("_mid"), F.col("d").alias("_d1"))
         b = best.select(F.col("origen").alias("_mid"), F.col("destino"), F.col("d").alias("_d2"))
         joined = a.join(b, "_mid").where(F.col("origen") != F.col("destino")).select(
@@ -95,7 +91,7 @@ def shortest_route_km(m: DataFrame, max_rounds: int = 64) -> DataFrame:
             ).alias("d"),
         )
         new = best.unionByName(joined).groupBy("origen", "destino").agg(F.min("d").alias("d"))
-        new = _cut(new, CHECKPOINT_EVERY)
+        new = _cut(new)
         changed = (
             new.join(best.withColumnRenamed("d", "_old"), ["origen", "destino"], "left")
             .where(F.col("_old").isNull() | (F.col("d") < F.col("_old")))

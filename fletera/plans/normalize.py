@@ -404,8 +404,9 @@ def order_tasks(
     orders = work_order.join(truck.select(F.col("id").alias("camion_id"), "patente"), "camion_id").select(
         F.col("id").alias("orden_id"), "fecha", "patente"
     )
-    tk = task.select(F.col("id").alias("tarea_id"), "descripcion")
-    emp = employee.select(F.col("legajo").alias("mecanico_legajo"))
+    # Numbers and codes that occur twice, as they may before validation, match once.
+    tk = task.select(F.col("id").alias("tarea_id"), "descripcion").distinct()
+    emp = employee.select(F.col("legajo").alias("mecanico_legajo")).distinct()
     joined = src.join(orders, ["fecha", "patente"]).join(tk, "descripcion").join(emp, "mecanico_legajo")
     return assign_keys(
         joined.select(

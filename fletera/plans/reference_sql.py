@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib.resources import files
 
-PRELUDES = {"normalized_model", "activity"}
+PRELUDES = {"activity"}
 
 
 def sql_text(name: str) -> str:

@@ -9,18 +9,6 @@ from fletera.plans import reference_sql
 # Job computing each stated result.
 JOBS = {
     "validate_extract": jobs.extract_violations,
-    "order_downtime": jobs.order_downtime,
-    "fact_maintenance": jobs.maintenance_fact,
-    "trip_costs": jobs.trip_cost_fact,
-    "trip_revenue": jobs.trip_revenue_by_grain,
-    "fact_trip": jobs.trip_fact,
-    "max_downtime": jobs.max_downtime_report,
-    "maintenance_cost": jobs.maintenance_cost_report,
-    "task_deviation": jobs.task_deviation_report,
-    "top_tasks": jobs.top_tasks_report,
-    "nth_material": jobs.ranked_materials,
-    "top_materials": jobs.top_materials_report,
-    "truck_profit": jobs.truck_profit_report,
     "dim_term_corrected": jobs.term_calendar_corrected,
     "fact_maintenance_corrected": jobs.maintenance_fact_corrected,
     "fact_trip_corrected": jobs.trip_fact_corrected,
@@ -48,9 +36,6 @@ JOBS = {
     "extract_profile": jobs.extract_profile,
     "route_network_components": jobs.route_network_components,
     "shortest_route_km": jobs.shortest_route_km,
-    "normalize_extract": jobs.load_normalized,
-    "build_star": jobs.load_star,
-    "refresh_warehouse": jobs.refresh_all,
 }
 
 

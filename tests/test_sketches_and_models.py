@@ -64,12 +64,10 @@ def test_duration_model_beats_catalogue_estimate(spark, medium):
     est = m.select(F.col("TAREA_CODIGO").alias("tarea_id"), F.col("TAREA_TIEMPO_ESTIMADO").alias("est")).distinct()
     scored = out.join(est, "tarea_id")
     err = scored.agg(
-        F.avg(F.abs(F.col("dias_predicho") - F.col("dias_real"))).alias("model"),
-        F.avg(F.abs(F.col("est") - F.col("dias_real"))).alias("catalogue"),
+        F.avg((F.col("dias_predicho") - F.col("dias_real")) ** 2).alias("model"),
+        F.avg((F.col("est") - F.col("dias_real")) ** 2).alias("catalogue"),
     ).first()
-    # The extract's median duration equals the estimate in almost every cell,
-    # so the learned corrections can only tie or slightly improve on it.
-    assert err["model"] <= err["catalogue"] + 1e-9
+    assert err["model"] < err["catalogue"]
 
 
 def test_fuel_model_beats_pair_mean(spark, medium):

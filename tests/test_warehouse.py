@@ -3,6 +3,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from fletera import jobs
 from fletera.plans import incremental
 from fletera.plans import warehouse as W
 from fletera.plans.normalize import PRESENTERS, NormalizedModel
@@ -93,3 +94,29 @@ def test_incremental_refresh_equals_full_rebuild(spark, small):
     assert audit == audit_dict(full.audit)
     refreshed = W.stored_star(merged, wh)
     assert _facts_by_term(refreshed) == _facts_by_term(full.star)
+
+
+def test_audit_is_that_of_the_last_job(spark, small):
+    extract = read_extract(spark, extract_path(small))
+    wh = fresh_warehouse(spark)
+    current = lambda: wh.read(W.AUDIT_TABLE, W.AUDIT_TABLE).count()
+    loaded = W.load_model(extract, wh)
+    assert current() == 18
+    W.build_star(loaded.model, wh)
+    assert current() == 10
+    W.load_model(extract, wh)
+    assert current() == 18
+
+
+def test_jobs_see_a_replaced_extract(spark, small):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    extract = read_extract(spark, extract_path(small))
+    extract.write.parquet(extract_path(folder))
+    before = jobs.route_table(spark, folder).count()
+    routes = ["RECORRIDO_CIUDAD_ORIGEN", "RECORRIDO_CIUDAD_DESTINO"]
+    one = extract.where("RECORRIDO_CIUDAD_ORIGEN is not null").select(routes).first()
+    left = extract.where((F.col(routes[0]) == one[0]) & (F.col(routes[1]) == one[1]))
+    left.write.mode("overwrite").parquet(extract_path(folder))
+    after = jobs.route_table(spark, folder)
+    assert before > after.count() == after.distinct().count() > 0
+    assert {tuple(r) for r in after.select("ciudad_origen", "ciudad_destino").collect()} == {tuple(one)}
