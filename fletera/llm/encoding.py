@@ -21,7 +21,10 @@ from tokenizers import Tokenizer
 from fletera.llm.words import ragged
 
 # Pieces kept from one block to the next, at most; then the store starts anew.
-MAX_KNOWN = 600_000
+MAX_KNOWN = 800_000
+
+# Text encoded at once: the more there is, the more often its words repeat.
+ENCODED_BYTES = 16 << 20
 
 # How byte-level vocabularies cut a text before merging.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

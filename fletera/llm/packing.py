@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fletera.llm.encoding import lower_case_encoder
+from fletera.llm.encoding import ENCODED_BYTES, lower_case_encoder
 from fletera.llm.ranking import with_position
 from fletera.llm.tables import blocks, id_and_text, keep_written
 
@@ -119,7 +119,7 @@ def pieces(docs: DataFrame, path: str, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = lower_case_encoder(path)
         end = np.array([END_ID], "<u4").tobytes()
-        for block in blocks(batches):
+        for block in blocks(batches, limit=ENCODED_BYTES):
             rows = []
             for doc_id, ids in zip(block.column("doc_id").to_pylist(), encoder.encode(block.column("text"))):
                 ids += end

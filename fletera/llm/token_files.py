@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fletera.llm.encoding import byte_level_encoder
+from fletera.llm.encoding import ENCODED_BYTES, byte_level_encoder
 from fletera.llm.tables import blocks, id_and_text
 from fletera.llm.wavelet import WaveletMatrix
 
@@ -34,7 +34,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
         encoder = byte_level_encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         shard = TaskContext.get().partitionId()
-        for i, block in enumerate(blocks(batches)):
+        for i, block in enumerate(blocks(batches, limit=ENCODED_BYTES)):
             ids = encoder.encode(block.column("text"))
             matrix = WaveletMatrix.build(np.frombuffer(end.join([*ids, b""]), "<u4"))
             row = {
