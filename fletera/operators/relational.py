@@ -87,10 +87,9 @@ def unique_or_fail(df: DataFrame, key: str, table: str, what: str) -> DataFrame:
         F.min(F.struct(*others)).alias("_row"),
     )
     msg = F.concat(F.lit(f"{table}: {what} "), F.col(key).cast("string"), F.lit(" occurs on more than one row"))
-    return grouped.select(
-        key,
-        F.when(F.col("_copies") > 1, F.raise_error(msg)).otherwise(F.col("_row")).alias("_row"),
-    ).select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+    # A filter stays in the plan whichever columns a caller selects.
+    single = F.when(F.col("_copies") > 1, F.raise_error(msg).cast("boolean")).otherwise(F.lit(True))
+    return grouped.where(single).select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
 def period_join(df: DataFrame, ts: str, terms: DataFrame, how: str = "inner") -> DataFrame:

@@ -7,18 +7,16 @@ aggregation, so the shuffle carries one partial row per key and map task.
 
 from __future__ import annotations
 
-import sys
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import WindowSpec
 
 from fletera.functions.calendar import days_between, term_label
-from fletera.operators.relational import assign_keys
 from fletera.plans.activity import MONEY, TRIP_KEY, execution_materials, executions, trips
+from fletera.session import ensure_checkpoint_dir
 from fletera.sources.extract import EXTRACT_COLUMNS
 
 
@@ -99,8 +97,8 @@ def truck_utilization_by_term(m: DataFrame) -> DataFrame:
     """Per plate and term: trips ending, hours on the road, distance and workshop days.
 
     Workshop days are distinct calendar days covered by the plate's executions
-    ending in the term; each execution expands to the days of its own span,
-    so the work grows with the total span, never with pairs of executions.
+    ending in the term: in order of their first day, each adds the days after
+    the last one covered so far.  A group has one row per first day at most.
     """
     t = (
         trips(m)
@@ -121,12 +119,14 @@ def truck_utilization_by_term(m: DataFrame) -> DataFrame:
         F.to_date("TAREA_FECHA_FIN").alias("_d1"),
     )
     terms_with_exec = ex.select("patente", "anio", "cuatrimestre").distinct()
+    group = ["patente", "anio", "cuatrimestre"]
+    spans = ex.where(F.col("_d0") <= F.col("_d1")).groupBy(*group, "_d0").agg(F.max("_d1").alias("_d1"))
+    earlier = Window.partitionBy(*group).orderBy("_d0").rowsBetween(Window.unboundedPreceding, -1)
+    first_new = F.greatest("_d0", F.date_add("_covered", 1))
     days = (
-        ex.where(F.col("_d0").isNotNull() & (F.col("_d0") <= F.col("_d1")))
-        .select("patente", "anio", "cuatrimestre", F.explode(F.sequence("_d0", "_d1")).alias("_day"))
-        .distinct()
-        .groupBy("patente", "anio", "cuatrimestre")
-        .agg(F.count(F.lit(1)).alias("dias_taller"))
+        spans.withColumn("_covered", F.max("_d1").over(earlier))
+        .groupBy(*group)
+        .agg(F.sum(F.greatest(F.datediff("_d1", first_new) + 1, F.lit(0))).alias("dias_taller"))
     )
     workshop = terms_with_exec.join(days, ["patente", "anio", "cuatrimestre"], "left")
     both = t.join(workshop, ["patente", "anio", "cuatrimestre"], "full")
@@ -226,139 +226,60 @@ def route_price_history(m: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- overlapping trips
 
-_OVERLAP_SCHEMA = T.StructType(
-    [
-        T.StructField("trip_id", T.LongType()),
-        T.StructField("overlaps", T.BooleanType()),
-    ]
-)
-
-_NEG = np.iinfo(np.int64).min
 
-
-def overlap_flags(s: np.ndarray, e: np.ndarray) -> np.ndarray:
-    """For intervals sorted by start, flag each one that overlaps another.
-
-    Interval i overlaps j (j != i) when s_j < e_i and s_i < e_j.  The
-    candidates s_j < e_i form a prefix of the sorted order; i overlaps iff the
-    largest end in that prefix, leaving i itself out, exceeds s_i.  Prefix
-    maxima and a sparse table of range maxima answer this in O(n log n).
-    """
-    n = len(s)
-    if n < 2:
-        return np.zeros(n, dtype=bool)
-    p = np.searchsorted(s, e, side="left")
-    prefix = np.concatenate([[_NEG], np.maximum.accumulate(e)])
-    levels = [e]
-    k = 1
-    while (1 << k) <= n:
-        prev = levels[-1]
-        half = 1 << (k - 1)
-        levels.append(np.maximum(prev[:-half], prev[half:]))
-        k += 1
-    pos = np.arange(n)
-    lo, hi = pos + 1, p
-    after = np.full(n, _NEG, dtype=np.int64)
-    ok = hi > lo
-    if ok.any():
-        a, b = lo[ok], hi[ok]
-        lvl = np.floor(np.log2(b - a)).astype(np.int64)
-        res = np.empty(len(a), dtype=np.int64)
-        for v in np.unique(lvl):
-            sel = lvl == v
-            tab = levels[v]
-            res[sel] = np.maximum(tab[a[sel]], tab[b[sel] - (1 << v)])
-        after[ok] = res
-    inside = pos < p
-    best = np.where(inside, np.maximum(prefix[pos], after), prefix[np.minimum(p, n)])
-    return best > s
-
-
-def _flag_sorted_buckets(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Flags for rows sorted by (bucket, start, end, id), bucket by bucket."""
-    b = pdf["bucket"].to_numpy()
-    s = pdf["s"].to_numpy(dtype=np.int64)
-    e = pdf["e"].to_numpy(dtype=np.int64)
-    flags = np.zeros(len(pdf), dtype=bool)
-    edges = np.flatnonzero(b[1:] != b[:-1]) + 1
-    bounds = np.concatenate([[0], edges, [len(pdf)]])
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        if hi - lo > 1:
-            flags[lo:hi] = overlap_flags(s[lo:hi], e[lo:hi])
-    return pd.DataFrame({"trip_id": pdf["trip_id"].to_numpy(), "overlaps": flags})
-
-
-def _sweep_partition(batches):
-    """Process a partition sorted by bucket; a bucket cut by a batch boundary is carried over."""
-    carry = None
-    for pdf in batches:
-        if carry is not None and len(carry):
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if not len(pdf):
-            continue
-        last = pdf["bucket"].iloc[-1]
-        tail = pdf["bucket"].to_numpy() == last
-        carry = pdf[tail]
-        done = pdf[~tail]
-        if len(done):
-            yield _flag_sorted_buckets(done.reset_index(drop=True))
-    if carry is not None and len(carry):
-        yield _flag_sorted_buckets(carry.reset_index(drop=True))
-
-
-# The bucket sweep runs in Python workers; ship this module's code with the
-# task so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def overlapping_trips(m: DataFrame, bucket_hours: int = 24) -> DataFrame:
+def overlapping_trips(m: DataFrame) -> DataFrame:
     """Per plate: trips, and trips that overlap in time another trip of the same plate.
 
-    Two trips that overlap share at least one time bucket (``bucket_hours``
-    long, a day by default), so each trip is placed in every (plate, bucket)
-    its span touches and overlaps are found inside buckets by a sort-based
-    sweep.  A hot plate is thereby split into one group per bucket; no bucket
-    ever forms pairs of trips.  Shorter buckets split an extreme plate further
-    at the price of copying long trips into more buckets.  Buckets are
-    hash-partitioned and sorted by Spark; each Python task then streams its
-    sorted partition through the sweep.
+    Two trips overlap when each starts before the other ends.  With the trips
+    of a plate in order of time, a trip overlaps an earlier one if some trip so
+    far ends after its start, and a later one if some trip to come starts
+    before its end.  A trip that ends at or before its start stands at its end
+    and can only overlap trips that last.  Trips without a plate overlap none.
+
+    The order is cut into ranges that follow the data, so the trips of one
+    plate spread over many tasks.  What lies outside a range reaches it as the
+    latest end before it and the earliest start after it.
     """
-    t = (
-        m.where(F.col("VIAJE_FECHA_INICIO").isNotNull() & F.col("VIAJE_FECHA_FIN").isNotNull())
-        .select(*TRIP_KEY)
-        .distinct()
+    start, end = F.col("VIAJE_FECHA_INICIO"), F.col("VIAJE_FECHA_FIN")
+    t = m.where(start.isNotNull() & end.isNotNull()).select(*TRIP_KEY).distinct()
+    t = t.select(
+        F.col("CAMION_PATENTE").alias("patente"),
+        start.alias("s"),
+        end.alias("e"),
+        F.least(start, end).alias("at"),
+        (start < end).alias("lasts"),
+    ).repartitionByRange("patente", "at", "lasts")
+    # Written once: another evaluation might cut the ranges elsewhere.
+    ensure_checkpoint_dir(m.sparkSession)
+    t = t.withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}).checkpoint()
+
+    def passed(keys: list[str], order: list[Column]) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    lasting_end = F.when(F.col("lasts"), F.col("e"))
+    parts = t.groupBy("patente", "part").agg(F.max(lasting_end).alias("e"), F.min("s").alias("s"))
+    outside = parts.select(
+        "patente",
+        "part",
+        F.max("e").over(passed(["patente"], [F.asc("part")])).alias("ended_outside"),
+        F.min("s").over(passed(["patente"], [F.desc("part")])).alias("starts_outside"),
     )
-    t = assign_keys(t, key="trip_id")
-    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    t = t.withColumns(
+    order = ["at", "lasts", "row"]
+    inside = t.withColumns(
         {
-            "s": F.timestamp_diff("MICROSECOND", epoch, F.col("VIAJE_FECHA_INICIO")),
-            "e": F.timestamp_diff("MICROSECOND", epoch, F.col("VIAJE_FECHA_FIN")),
+            "ended": F.max(lasting_end).over(passed(["patente", "part"], [F.asc(c) for c in order])),
+            "starts": F.min("s").over(passed(["patente", "part"], [F.desc(c) for c in order])),
         }
     )
-    width = F.lit(bucket_hours * 3_600_000_000).cast("long")
-    b0 = F.floor(F.col("s") / width).cast("long")
-    b1 = F.floor(F.col("e") / width).cast("long")
-    buckets = t.select(
-        "CAMION_PATENTE",
-        "trip_id",
-        "s",
-        "e",
-        F.explode(F.sequence(F.least(b0, b1), F.greatest(b0, b1))).alias("_slot"),
-    ).withColumn("bucket", F.concat_ws("|", F.col("CAMION_PATENTE"), F.col("_slot").cast("string")))
-    n = int(m.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    flags = (
-        buckets.select("bucket", "trip_id", "s", "e")
-        .repartition(n, "bucket")
-        .sortWithinPartitions("bucket", "s", "e", "trip_id")
-        .mapInPandas(_sweep_partition, _OVERLAP_SCHEMA)
-        .groupBy("trip_id")
-        .agg(F.max(F.col("overlaps").cast("int")).alias("_ov"))
-    )
-    per_trip = t.select(F.col("CAMION_PATENTE").alias("patente"), "trip_id").join(flags, "trip_id", "left")
-    return per_trip.groupBy("patente").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum(F.coalesce(F.col("_ov"), F.lit(0))).cast("long").alias("overlapping"),
+    meets_earlier = F.greatest("ended", "ended_outside") > F.col("s")
+    meets_later = F.col("lasts") & (F.least("starts", "starts_outside") < F.col("e"))
+    return (
+        inside.join(outside, ["patente", "part"], "left")
+        .groupBy("patente")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(F.col("patente").isNotNull() & (meets_earlier | meets_later)).alias("overlapping"),
+        )
     )
 
 
@@ -366,47 +287,20 @@ def overlapping_trips(m: DataFrame, bucket_hours: int = 24) -> DataFrame:
 
 
 def extract_profile(m: DataFrame) -> DataFrame:
-    """Per column: nulls, distinct non-null values and text lengths, in one pass.
+    """Per column: nulls, distinct non-null values and text lengths, all exact.
 
-    Distinct counts are exact; each column's distinct values are found by an
-    explode to (column, value) pairs and one aggregation, so no column's
-    values are collected on one task.
+    Each column is read by itself and grouped by value in its own type, so
+    repeats collapse before the shuffle and no column's values meet in one task.
     """
-    text = {n for n, t in EXTRACT_COLUMNS if isinstance(t, T.StringType)}
-    names = [n for n, _ in EXTRACT_COLUMNS]
-    basics = m.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"n_{i}") for i, c in enumerate(names)],
-        *[F.min(F.char_length(c)).alias(f"lo_{i}") for i, c in enumerate(names) if c in text],
-        *[F.max(F.char_length(c)).alias(f"hi_{i}") for i, c in enumerate(names) if c in text],
-    )
-    stack_parts = []
-    for i, c in enumerate(names):
-        lo = f"lo_{i}" if c in text else "cast(null as int)"
-        hi = f"hi_{i}" if c in text else "cast(null as int)"
-        stack_parts.append(f"'{c}', n_{i}, {lo}, {hi}")
-    stacked = basics.selectExpr(
-        f"stack({len(names)}, {', '.join(stack_parts)}) as (column_name, nulls, min_length, max_length)"
-    )
-    pairs = m.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                    for c in names
-                ]
-            )
-        ).alias("p")
-    ).select("p.column_name", "p.value")
-    distinct_counts = (
-        pairs.where(F.col("value").isNotNull())
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_values"))
-    )
-    return stacked.join(distinct_counts, "column_name", "left").select(
-        "column_name",
-        F.col("nulls").cast("long").alias("nulls"),
-        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"),
-        F.col("min_length").cast("int").alias("min_length"),
-        F.col("max_length").cast("int").alias("max_length"),
-    )
+
+    def profile(column: str, kind: T.DataType) -> DataFrame:
+        values = m.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        length = F.char_length("value") if isinstance(kind, T.StringType) else F.lit(None).cast("int")
+        return values.agg(
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0).cast("long")).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            F.min(length).alias("min_length"),
+            F.max(length).alias("max_length"),
+        ).select(F.lit(column).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionByName, [profile(*c) for c in EXTRACT_COLUMNS])

@@ -21,7 +21,6 @@ from fletera.operators.relational import KEY_ROW_BITS, assign_keys
 from fletera.plans.normalize import EMPLOYEE_ATTRS, NormalizedModel
 from fletera.plans.validate import (
     employee_claims,
-    employee_tuples,
     task_end_missing,
     text_too_long,
     trip_end_missing,
@@ -42,47 +41,45 @@ def without_resends(batch: DataFrame, loaded: DataFrame) -> DataFrame:
     return batch.join(known, _null_safe(batch, known, EXTRACT_NAMES), "left_anti")
 
 
-def _claim_status(loaded: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Employee numbers known from the loaded rows, their known tuples, and batch-only conflicts."""
-    old = employee_claims(loaded)
-    known_numbers = old.select("legajo").distinct()
-    known_tuples = old.select("legajo", "attrs").distinct()
-    batch_conflicts = employee_tuples(employee_claims(batch)).select("legajo", F.col("conflict").alias("_batch_conflict"))
-    return known_numbers, known_tuples, batch_conflicts
+def employee_conflicts(loaded: DataFrame, batch: DataFrame) -> DataFrame:
+    """The (number, tuple) pairs of employees in the batch that conflict, each once.
 
+    A pair conflicts when the loaded rows carry the number, but not with this
+    tuple, or when they lack the number and the batch carries it with two or
+    more tuples.
+    """
+    claims = employee_claims(loaded).withColumn("known", F.lit(True)).unionByName(
+        employee_claims(batch).withColumn("known", F.lit(False))
+    )
+    pairs = claims.groupBy("legajo", "attrs").agg(F.max("known").alias("known"))
+    numbers = pairs.groupBy("legajo").agg(F.max("known").alias("known_number"), F.count(F.lit(1)).alias("tuples"))
+    return (
+        pairs.where(~F.col("known"))
+        .join(numbers, "legajo")
+        .where(F.col("known_number") | (F.col("tuples") > 1))
+        .select("legajo", "attrs")
+    )
 
-def quarantine(loaded: DataFrame, batch: DataFrame) -> DataFrame:
-    """Every batch row breaking a rule, with the first rule it breaks as ``reason``.
 
-    An employee number conflicts when its (role and attributes) tuple is not
-    one the loaded rows carry for that number, or, for a number the loaded
-    rows lack, when the batch carries it with two or more tuples.
-    """
-    known_numbers, known_tuples, batch_conflicts = _claim_status(loaded, batch)
+def quarantine(loaded: DataFrame, batch: DataFrame) -> DataFrame:
+    """Every batch row breaking a rule, with the first rule it breaks as ``reason``."""
+    conflicts = employee_conflicts(loaded, batch)
     rows = batch
-    flags = []
-    for prefix, role, alias in [("CHOFER", "driver", "_d"), ("MECANICO", "mechanic", "_m")]:
+    for prefix, role in [("CHOFER", "driver"), ("MECANICO", "mechanic")]:
         number = F.col(f"{prefix}_NRO_LEGAJO")
         attrs = F.struct(F.lit(role).alias("tipo"), *[F.col(f"{prefix}_{s}").alias(o) for o, s in EMPLOYEE_ATTRS])
-        rows = rows.withColumn(f"{alias}_attrs", attrs)
-        kn = known_numbers.select(F.col("legajo").alias(f"{alias}_n"))
-        kt = known_tuples.select(F.col("legajo").alias(f"{alias}_tn"), F.col("attrs").alias(f"{alias}_tt"), F.lit(True).alias(f"{alias}_ok"))
-        bc = batch_conflicts.select(F.col("legajo").alias(f"{alias}_bn"), F.col("_batch_conflict").alias(f"{alias}_bc"))
-        rows = (
-            rows.join(kn, number == F.col(f"{alias}_n"), "left")
-            .join(kt, (number == F.col(f"{alias}_tn")) & F.col(f"{alias}_attrs").eqNullSafe(F.col(f"{alias}_tt")), "left")
-            .join(bc, number == F.col(f"{alias}_bn"), "left")
-        )
-        flags.append(
-            F.when(number.isNull(), F.lit(False))
-            .when(F.col(f"{alias}_n").isNotNull(), F.col(f"{alias}_ok").isNull())
-            .otherwise(F.coalesce(F.col(f"{alias}_bc"), F.lit(False)))
+        # Rows without a number match nothing; a hash in its place keeps them from meeting in one task.
+        dealt = F.coalesce(number, F.xxhash64("CAMION_PATENTE", "VIAJE_FECHA_INICIO", "ORDEN_TRABAJO_FECHA"))
+        found = conflicts.select(
+            F.col("legajo").alias(f"_{role}"), F.col("attrs").alias(f"_{role}_attrs"), F.lit(True).alias(f"_{role}_conflict")
         )
+        same = (dealt == F.col(f"_{role}")) & number.isNotNull() & attrs.eqNullSafe(F.col(f"_{role}_attrs"))
+        rows = rows.join(found, same, "left")
     reason = (
         F.when(trip_end_missing(), F.lit("trip_end_missing"))
         .when(task_end_missing(), F.lit("task_end_missing"))
         .when(text_too_long(), F.lit("text_too_long"))
-        .when(flags[0] | flags[1], F.lit("employee_conflict"))
+        .when(F.coalesce("_driver_conflict", "_mechanic_conflict"), F.lit("employee_conflict"))
     )
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*EXTRACT_NAMES, "reason")
 

@@ -8,6 +8,9 @@ zone-less timestamps stay zone-less.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -96,6 +99,9 @@ LATE_EXTRACT_FILE = "fleet_extract_late.parquet"
 USAGE_FILE = "task_material_usage.parquet"
 
 
+FOOTERS_AT_ONCE = 32
+
+
 class ExtractSchemaError(ValueError):
     """A stored extract lacks a declared column or stores it with another type."""
 
@@ -124,15 +130,26 @@ def check_stored_schema(stored: T.StructType, declared: T.StructType) -> None:
             )
 
 
+def check_files(spark: SparkSession, files: list[str], declared: T.StructType) -> None:
+    """Raise ExtractSchemaError if any file cannot supply the declared columns.
+
+    ``files`` are addresses as Spark reports them.  A Spark task reads each
+    file's footer, many at a time.
+    """
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for stored in pool.map(lambda f: spark.read.parquet(unquote(f)).schema, files):
+            check_stored_schema(stored, declared)
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet files with a declared schema after checking the files can supply it.
+    """Read Parquet files with a declared schema after checking that each of them can supply it.
 
     Only the Parquet footers are read for the check; the data is then scanned
     with the declared schema, so column pruning and filter pushdown still apply.
     """
-    stored = spark.read.parquet(path).schema
-    check_stored_schema(stored, schema)
-    return spark.read.schema(schema).parquet(path)
+    found = spark.read.schema(schema).parquet(path)
+    check_files(spark, found.inputFiles() or [path], schema)
+    return found
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:

@@ -11,10 +11,9 @@ micro-batch to ``foreachBatch``.  Exactly-once is built from two pieces:
   only, so a batch replayed after a stop is neither lost nor counted twice,
   and nothing is ever deleted.
 
-Results are recomputed from the committed rows after every batch.  The trip
-and maintenance results recompute only the terms the batch touches and keep
-the other terms of the previous version, because every row of a trip (or of
-an execution) falls in the term of its own end time.
+The trip and maintenance results read and write only the terms a batch
+touches, because every row of a trip (or of an execution) falls in the term of
+its own end time.  The model jobs rebuild the model from all committed rows.
 """
 
 from __future__ import annotations
@@ -22,58 +21,79 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from fletera.functions.calendar import term_label
 from fletera.plans import corrected as C
 from fletera.plans import warehouse as W
-from fletera.sources.extract import EXTRACT_NAMES, EXTRACT_SCHEMA
+from fletera.sources.extract import EXTRACT_SCHEMA, check_files
 from fletera.sources.warehouse import Warehouse
 
 
+TERM = "_term"
+
+
 class BatchLog:
-    """Append-only, exactly-once store of micro-batch rows under ``root``."""
+    """Append-only, exactly-once store of micro-batch rows under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, schema=EXTRACT_SCHEMA):
+    With ``term``, a text that names the period a row belongs to, each batch is
+    stored by period, so readers of a few periods read only those.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType = EXTRACT_SCHEMA, term: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
+        self.names = schema.fieldNames()
+        self.schema = StructType(schema.fields).add("batch_id", "long").add(TERM, "string")
+        self.term = term
 
-    def _markers(self) -> DataFrame | None:
+    def committed(self) -> dict[int, str]:
+        """The attempt that counts for each batch; one small row per batch."""
+        markers = self.spark.read.schema("batch_id long, attempt string").option("recursiveFileLookup", "true")
         try:
-            return self.spark.read.schema("batch_id long, attempt string").option("recursiveFileLookup", "true").json(
-                f"{self.root}/_committed"
-            )
+            found = markers.json(f"{self.root}/_committed")
         except AnalysisException:
-            return None
-
-    def committed(self) -> dict[int, str]:
-        m = self._markers()
-        if m is None:
             return {}
-        # One marker per batch id; the table holds one small row per batch.
-        return {r["batch_id"]: r["attempt"] for r in m.collect()}
+        return dict(found.groupBy("batch_id").agg(F.min("attempt")).collect())
 
     def append(self, df: DataFrame, batch_id: int) -> bool:
-        """Store the batch unless it is already committed; True when stored now."""
+        """Store the batch unless it is already committed; True when stored now.
+
+        Rows and marker go to folders of this attempt alone, so what a stopped
+        attempt left behind is neither read nor in the way.
+        """
         if batch_id in self.committed():
             return False
         attempt = uuid.uuid4().hex
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
-            f"{self.root}/batch_id={batch_id}/attempt={attempt}"
-        )
+        rows = df.select(*self.names)
+        if self.term is None:
+            writer = rows.write
+        else:
+            writer = rows.withColumn(TERM, self.term).write.partitionBy(TERM)
+        writer.parquet(f"{self.root}/batch_id={batch_id}/attempt={attempt}")
         marker = self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_committed/{batch_id}")
+        marker.coalesce(1).write.json(f"{self.root}/_committed/{batch_id}-{attempt}")
         return True
 
-    def rows(self) -> DataFrame:
-        """Every committed row, repeats included."""
+    def _stored(self) -> DataFrame:
         paths = [f"{self.root}/batch_id={b}/attempt={a}" for b, a in sorted(self.committed().items())]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
+
+    def rows(self, terms: list[str] | None = None) -> DataFrame:
+        """Every committed row, repeats included; with ``terms``, those of these periods."""
+        found = self._stored()
+        return (found if terms is None else found.where(F.col(TERM).isin(terms))).select(*self.names)
+
+    def latest(self) -> DataFrame:
+        """For each period, the rows of the last batch that has any."""
+        found = self._stored()
+        last = found.groupBy(TERM).agg(F.max("batch_id").alias("batch_id"))
+        return found.join(last, [TERM, "batch_id"], "left_semi").select(*self.names)
 
 
 def stream_folder(
@@ -83,14 +103,24 @@ def stream_folder(
     on_batch: Callable[[DataFrame, int], None],
     files_per_batch: int = 1,
 ) -> None:
-    """Process every file now in ``source_dir`` as a stream and wait for it to finish."""
+    """Process every file now in ``source_dir`` as a stream and wait for it to finish.
+
+    A file that lacks a declared column fails the stream, naming the column.
+    """
     stream = (
         spark.readStream.schema(EXTRACT_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
+        .select("*", F.col("_metadata.file_path").alias("_file"))
     )
+
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        files = batch.select("_file").distinct().collect()  # at most files_per_batch
+        check_files(spark, [r[0] for r in files], EXTRACT_SCHEMA)
+        on_batch(batch.drop("_file"), batch_id)
+
     query = (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(checked)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -98,92 +128,41 @@ def stream_folder(
     query.awaitTermination()
 
 
-class VersionedResult:
-    """A small result table kept as one version per batch; readers take the latest."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.log = BatchLog(spark, root)
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        if batch_id in self.log.committed():
-            return
-        attempt = uuid.uuid4().hex
-        df.write.mode("errorifexists").parquet(f"{self.root}/batch_id={batch_id}/attempt={attempt}")
-        marker = self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_committed/{batch_id}")
-
-    def latest(self, schema) -> DataFrame | None:
-        done = self.log.committed()
-        if not done:
-            return None
-        b = max(done)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/batch_id={b}/attempt={done[b]}")
-
-
-def _touched_terms(batch: DataFrame, ts: str) -> DataFrame:
-    return (
-        batch.where(F.col(ts).isNotNull())
-        .select(F.year(ts).alias("anio"), term_label(ts).alias("cuatrimestre"))
-        .distinct()
-    )
-
-
-def _refresh_terms(
-    previous: DataFrame | None, rows: DataFrame, batch: DataFrame, ts: str, compute: Callable[[DataFrame], DataFrame]
+def _keep_current(
+    spark: SparkSession, source_dir: str, work_dir: str, end: str, compute: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Recompute the result for the terms of ``ts`` that ``batch`` touches; keep the others."""
-    touched = F.broadcast(_touched_terms(batch, ts))
-    keyed = rows.withColumns({"anio": F.year(ts), "cuatrimestre": term_label(ts)})
-    affected = keyed.join(touched, ["anio", "cuatrimestre"], "left_semi").select(*EXTRACT_NAMES)
-    fresh = compute(affected)
-    if previous is None:
-        return fresh
-    kept = previous.join(touched, ["anio", "cuatrimestre"], "left_anti")
-    return kept.unionByName(fresh)
-
+    """Keep ``compute``'s result current while files arrive; returns it as it is at the end.
 
-def stream_trip_fact(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
-    """Keep the corrected trip fact current while extract files arrive; returns the final fact."""
-    rows_log = BatchLog(spark, f"{work_dir}/rows")
-    result = VersionedResult(spark, f"{work_dir}/fact_trip")
-    schema = C.fact_trip_corrected(spark.createDataFrame([], EXTRACT_SCHEMA)).schema
+    ``compute`` must give rows with ``anio`` and ``cuatrimestre`` that depend
+    only on extract rows whose ``end`` falls in that term.  A batch therefore
+    reads and writes the terms of its own rows alone.
+    """
+    term = F.concat_ws("-", F.year(end), term_label(end))
+    rows_log = BatchLog(spark, f"{work_dir}/rows", term=F.when(F.col(end).isNotNull(), term))
+    schema = compute(spark.createDataFrame([], EXTRACT_SCHEMA)).schema
+    result = BatchLog(spark, f"{work_dir}/result", schema, F.concat_ws("-", "anio", "cuatrimestre"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows_log.append(batch, batch_id)
-        if batch_id in result.log.committed():
-            return
-        trips = batch.where(F.col("VIAJE_FECHA_INICIO").isNotNull())
-        fact = _refresh_terms(result.latest(schema), rows_log.rows(), trips, "VIAJE_FECHA_FIN", C.fact_trip_corrected)
-        result.write(fact, batch_id)
+        touched = batch.where(F.col(end).isNotNull()).select(term).distinct().collect()
+        result.append(compute(rows_log.rows([r[0] for r in touched])), batch_id)
 
     stream_folder(spark, source_dir, f"{work_dir}/checkpoint", on_batch)
-    final = result.latest(schema)
-    return final if final is not None else spark.createDataFrame([], schema)
+    return result.latest()
+
+
+def stream_trip_fact(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+    """Keep the corrected trip fact current while extract files arrive; returns the final fact."""
+    return _keep_current(spark, source_dir, work_dir, "VIAJE_FECHA_FIN", C.fact_trip_corrected)
 
 
 def stream_maintenance_cost(spark: SparkSession, source_dir: str, work_dir: str, usage: DataFrame) -> DataFrame:
     """Keep maintenance cost per plate, year, term and workshop current while files arrive."""
-    rows_log = BatchLog(spark, f"{work_dir}/rows")
-    result = VersionedResult(spark, f"{work_dir}/maintenance_cost")
-    empty = spark.createDataFrame([], EXTRACT_SCHEMA)
-    schema = C.maintenance_cost_corrected(C.fact_maintenance_corrected(empty, usage)).schema
 
     def compute(rows: DataFrame) -> DataFrame:
         return C.maintenance_cost_corrected(C.fact_maintenance_corrected(rows, usage))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows_log.append(batch, batch_id)
-        if batch_id in result.log.committed():
-            return
-        tasks = batch.where(F.col("ORDEN_TRABAJO_FECHA").isNotNull())
-        cost = _refresh_terms(result.latest(schema), rows_log.rows(), tasks, "TAREA_FECHA_FIN", compute)
-        result.write(cost, batch_id)
-
-    stream_folder(spark, source_dir, f"{work_dir}/checkpoint", on_batch)
-    final = result.latest(schema)
-    return final if final is not None else spark.createDataFrame([], schema)
+    return _keep_current(spark, source_dir, work_dir, "TAREA_FECHA_FIN", compute)
 
 
 def stream_model_ingest(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:

@@ -4,10 +4,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
-import numpy as np
-from pyspark.sql import functions as F
-
-from fletera.plans.analytics import overlap_flags, overlapping_trips
+from fletera.plans.analytics import overlapping_trips, truck_utilization_by_term
 from fletera.plans.network import route_network_components, shortest_route_km
 from fletera.sources.extract import EXTRACT_NAMES, EXTRACT_SCHEMA
 
@@ -17,17 +14,6 @@ def brute_overlaps(s, e):
     return [any(j != i and s[j] < e[i] and s[i] < e[j] for j in range(n)) for i in range(n)]
 
 
-def test_overlap_flags_match_brute_force():
-    rng = random.Random(3)
-    for _ in range(300):
-        n = rng.randint(0, 12)
-        pts = [(rng.randint(0, 20), rng.randint(-3, 10)) for _ in range(n)]
-        pairs = sorted((a, a + d) for a, d in pts)
-        s = np.array([p[0] for p in pairs], dtype=np.int64)
-        e = np.array([p[1] for p in pairs], dtype=np.int64)
-        assert list(overlap_flags(s, e)) == brute_overlaps(list(s), list(e))
-
-
 def _rows(spark, dicts):
     return spark.createDataFrame([tuple(d.get(c) for c in EXTRACT_NAMES) for d in dicts], EXTRACT_SCHEMA)
 
@@ -36,16 +22,14 @@ def test_overlapping_trips_job(spark):
     base = dt.datetime(2021, 3, 1)
     rng = random.Random(5)
     trips = []
-    for _ in range(60):
-        plate = rng.choice(["P1", "P2", "P3"])
-        start = base + dt.timedelta(hours=rng.randint(0, 200))
-        end = start + dt.timedelta(hours=rng.randint(-5, 40))
+    for _ in range(120):
+        plate = rng.choice(["P1", "P1", "P1", "P2", "P3"])
+        start = base + dt.timedelta(hours=rng.randint(0, 600))
+        end = start + dt.timedelta(hours=rng.randint(-5, 12))
         trips.append({"CAMION_PATENTE": plate, "VIAJE_FECHA_INICIO": start, "VIAJE_FECHA_FIN": end,
                       "VIAJE_CONSUMO_COMBUSTIBLE": rng.randint(1, 3)})
     rows = trips + trips[:5]  # repeated lines are one trip
     got = {r["patente"]: (r["trips"], r["overlapping"]) for r in overlapping_trips(_rows(spark, rows)).collect()}
-    finer = {r["patente"]: (r["trips"], r["overlapping"]) for r in overlapping_trips(_rows(spark, rows), 5).collect()}
-    assert finer == got
     distinct = {tuple(sorted(t.items())) for t in trips}
     by_plate = defaultdict(list)
     for t in distinct:
@@ -58,6 +42,17 @@ def test_overlapping_trips_job(spark):
     assert got == want
 
 
+def test_workshop_days_count_once_however_long_the_spans(spark):
+    day = lambda n, month=1, year=2021: dt.datetime(year, month, n)
+    spans = [(day(1), day(3)), (day(2), day(2)), (day(3), day(5)), (day(9), day(9)), (day(8), day(7)), (day(1), day(31, 12, 9999))]
+    rows = [
+        {"CAMION_PATENTE": "P1", "ORDEN_TRABAJO_FECHA": day(1), "TAREA_CODIGO": i, "TAREA_FECHA_INICIO": a, "TAREA_FECHA_FIN": b}
+        for i, (a, b) in enumerate(spans)
+    ]
+    got = {r["anio"]: r["dias_taller"] for r in truck_utilization_by_term(_rows(spark, rows)).collect()}
+    assert got == {2021: 6, 9999: (dt.date(9999, 12, 31) - dt.date(2021, 1, 1)).days + 1}
+
+
 def _edges(spark, edges):
     return _rows(
         spark,

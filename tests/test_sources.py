@@ -35,3 +35,10 @@ def test_mistyped_column_fails_naming_it(spark):
     path = _write(spark, df.select(*EXTRACT_NAMES))
     with pytest.raises(ExtractSchemaError, match="RECORRIDO_KM"):
         read_extract(spark, path)
+
+
+def test_one_incomplete_file_among_good_ones_fails_naming_the_column(spark):
+    path = _write(spark, _one_row(spark))
+    _one_row(spark).drop("VIAJE_FECHA_FIN").write.mode("append").parquet(path)
+    with pytest.raises(ExtractSchemaError, match="VIAJE_FECHA_FIN"):
+        read_extract(spark, path)
