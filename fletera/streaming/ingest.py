@@ -47,7 +47,7 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.names = schema.fieldNames()
-        self.schema = StructType(schema.fields).add("batch_id", "long").add(TERM, "string")
+        self.schema = StructType([*schema.fields]).add("batch_id", "long").add(TERM, "string")
         self.term = term
 
     def committed(self) -> dict[int, str]:
