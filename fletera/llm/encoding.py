@@ -7,6 +7,7 @@ distinct piece is encoded once, and the ids are put together again.
 
 from __future__ import annotations
 
+import codecs
 import os
 from collections.abc import Callable
 from functools import lru_cache
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from fletera.llm.words import ragged
 
@@ -26,6 +27,9 @@ MAX_KNOWN = 800_000
 # Text encoded at once: the more there is, the more often its words repeat.
 ENCODED_BYTES = 16 << 20
 
+# Pieces handed to the tokenizer in one call.
+PIECES_A_CALL = 4096
+
 # How byte-level vocabularies cut a text before merging.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -33,6 +37,17 @@ BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 LOWER_CASE = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
 
+def byte_characters() -> str:
+    """The character by which byte-level vocabularies write each byte.
+
+    Visible Latin-1 characters stand for themselves, the other bytes for the
+    characters from 256 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return "".join(chr(b if b in visible else next(hidden)) for b in range(256))
+
+
 class PieceEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
@@ -42,14 +57,25 @@ class PieceEncoder:
 
     def __init__(self, path: str, pieces: Callable[[str], list[str]]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # The bare model: pieces come cut and normalised.  No UTF-8 text holds byte 255, so it keeps them apart.
+        self.bytes = byte_characters()
+        self.tokenizer = Tokenizer(Tokenizer.from_file(path).model)
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Split(self.bytes[255], "isolated")
+        (self.between,) = self.tokenizer.encode(self.bytes[255]).ids
         self.pieces = pieces
         self.known: dict[str, bytes] = {}
 
-    def direct(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def direct(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece, many pieces to a call."""
+        found = []
+        for i in range(0, len(pieces), PIECES_A_CALL):
+            line = b"\xff".join([*map(str.encode, pieces[i : i + PIECES_A_CALL]), b""])
+            written = codecs.charmap_decode(line, "strict", self.bytes)[0]
+            ids = np.array(self.tokenizer.encode_batch_fast([written], add_special_tokens=False)[0].ids, "<u4")
+            ends = 4 * np.flatnonzero(ids == self.between)
+            flat = ids.tobytes()
+            found += [flat[a:b] for a, b in zip([0, *(ends + 4).tolist()], ends.tolist())]
+        return found
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text.
