@@ -16,11 +16,13 @@ from fletera.plans import analytics as A
 from fletera.plans import approx as AP
 from fletera.plans import checks as CK
 from fletera.plans import corrected as C
+from fletera.plans import declared_types as DT
 from fletera.plans import incremental as INC
 from fletera.plans import late as L
 from fletera.plans import models as MD
 from fletera.plans import network as NW
 from fletera.plans import normalize as N
+from fletera.plans import planning as PL
 from fletera.plans import reports as R
 from fletera.plans import validate as V
 from fletera.plans import warehouse as W
@@ -404,3 +406,25 @@ def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = W.load_model(extract, wh)
     W.build_star(loaded.model, wh)
     return INC.refresh_star(extract, _late(spark, data_dir), wh)
+
+
+# ------------------------------------------------------------------ planning
+
+
+def empty_repositioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.empty_repositioning(_extract(spark, data_dir))
+
+
+def service_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.service_intervals(_extract(spark, data_dir))
+
+
+def workshop_capacity_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.workshop_capacity_by_week(_extract(spark, data_dir))
+
+
+def check_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of both extracts, as stored, that the normalized model's types cannot hold."""
+    configure(spark)
+    paths = {"fleet_extract": extract_path(data_dir), "fleet_extract_late": late_extract_path(data_dir)}
+    return DT.undeclared_values({name: spark.read.parquet(path) for name, path in paths.items()})

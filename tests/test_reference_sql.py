@@ -36,6 +36,8 @@ JOBS = {
     "extract_profile": jobs.extract_profile,
     "route_network_components": jobs.route_network_components,
     "shortest_route_km": jobs.shortest_route_km,
+    "service_intervals": jobs.service_intervals,
+    "workshop_capacity_by_week": jobs.workshop_capacity_by_week,
 }
 
 
@@ -51,6 +53,8 @@ def test_matches_duckdb(spark, small, name):
 # Statements whose results do not depend on a consistent extract, checked on
 # the folder of small tables with nulls, repeated rows and repeated keys.
 ODD_SAFE = [
+    "service_intervals",
+    "workshop_capacity_by_week",
     "validate_extract",
     "fact_trip_corrected",
     "fact_maintenance_corrected",
