@@ -52,8 +52,15 @@ def _model(spark: SparkSession, data_dir: str) -> NormalizedModel:
     return NormalizedModel(_extract(spark, data_dir), materialize=_written(spark, data_dir))
 
 
-def _star(spark: SparkSession, data_dir: str) -> Star:
-    return Star(_model(spark, data_dir), materialize=_written(spark, data_dir))
+# Normalized tables that the two facts are computed from; the calendar needs the trips.
+TRIPS = ["trip", "employee"]
+MAINTENANCE = ["order_task", "task_material", "trip"]
+
+
+def _star(spark: SparkSession, data_dir: str, tables: list[str]) -> Star:
+    model = _model(spark, data_dir)
+    W.build_tables(model, tables)
+    return Star(model, materialize=_written(spark, data_dir))
 
 
 # ------------------------------------------------------------------ raw extract
@@ -145,58 +152,58 @@ def order_task_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms with a trip start; only the trip chain of the model is built."""
-    return _star(spark, data_dir).dim_term
+    return _star(spark, data_dir, ["trip"]).dim_term
 
 
 def order_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).order_downtime()
+    return _star(spark, data_dir, ["order_task", "trip"]).order_downtime()
 
 
 def maintenance_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).fact_maintenance()
+    return _star(spark, data_dir, MAINTENANCE).fact_maintenance()
 
 
 def trip_cost_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).trip_costs()
+    return _star(spark, data_dir, TRIPS).trip_costs()
 
 
 def trip_revenue_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).trip_revenue()
+    return _star(spark, data_dir, ["trip_package", *TRIPS]).trip_revenue()
 
 
 def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).fact_trip()
+    return _star(spark, data_dir, ["trip_package", *TRIPS]).fact_trip()
 
 
 # ------------------------------------------------------------------ reports (legacy rules)
 
 
 def max_downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.max_downtime(_star(spark, data_dir))
+    return R.max_downtime(_star(spark, data_dir, ["order_task", "trip"]))
 
 
 def maintenance_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.maintenance_cost(_star(spark, data_dir))
+    return R.maintenance_cost(_star(spark, data_dir, MAINTENANCE))
 
 
 def task_deviation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.task_deviation(_star(spark, data_dir))
+    return R.task_deviation(_star(spark, data_dir, MAINTENANCE))
 
 
 def top_tasks_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_tasks(_star(spark, data_dir))
+    return R.top_tasks(_star(spark, data_dir, MAINTENANCE))
 
 
 def ranked_materials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.nth_material(_star(spark, data_dir))
+    return R.nth_material(_star(spark, data_dir, MAINTENANCE))
 
 
 def top_materials_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_materials(_star(spark, data_dir))
+    return R.top_materials(_star(spark, data_dir, MAINTENANCE))
 
 
 def truck_profit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.truck_profit(_star(spark, data_dir))
+    return R.truck_profit(_star(spark, data_dir, ["trip_package", *TRIPS, *MAINTENANCE]))
 
 
 # ------------------------------------------------------------------ warehouse jobs

@@ -43,12 +43,36 @@ LOAD_TIERS = [
 ]
 
 
+# The tables each table looks its keys up in.
+LOOKS_UP = {
+    "truck_model": ["brand"],
+    "task": ["task_type"],
+    "task_material": ["material"],
+    "truck": ["truck_model"],
+    "trip": ["route", "truck"],
+    "work_order": ["order_status", "workshop", "truck"],
+    "trip_package": ["package_type", "trip", "route", "truck"],
+    "order_task": ["work_order", "truck", "task", "employee"],
+}
+
+
 def run_concurrently(actions, workers: int = 8) -> list:
     """Run independent Spark actions from driver threads so their jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return [f.result() for f in [pool.submit(a) for a in actions]]
 
 
+def build_tables(model: NormalizedModel, names: list[str]) -> None:
+    """Build tables of ``model`` and those they look keys up in, each tier's at the same time."""
+    needed, todo = set(), list(names)
+    while todo:
+        name = todo.pop()
+        needed.add(name)
+        todo += LOOKS_UP.get(name, [])
+    for tier in LOAD_TIERS:
+        run_concurrently([lambda n=n: model.table(n) for n in tier if n in needed])
+
+
 @dataclass
 class LoadResult:
     model: NormalizedModel
@@ -76,8 +100,7 @@ def load_model(
         require_valid(extract)
     run = warehouse.begin()
     model = model_class(extract, materialize=lambda df, name: run.write(df, name))
-    for tier in LOAD_TIERS:
-        run_concurrently([lambda n=n: model.table(n) for n in tier])
+    build_tables(model, [name for tier in LOAD_TIERS for name in tier])
     audit = run.write(audit_counts(model), AUDIT_TABLE)
     run.commit(MODEL_LAYER)
     run.commit(AUDIT_TABLE)
