@@ -6,7 +6,8 @@ The universe of hashes is cut into segments, as many as a set of that size band
 has members or half of them.  If every segment of a set that no other set has
 alike is counted as a difference, and counted twice if no other set comes
 within one deletion of it, then a set with more such differences than a link
-allows has no partner.  Two passes of this sieve leave few sets.  Their rarest
+allows has no partner.  A segment of one member is never counted twice, since a
+partner may have nothing there.  Two passes of this sieve leave few sets.  Their rarest
 segments, just enough of them that no partner can avoid all, then bring
 candidates together, and these are compared member by member.
 """
@@ -105,9 +106,15 @@ class Segments:
         """A key for each segment; equal segments of one band have equal keys."""
         return self.key(slice(None), self.content)
 
-    def less_one(self) -> np.ndarray:
-        """A key for each segment without one member, for every member."""
-        return self.key(self.of, self.content[self.of] - self.values)
+    def single(self) -> np.ndarray:
+        """Whether each segment has one member only."""
+        return np.bincount(self.of, minlength=len(self.row)) == 1
+
+    def less_one(self) -> tuple[np.ndarray, np.ndarray]:
+        """A key for each segment without one member, for every member of segments with several, and the segments."""
+        several = np.flatnonzero(~self.single()[self.of])
+        of = self.of[several]
+        return self.key(of, self.content[of] - self.values[several]), of
 
     def empty(self, row: int) -> np.ndarray:
         """Keys of a row's empty segments."""
@@ -138,14 +145,18 @@ def _deal(read: Callable, deletions: bool, buckets: int, batches: Iterator[pa.Re
         refs = np.arange(len(cut.row), dtype=np.uint32)
         keys = cut.whole()
         if deletions:
-            keys = np.concatenate([keys, cut.less_one()])
-            refs = np.concatenate([refs, cut.of.astype(np.uint32) | _DELETION])
+            less, of = cut.less_one()
+            keys = np.concatenate([keys, less])
+            refs = np.concatenate([refs, of.astype(np.uint32) | _DELETION])
         order = np.argsort(keys)
         keys, refs = keys[order], refs[order]
         again = np.zeros(len(keys) + 1, bool)
         again[1:-1] = keys[1:] == keys[:-1]
         shared = again[1:] | again[:-1]
         settled = refs[shared]
+        if deletions:
+            # One deletion leads from a single member to an empty segment, for which no set sends a key.
+            settled = np.concatenate([settled, np.flatnonzero(cut.single()).astype(np.uint32) | _DELETION])
         refs[shared] = _NOBODY
         keys, refs = keys[~again[:-1]], refs[~again[:-1]]
         which = (keys >> _U(32)) * _U(buckets) >> _U(32)
