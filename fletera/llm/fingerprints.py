@@ -22,13 +22,12 @@ from fletera.llm.words import mixed
 
 RUN = 8
 HASHES = 64
-# Members with the least hashes, from which all orders choose: like documents
-# have like samples, and the work a text costs no longer depends on HASHES.
-SAMPLE = 128
+# Members ranked at once under all orders, which bounds the memory a long text takes.
+CHUNK = 4096
 
 _random = np.random.default_rng(20)
-_FACTORS = _random.integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _random.integers(0, 1 << 63, HASHES, np.uint64)
+_FACTORS = _random.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
+_OFFSETS = _random.integers(0, 1 << 32, HASHES, np.uint32)
 _PLACE_BITS = np.uint64(24)
 
 
@@ -58,22 +57,36 @@ def _numbered(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mixed(runs + number.astype(np.uint64) * np.uint64(0x632BE59BD9B4E019)), places
 
 
+def _least_two(members: np.ndarray) -> np.ndarray:
+    """Under each order, the columns of the least and the second least of all members; a single member is both."""
+    short = (members >> np.uint64(32)).astype(np.uint32)
+    room = np.empty((HASHES, min(CHUNK, len(short))), np.uint32)
+    rows, most = np.arange(HASHES), np.iinfo(np.uint32).max
+    columns, ranks = [], []
+    for start in range(0, len(short), CHUNK):
+        part = short[start : start + CHUNK]
+        ranked = np.multiply(part, _FACTORS[:, None], out=room[:, : len(part)])
+        ranked += _OFFSETS[:, None]
+        for _ in range(2):
+            least = ranked.argmin(1)
+            columns.append(least + start)
+            ranks.append(ranked[rows, least])
+            ranked[rows, least] = most
+    if len(columns) == 2:
+        return np.array(columns)
+    best = np.argsort(ranks, 0, kind="stable")[:2]
+    return np.take_along_axis(np.array(columns), best, 0)
+
+
 def signature(text: str) -> np.ndarray:
     """HASHES numbers below 2**16; an empty text has all zeros, others have none."""
     if not text:
         return np.zeros(HASHES, np.uint16)
-    members, places = _numbered(_runs(text))
-    if len(members) > SAMPLE:
-        least = np.argpartition(members, SAMPLE)[:SAMPLE]
-        members, places = members[least], places[least]
+    found, places = _numbered(_runs(text))
     # In text order, so that of two columns the left one comes first.
-    order = np.argsort(places)
-    members = members[order]
-    ranks = members * _FACTORS[:, None] + _OFFSETS[:, None]
-    rows = np.arange(HASHES)
-    one = ranks.argmin(1)
-    ranks[rows, one] = np.iinfo(np.uint64).max
-    two = ranks.argmin(1) if len(members) > 1 else one
+    members = np.empty_like(found)
+    members[places.astype(np.int64)] = found
+    one, two = _least_two(members)
     pairs = mixed(members[np.minimum(one, two)] * np.uint64(3) + members[np.maximum(one, two)])
     return np.maximum(pairs >> np.uint64(48), 1).astype(np.uint16)
 
