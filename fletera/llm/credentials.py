@@ -9,7 +9,7 @@ only inside one.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -65,12 +65,17 @@ def looks_random(key: str) -> bool:
     return any(map(str.isupper, key)) and any(map(str.islower, key)) and any(map(str.isdigit, key))
 
 
+def overlapping(spans: list[tuple[int, int]], low: int, high: int) -> list[tuple[int, int]]:
+    """Those of the spans, which are in order and apart, that reach into a stretch."""
+    return spans[bisect_right(spans, low, key=lambda x: x[1]) : bisect_left(spans, high, key=lambda x: x[0])]
+
+
 def linked(text: str, alone: list[Span]) -> list[Span]:
     """Weak candidates that lie beside an identifier.
 
     A key counts beside an identifier; an endpoint counts where the scope also
-    holds a key or an assigned secret.  Parts that touch a finding aren't
-    repeated.
+    holds a key or an assigned secret.  A part that reaches beyond the scope
+    counts as a whole.  Parts that touch a finding there aren't repeated.
     """
     names = [(a, b) for a, b, kind in alone if kind == "access"]
     names += [m.span() for m in IDENTIFIER.finditer(text)]
@@ -83,14 +88,16 @@ def linked(text: str, alone: list[Span]) -> list[Span]:
         i = bisect_left(starts, b)
         return i == 0 or taken[i - 1][1] <= a
 
-    found = []
+    all_keys = [m.span() for m in KEY.finditer(text) if looks_random(m[0])]
+    endpoints = [m.span() for m in ENDPOINT.finditer(text)]
+    found = set()
     for low, high in merged(scope(text, a, b) for a, b in names):
-        keys = [m.span() for m in KEY.finditer(text, low, high) if looks_random(m[0]) and free(*m.span())]
-        secret = keys or any(kind != "access" and low <= a < high for a, _, kind in alone)
-        found += [(a, b, "key") for a, b in keys]
-        if secret:
-            found += [(*m.span(), "endpoint") for m in ENDPOINT.finditer(text, low, high) if free(*m.span())]
-    return found
+        beside = lambda spans: [(a, b) for a, b in overlapping(spans, low, high) if free(max(a, low), min(b, high))]
+        keys = beside(all_keys)
+        found |= {(a, b, "key") for a, b in keys}
+        if keys or any(kind != "access" and a < high and low < b for a, b, kind in alone):
+            found |= {(a, b, "endpoint") for a, b in beside(endpoints)}
+    return list(found)
 
 
 def secrets_in(text: str) -> tuple[list[Span], list[Span]]:
