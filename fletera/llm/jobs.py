@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fletera.llm.byte_bpe import round_trip
+from fletera.llm.collocations import collocations
 from fletera.llm.credentials import found_secrets
+from fletera.llm.exact_copies import exact_copies
 from fletera.llm.fingerprints import fingerprints
 from fletera.llm.importance import resampled
 from fletera.llm.jaccard_join import near_duplicates
@@ -110,3 +112,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Every piece of every document with its place in sequences of 2048 tokens."""
     return packed(documents(spark, data_dir), vocabulary("word_bpe_49k.json", tokenizers))
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id among its exact copies, and whether it is the one that stays."""
+    return exact_copies(documents(spark, data_dir))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(documents(spark, data_dir))
