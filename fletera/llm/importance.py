@@ -24,9 +24,8 @@ from fletera.llm.words import Words, mixed, sums
 BUCKETS = 1 << 14
 # Target texts that the target model is counted over, at most.
 MAX_TARGET = 20_000
-# Share of target texts that may be less likely under the target model than
-# the worst document drawn.
-MISSED = 0.002
+# Words and pairs a bucket of the target model starts with on average, spread as in the raw corpus.
+PRIOR = 5.0
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +64,7 @@ def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """
     target, raw = target.reshape(2, -1), raw.reshape(2, -1) + 0.01
     raw = raw / raw.sum(1, keepdims=True)
-    prior = 5.0 * BUCKETS * raw
+    prior = PRIOR * BUCKETS * raw
     target = (target + prior) / (target + prior).sum(1, keepdims=True)
     return np.log(target / raw).ravel()
 
@@ -109,35 +108,25 @@ def resampled(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: in
     """Add ``log_weight``, ``gumbel`` (the weight with its noise) and ``kept`` to every document.
 
     The target is at most MAX_TARGET documents labelled good, those with the
-    smallest hashed ids; a quarter of them is held out from the model.  ``k``
-    documents are kept; by default, as many as there are documents at least as
-    likely as all but a share of MISSED of those held out, so that a raw corpus
-    that is all target stays whole.  Noise depends on the
+    smallest hashed ids.  ``k`` documents are kept; by default the share of the
+    table that its labelled documents suggest is good.  Noise depends on the
     seed, id and text only; rows that tie with the last one drawn are kept too,
-    repeated rows among them.  A null text counts as empty.  Without labelled
-    good documents there is no target, and every document has weight 0.
+    repeated rows among them.  A null text counts as empty and weighs 0.  Where no
+    document is labelled good, all weigh 0 and all are kept.  An empty table gives
+    no rows.
     """
     docs = docs.drop("log_weight", "gumbel", "kept")
-    chosen = (
-        labels.where("doc_id is not null and quality is not null")
-        .groupBy("doc_id")
-        .agg(F.min("quality").alias("quality"))
-        .where("quality = 1")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(MAX_TARGET)
-        .select("doc_id", (F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(4)) == 0).alias("held_out"))
-    )
-    chosen = keep_written(chosen, "target-ids")
+    marks = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = marks.where("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TARGET).select("doc_id")
     # MAX_TARGET ids at most, so they can be sent to every task.
-    target = docs.join(F.broadcast(chosen.where("not held_out")), "doc_id", "left_semi")
+    target = docs.join(F.broadcast(keep_written(chosen, "target-ids")), "doc_id", "left_semi")
     ratio = log_ratio(counted(target), counted(docs))
     uniform = F.xxhash64(F.lit(seed), "doc_id", "text") / F.lit(2.0**64) + F.lit(0.5)
     noise = -F.log(-F.log(F.greatest(F.lit(1e-18), F.least(F.lit(1 - 1e-15), uniform))))
     weighed = with_weight(docs, ratio).withColumn("gumbel", F.col("log_weight") + noise)
     rows = keep_written(weighed.select("doc_id", "log_weight", "gumbel"), "document-weights")
     if k is None:
-        of_target = rows.join(F.broadcast(chosen.where("held_out")), "doc_id", "left_semi")
-        least = of_target.agg(F.expr(f"percentile(log_weight, {MISSED})")).first()[0]
-        k = rows.count() if least is None else rows.where(F.col("log_weight") >= least).count()
+        good = rows.select("doc_id").join(marks, "doc_id").agg(F.avg("quality")).first()[0]
+        k = round(rows.count() * (good or 1))
     last = greatest(rows, "gumbel", k) if k else None
     return weighed.withColumn("kept", F.lit(False) if last is None else F.col("gumbel") >= F.lit(last))
