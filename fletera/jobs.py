@@ -17,6 +17,7 @@ from fletera.plans import approx as AP
 from fletera.plans import checks as CK
 from fletera.plans import corrected as C
 from fletera.plans import declared_types as DT
+from fletera.plans import differences as DF
 from fletera.plans import incremental as INC
 from fletera.plans import late as L
 from fletera.plans import models as MD
@@ -26,11 +27,21 @@ from fletera.plans import planning as PL
 from fletera.plans import reports as R
 from fletera.plans import validate as V
 from fletera.plans import warehouse as W
+from fletera.plans import workshops as WS
 from fletera.plans.normalize import Materializer, NormalizedModel
 from fletera.plans.normalize_corrected import FullMatchModel
+from fletera.plans.pricing import price_planned_trips
 from fletera.plans.star import Star
 from fletera.session import configure, warehouse_for
-from fletera.sources.extract import extract_path, late_extract_path, read_extract, read_usage, usage_path
+from fletera.sources.extract import (
+    extract_path,
+    late_extract_path,
+    read_extract,
+    read_planned_trips,
+    read_usage,
+    read_workshop_entries,
+    usage_path,
+)
 from fletera.sources.warehouse import Warehouse
 
 
@@ -435,3 +446,45 @@ def check_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     paths = {"fleet_extract": extract_path(data_dir), "fleet_extract_late": late_extract_path(data_dir)}
     return DT.undeclared_values({name: spark.read.parquet(path) for name, path in paths.items()})
+
+
+def priced_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_planned_trips(_extract(spark, data_dir), read_planned_trips(spark, data_dir))
+
+
+# ------------------------------------------------------------------ how figures move
+
+
+def late_batch_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms whose published figures the late batch changes, before and after."""
+    extract = _extract(spark, data_dir)
+    return DF.late_batch_restatement(extract, _late(spark, data_dir), _usage(spark, data_dir), _written(spark, data_dir))
+
+
+def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the legacy rules move each term's totals from the corrected ones."""
+    star = _star(spark, data_dir, ["trip_package", *TRIPS, *MAINTENANCE])
+    corrected = trip_fact_corrected(spark, data_dir), maintenance_fact_corrected(spark, data_dir)
+    return DF.star_reconciliation(star.fact_trip(), star.fact_maintenance(), *corrected)
+
+
+# ------------------------------------------------------------------ workshops
+
+
+def workshop_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return WS.workshop_peak_load(_extract(spark, data_dir))
+
+
+def workshop_trucks_by_term_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of each workshop's trucks per term, then answer every run of terms from the sketches."""
+    sketches = _written(spark, data_dir)(WS.served_trucks(_extract(spark, data_dir)), "served_trucks")
+    return WS.trucks_by_term_run(sketches)
+
+
+def materials_used_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return WS.materials_used_together(_extract(spark, data_dir), _written(spark, data_dir))
+
+
+def merged_workshop_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return WS.merge_duplicate_workshops(read_workshop_entries(spark, data_dir), _written(spark, data_dir))

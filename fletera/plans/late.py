@@ -28,7 +28,7 @@ from fletera.plans.validate import (
 from fletera.sources.extract import EXTRACT_NAMES
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+def null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = F.lit(True)
     for c in cols:
         cond = cond & left[c].eqNullSafe(right[c])
@@ -36,9 +36,15 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column
 
 
 def without_resends(batch: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Rows of ``batch`` not identical (all columns, null equal to null) to any loaded row."""
-    known = loaded.select(*EXTRACT_NAMES).distinct()
-    return batch.join(known, _null_safe(batch, known, EXTRACT_NAMES), "left_anti")
+    """Rows of ``batch`` not identical (all columns, null equal to null) to any loaded row.
+
+    Only loaded rows whose hash occurs in the batch are compared in full.
+    """
+    whole = F.xxhash64(*EXTRACT_NAMES)
+    hashes = batch.select(whole.alias("_hash")).distinct()
+    alike = loaded.select(*EXTRACT_NAMES, whole.alias("_hash")).join(hashes, "_hash", "left_semi")
+    known = alike.select(*EXTRACT_NAMES).distinct()
+    return batch.join(known, null_safe(batch, known, EXTRACT_NAMES), "left_anti")
 
 
 def employee_conflicts(loaded: DataFrame, batch: DataFrame) -> DataFrame:
@@ -88,7 +94,7 @@ def accepted(loaded: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch rows to add: neither re-sent nor quarantined (repeats kept)."""
     bad = quarantine(loaded, batch).select(*EXTRACT_NAMES).distinct()
     fresh = without_resends(batch, loaded)
-    return fresh.join(bad, _null_safe(fresh, bad, EXTRACT_NAMES), "left_anti")
+    return fresh.join(bad, null_safe(fresh, bad, EXTRACT_NAMES), "left_anti")
 
 
 # ---------------------------------------------------------------- id-preserving merge

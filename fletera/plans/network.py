@@ -29,33 +29,37 @@ def route_edges(m: DataFrame) -> DataFrame:
     )
 
 
-def route_network_components(m: DataFrame) -> DataFrame:
-    """Each city with the smallest city name of its connected component.
+def smallest_connected(links: DataFrame) -> DataFrame:
+    """Each node of the links (a, b) with the smallest node it is connected to.
 
-    Min-label propagation over the undirected edges: every round a city takes
+    Min-label propagation over the undirected edges: every round a node takes
     the smallest label among itself and its neighbours, then jumps to its
     label's own label (pointer jumping), which shortens the number of rounds
     from the network's diameter to roughly its logarithm.  Stops when no label
     changes.
     """
-    e = route_edges(m)
-    und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = und.select(F.col("a").alias("ciudad")).distinct().withColumn("red", F.col("ciudad"))
+    und = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    labels = und.select(F.col("a").alias("node")).distinct().withColumn("smallest", F.col("node"))
     while True:
-        offers = und.join(labels.withColumnRenamed("ciudad", "b"), "b").select(F.col("a").alias("ciudad"), "red")
-        step = labels.unionByName(offers).groupBy("ciudad").agg(F.min("red").alias("red"))
-        parent = step.select(F.col("ciudad").alias("red"), F.col("red").alias("_grand"))
-        new = step.join(parent, "red", "left").select(
-            "ciudad", F.least(F.col("red"), F.coalesce(F.col("_grand"), F.col("red"))).alias("red")
+        offers = und.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "smallest")
+        step = labels.unionByName(offers).groupBy("node").agg(F.min("smallest").alias("smallest"))
+        parent = step.select(F.col("node").alias("smallest"), F.col("smallest").alias("_grand"))
+        new = step.join(parent, "smallest", "left").select(
+            "node", F.least(F.col("smallest"), F.coalesce(F.col("_grand"), F.col("smallest"))).alias("smallest")
         )
         new = _cut(new)
-        changed = new.join(labels.withColumnRenamed("red", "_old"), "ciudad").where(
-            F.col("red") != F.col("_old")
+        changed = new.join(labels.withColumnRenamed("smallest", "_old"), "node").where(
+            F.col("smallest") != F.col("_old")
         ).limit(1).count()
         labels = new
         if changed == 0:
             break
-    return labels.select("ciudad", "red")
+    return labels.select("node", "smallest")
+
+
+def route_network_components(m: DataFrame) -> DataFrame:
+    """Each city with the smallest city name of its connected component."""
+    return smallest_connected(route_edges(m)).select(F.col("node").alias("ciudad"), F.col("smallest").alias("red"))
 
 
 def shortest_route_km(m: DataFrame) -> DataFrame:

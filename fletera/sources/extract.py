@@ -94,9 +94,24 @@ USAGE_SCHEMA = T.StructType(
     ]
 )
 
+PLANNED_SCHEMA = T.StructType(
+    [
+        T.StructField("trip_id", LONG, True),
+        T.StructField("planned_start", TS, True),
+        T.StructField("origin_city", STR, True),
+        T.StructField("destination_city", STR, True),
+    ]
+)
+
+ENTRIES_SCHEMA = T.StructType(
+    [T.StructField("entry_id", LONG, True), *[T.StructField(c, STR, True) for c in ("name", "address", "city")]]
+)
+
 EXTRACT_FILE = "fleet_extract.parquet"
 LATE_EXTRACT_FILE = "fleet_extract_late.parquet"
 USAGE_FILE = "task_material_usage.parquet"
+PLANNED_FILE = "planned_trips.parquet"
+ENTRIES_FILE = "workshop_entries.parquet"
 
 
 FOOTERS_AT_ONCE = 32
@@ -172,3 +187,13 @@ def late_extract_path(data_dir: str) -> str:
 
 def usage_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/{USAGE_FILE}"
+
+
+def read_planned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked trips without a price."""
+    return read_declared(spark, f"{data_dir.rstrip('/')}/{PLANNED_FILE}", PLANNED_SCHEMA)
+
+
+def read_workshop_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workshops as they were typed in."""
+    return read_declared(spark, f"{data_dir.rstrip('/')}/{ENTRIES_FILE}", ENTRIES_SCHEMA)

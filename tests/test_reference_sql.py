@@ -38,6 +38,8 @@ JOBS = {
     "shortest_route_km": jobs.shortest_route_km,
     "service_intervals": jobs.service_intervals,
     "workshop_capacity_by_week": jobs.workshop_capacity_by_week,
+    "workshop_peak_load": jobs.workshop_peak_load,
+    "price_planned_trips": jobs.priced_bookings,
 }
 
 
@@ -53,6 +55,8 @@ def test_matches_duckdb(spark, small, name):
 # Statements whose results do not depend on a consistent extract, checked on
 # the folder of small tables with nulls, repeated rows and repeated keys.
 ODD_SAFE = [
+    "workshop_peak_load",
+    "price_planned_trips",
     "service_intervals",
     "workshop_capacity_by_week",
     "validate_extract",
