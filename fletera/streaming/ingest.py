@@ -2,23 +2,18 @@
 
 Each job reads the folder as a file stream (one file per micro-batch, in
 arrival order, no watermark, so late rows are never dropped) and hands every
-micro-batch to ``foreachBatch``.  Exactly-once is built from two pieces:
-
-* Spark's streaming checkpoint records which files each batch id covers, so a
-  restarted query replays the unfinished batch with the same files;
-* ``BatchLog`` stores each batch's rows in a fresh attempt folder and then
-  writes a commit marker for that batch id.  Readers see committed attempts
-  only, so a batch replayed after a stop is neither lost nor counted twice,
-  and nothing is ever deleted.
+micro-batch to ``foreachBatch``.  Spark's streaming checkpoint records which
+files each batch covers, so a restarted query runs the unfinished batch again with
+the same files; its rows then replace the partitions it had written, and are neither
+lost nor counted twice.
 
 The trip and maintenance results read and write only the terms a batch
 touches, because every row of a trip (or of an execution) falls in the term of
-its own end time.  The model jobs rebuild the model from all committed rows.
+its own end time.  The model jobs rebuild the model from all rows received.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,11 +31,12 @@ from fletera.sources.warehouse import Warehouse
 TERM = "_term"
 
 
-class BatchLog:
-    """Append-only, exactly-once store of micro-batch rows under ``root``.
+class BatchTable:
+    """Rows of micro-batches under ``root``, in one partition for each batch and period.
 
-    With ``term``, a text that names the period a row belongs to, each batch is
-    stored by period, so readers of a few periods read only those.
+    A batch that runs again after a stop covers the same files, so it replaces the
+    partitions it had written.  ``term`` is a text that names the period a row belongs
+    to; readers of a few periods read only those.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType = EXTRACT_SCHEMA, term: Column | None = None):
@@ -48,44 +44,22 @@ class BatchLog:
         self.root = root.rstrip("/")
         self.names = schema.fieldNames()
         self.schema = StructType([*schema.fields]).add("batch_id", "long").add(TERM, "string")
-        self.term = term
+        self.term = F.lit(None).cast("string") if term is None else term
 
-    def committed(self) -> dict[int, str]:
-        """The attempt that counts for each batch; one small row per batch."""
-        markers = self.spark.read.schema("batch_id long, attempt string").option("recursiveFileLookup", "true")
-        try:
-            found = markers.json(f"{self.root}/_committed")
-        except AnalysisException:
-            return {}
-        return dict(found.groupBy("batch_id").agg(F.min("attempt")).collect())
-
-    def append(self, df: DataFrame, batch_id: int) -> bool:
-        """Store the batch unless it is already committed; True when stored now.
-
-        Rows and marker go to folders of this attempt alone, so what a stopped
-        attempt left behind is neither read nor in the way.
-        """
-        if batch_id in self.committed():
-            return False
-        attempt = uuid.uuid4().hex
-        rows = df.select(*self.names)
-        if self.term is None:
-            writer = rows.write
-        else:
-            writer = rows.withColumn(TERM, self.term).write.partitionBy(TERM)
-        writer.parquet(f"{self.root}/batch_id={batch_id}/attempt={attempt}")
-        marker = self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
-        marker.coalesce(1).write.json(f"{self.root}/_committed/{batch_id}-{attempt}")
-        return True
+    def put(self, df: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch."""
+        rows = df.select(*self.names).withColumns({"batch_id": F.lit(batch_id), TERM: self.term})
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_id", TERM).parquet(self.root)
 
     def _stored(self) -> DataFrame:
-        paths = [f"{self.root}/batch_id={b}/attempt={a}" for b, a in sorted(self.committed().items())]
-        if not paths:
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.root)
+        except AnalysisException:  # no batch yet
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
 
     def rows(self, terms: list[str] | None = None) -> DataFrame:
-        """Every committed row, repeats included; with ``terms``, those of these periods."""
+        """Every stored row, repeats included; with ``terms``, those of these periods."""
         found = self._stored()
         return (found if terms is None else found.where(F.col(TERM).isin(terms))).select(*self.names)
 
@@ -138,14 +112,14 @@ def _keep_current(
     reads and writes the terms of its own rows alone.
     """
     term = F.concat_ws("-", F.year(end), term_label(end))
-    rows_log = BatchLog(spark, f"{work_dir}/rows", term=F.when(F.col(end).isNotNull(), term))
+    arrived = BatchTable(spark, f"{work_dir}/rows", term=F.when(F.col(end).isNotNull(), term))
     schema = compute(spark.createDataFrame([], EXTRACT_SCHEMA)).schema
-    result = BatchLog(spark, f"{work_dir}/result", schema, F.concat_ws("-", "anio", "cuatrimestre"))
+    result = BatchTable(spark, f"{work_dir}/result", schema, F.concat_ws("-", "anio", "cuatrimestre"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows_log.append(batch, batch_id)
+        arrived.put(batch, batch_id)
         touched = batch.where(F.col(end).isNotNull()).select(term).distinct().collect()
-        result.append(compute(rows_log.rows([r[0] for r in touched])), batch_id)
+        result.put(compute(arrived.rows([r[0] for r in touched])), batch_id)
 
     stream_folder(spark, source_dir, f"{work_dir}/checkpoint", on_batch)
     return result.latest()
@@ -168,16 +142,16 @@ def stream_maintenance_cost(spark: SparkSession, source_dir: str, work_dir: str,
 def stream_model_ingest(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Load the normalized model from extract files as they arrive; returns the final load audit.
 
-    After each batch the model is rebuilt from all committed rows into a new
+    After each batch the model is rebuilt from all rows received into a new
     warehouse run (validation included), so the model always equals a batch
     load of the rows received so far.
     """
-    rows_log = BatchLog(spark, f"{work_dir}/rows")
+    arrived = BatchTable(spark, f"{work_dir}/rows")
     wh = Warehouse(spark, f"{work_dir}/warehouse")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows_log.append(batch, batch_id)
-        W.load_model(rows_log.rows(), wh)
+        arrived.put(batch, batch_id)
+        W.load_model(arrived.rows(), wh)
 
     stream_folder(spark, source_dir, f"{work_dir}/checkpoint", on_batch)
     return wh.read(W.MODEL_LAYER, W.AUDIT_TABLE)
@@ -190,13 +164,13 @@ def stream_late_batches(spark: SparkSession, extract: DataFrame, late_dir: str,
     the outcome does not depend on the order or grouping of the files, and a
     replayed batch changes nothing.
     """
-    late_log = BatchLog(spark, f"{work_dir}/late_rows")
+    arrived = BatchTable(spark, f"{work_dir}/late_rows")
     wh = Warehouse(spark, f"{work_dir}/warehouse")
     W.load_model(extract, wh)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        late_log.append(batch, batch_id)
-        W.merge_late(extract, late_log.rows(), wh, cumulative=False)
+        arrived.put(batch, batch_id)
+        W.merge_late(extract, arrived.rows(), wh, cumulative=False)
 
     stream_folder(spark, late_dir, f"{work_dir}/checkpoint", on_batch)
     return wh.read(W.MODEL_LAYER, W.AUDIT_TABLE), wh.read(W.MODEL_LAYER, W.QUARANTINE)
