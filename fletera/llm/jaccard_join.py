@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fletera.llm.components import connected
@@ -31,6 +31,8 @@ SHINGLE = 5
 # Similarity of 3/4: sets of sizes s and t that link differ in (s + t) / 7 members at most,
 # and the larger has at most 4/3 of the smaller's members.
 _U = np.uint64
+# Members whose keys one task of a sieve matches; the number of tasks follows the data.
+BUCKET_MEMBERS = 1_500_000
 # 64-bit words of a set's parities.
 PARITIES = 16
 _PARITY = [f"odd{i}" for i in range(PARITIES)]
@@ -225,12 +227,13 @@ def _settle(deletions: bool, table: pa.Table) -> pa.Table:
     return pa.Table.from_arrays(columns, ["doc_id", "name", "size", "left"])
 
 
-def sifted(rows: DataFrame, read: Callable, deletions: bool) -> DataFrame:
+def sifted(rows: DataFrame, read: Callable, members: Column, deletions: bool) -> DataFrame:
     """doc_id, name and size of every set, and whether it is ``left``: it may have a partner.
 
-    ``read`` turns Arrow batches of ``rows`` into ids and Sets.
+    ``read`` turns Arrow batches of ``rows`` into ids and Sets; ``members`` is about
+    as many as a row's set has.
     """
-    buckets = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int((rows.agg(F.sum(members)).first()[0] or 0) // BUCKET_MEMBERS) + 1
     dealt = rows.mapInArrow(lambda batches: _deal(read, deletions, buckets, batches), _SIFTED)
     matched = dealt.groupBy("bucket").applyInArrow(_match, _SIFTED)
     settle = lambda table: _settle(deletions, table)
@@ -306,13 +309,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     gives no rows.
     """
     docs = id_and_text(docs)
-    all_sets = keep_written(sifted(docs, _read_texts, deletions=False), "shingle-sets")
+    all_sets = keep_written(sifted(docs, _read_texts, F.octet_length("text") / 6, deletions=False), "shingle-sets")
     named = all_sets.where("doc_id is not null and size > 0")
     # One document for each different set that may have a partner.
     chosen = named.where("left").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.join(chosen.select("doc_id"), "doc_id", "left_semi")
     sets = keep_written(texts.mapInArrow(_write_sets, "name long, members array<long>"), "shingles")
-    left = sifted(sets, _read_sets, deletions=True).where("left").select("name").distinct()
+    left = sifted(sets, _read_sets, 2 * F.size("members"), deletions=True).where("left").select("name").distinct()
     sets = keep_written(sets.join(left, "name", "left_semi").dropDuplicates(["name"]), "shingles-left")
     components = connected(_links(sets))
     known = named.join(components, named["name"] == components["node"], "left")

@@ -14,7 +14,7 @@ from fletera.session import shared_root
 
 # Text held at once by one task, in bytes: enough to amortise numpy calls,
 # small beside a worker's memory.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +49,5 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             held += size
         if start < batch.num_rows:
             yield batch.slice(start)
+    # Idle Python workers live on beside the next stage; they shouldn't sit on what this one needed.
+    pa.default_memory_pool().release_unused()
