@@ -29,9 +29,19 @@ def target_like_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; rows without an id stay."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates.
+
+    Rows are told apart by id and text together, so two texts that share an id are
+    judged each by itself, rows without an id like all others, and of rows that
+    repeat exactly one stays.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    stay = keep_written(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_row")).count(), "distinct-rows")
+    once = rows.join(stay.where("count = 1"), "_row", "left_semi")
+    # Only texts that repeat with their id are shuffled.
+    repeated = rows.join(stay.where("count > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.union(repeated).select(docs.columns)
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
