@@ -31,9 +31,6 @@ COVERED = 50
 
 SHARES = 256
 
-# More text in a block means fewer phrases counted twice; each worker holds one block.
-BLOCK_BYTES = 16 << 20
-
 # Bytes that end a piece of text, bytes between words, and lower case for A to Z only.
 _ENDS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _GAPS = _ENDS | np.isin(np.arange(256), list(b" \t"))
@@ -54,7 +51,7 @@ def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A block gives one row with ``places`` and one row without for each distinct word.
     """
     task = TaskContext.get().partitionId() << 32
-    for number, batch in enumerate(blocks(batches, limit=BLOCK_BYTES)):
+    for number, batch in enumerate(blocks(batches)):
         texts = [t.encode() for t in batch.column("text").to_pylist()]
         raw = np.frombuffer(b"\n".join(texts), np.uint8)
         gap = _GAPS[raw]
@@ -113,13 +110,19 @@ def _longer(block: pa.Table, frequent: pa.Table) -> pa.Table:
 _OCCURRENCES = "block long, places binary, number int, count long"
 
 
-def _frequent(found: DataFrame, keys: list[str], least: int) -> DataFrame:
-    return found.where("places is null").groupBy(*keys).agg(F.sum("count").alias("a")).where(F.col("a") >= least)
+def _frequent(found: DataFrame, keys: list[str], least: int, name: str) -> DataFrame:
+    """The blocks' phrases that occur ``least`` times over all blocks, with that total as ``a``.
+
+    A phrase has one row a block, so totals and rows come from one shuffle.
+    """
+    total = F.sum("count").over(Window.partitionBy(*keys))
+    rows = found.where("places is null").select("block", "number", *keys, total.alias("a"))
+    return keep_written(rows.where(F.col("a") >= least), name)
 
 
-def _extended(found: DataFrame, frequent: DataFrame, keys: list[str], name: str) -> DataFrame:
+def _extended(found: DataFrame, frequent: DataFrame, phrases: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Occurrences one word longer than ``found``, where both phrases they overlap with are frequent."""
-    back = found.where("places is null").join(frequent.select("id", *keys), keys).select(F.col("block").alias("of"), "number", "id")
+    back = frequent.join(phrases.select("id", *keys), keys).select(F.col("block").alias("of"), "number", "id")
     places = found.where("places is not null").select("block", "places")
     joined = places.groupBy("block").cogroup(back.groupBy("of"))
     return keep_written(joined.applyInArrow(_longer_or_nothing, f"{_OCCURRENCES}, first long, last long"), name)
@@ -162,7 +165,9 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, be
     found = keep_written(texts.mapInArrow(_words, f"{_OCCURRENCES}, lang string, word string"), "words-by-place")
     totals = found.where("places is null").groupBy("lang").agg(F.sum("count").alias("n"))
     none = F.array().cast("array<bigint>")
-    phrases = _frequent(found, ["lang", "word"], least).select(
+    keys = ["lang", "word"]
+    frequent = _frequent(found, keys, least, "words-frequent")
+    phrases = frequent.groupBy(*keys).agg(F.first("a").alias("a")).select(
         F.monotonically_increasing_id().alias("id"),
         "lang",
         "word",
@@ -171,14 +176,14 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, be
         none.alias("before"),
         none.alias("after"),
     )
-    keys = ["lang", "word"]
     candidates = []
     # Ids count only as written.
     phrases = keep_written(phrases, "frequent-words")
     for length in range(2, longest + 1):
-        found = _extended(found, phrases, keys, f"occurrences-{length}")
+        found = _extended(found, frequent, phrases, keys, f"occurrences-{length}")
         keys = ["first", "last"]
-        longer = _frequent(found, keys, least)
+        frequent = _frequent(found, keys, least, f"occurrences-{length}-frequent")
+        longer = frequent.groupBy(*keys).agg(F.first("a").alias("a"))
         start = phrases.select(
             F.col("id").alias("first"), "lang", F.col("phrase").alias("start"), "before", F.col("a").alias("start_a")
         )
