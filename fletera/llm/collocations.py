@@ -40,9 +40,16 @@ _PLAIN[_GAPS] = ord(" ")
 
 
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number the distinct keys: each key's number, the distinct keys and how often each occurs."""
+    """Number the distinct keys in order: each key's number, the distinct keys and how often each occurs.
+
+    In order, neighbouring rows share their first phrase and take less room on disk.
+    """
     numbers, distinct = pd.factorize(keys)
-    return numbers, distinct, np.bincount(numbers, minlength=len(distinct))
+    order = np.argsort(distinct)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    numbers = place[numbers]
+    return numbers, distinct[order], np.bincount(numbers, minlength=len(distinct))
 
 
 def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
