@@ -16,7 +16,9 @@ from fletera.plans import analytics as A
 from fletera.plans import approx as AP
 from fletera.plans import checks as CK
 from fletera.plans import corrected as C
+from fletera.plans import costs as CO
 from fletera.plans import declared_types as DT
+from fletera.plans import demand as DM
 from fletera.plans import differences as DF
 from fletera.plans import incremental as INC
 from fletera.plans import late as L
@@ -25,6 +27,7 @@ from fletera.plans import network as NW
 from fletera.plans import normalize as N
 from fletera.plans import planning as PL
 from fletera.plans import reports as R
+from fletera.plans import sharing as SH
 from fletera.plans import validate as V
 from fletera.plans import warehouse as W
 from fletera.plans import workshops as WS
@@ -32,13 +35,14 @@ from fletera.plans.normalize import Materializer, NormalizedModel
 from fletera.plans.normalize_corrected import FullMatchModel
 from fletera.plans.pricing import price_planned_trips
 from fletera.plans.star import Star
-from fletera.session import configure, warehouse_for
+from fletera.session import configure, shared_root, warehouse_for
 from fletera.sources.extract import (
     extract_path,
     late_extract_path,
     read_extract,
     read_planned_trips,
     read_usage,
+    read_usage_history,
     read_workshop_entries,
     usage_path,
 )
@@ -367,6 +371,10 @@ def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return NW.route_network_components(_extract(spark, data_dir))
 
 
+def route_network_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return NW.route_network_by_year(_extract(spark, data_dir))
+
+
 def shortest_route_km(spark: SparkSession, data_dir: str) -> DataFrame:
     return NW.shortest_route_km(_extract(spark, data_dir))
 
@@ -488,3 +496,28 @@ def materials_used_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_workshop_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return WS.merge_duplicate_workshops(read_workshop_entries(spark, data_dir), _written(spark, data_dir))
+
+
+# ------------------------------------------------------------------ costs
+
+
+def truck_cost_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.truck_cost_by_age(_extract(spark, data_dir), _usage(spark, data_dir))
+
+
+def material_cost_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.material_cost_drivers(_extract(spark, data_dir), read_usage_history(spark, data_dir))
+
+
+def material_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DM.material_demand_forecast(_extract(spark, data_dir), _usage(spark, data_dir), _written(spark, data_dir))
+
+
+# ------------------------------------------------------------------ sharing
+
+
+def pseudonymous_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the extract and its late batch without personal data and read the published table back."""
+    extracts = {"fleet_extract": _extract(spark, data_dir), "fleet_extract_late": _late(spark, data_dir)}
+    key = SH.secret_key(spark, f"{shared_root(spark)}/fletera-private/pseudonym-key")
+    return _written(spark, data_dir)(SH.without_personal_data(extracts, key), "shared_extract")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fletera.plans.activity import TRIP_KEY
 from fletera.session import ensure_checkpoint_dir
 
 
@@ -62,6 +63,28 @@ def route_network_components(m: DataFrame) -> DataFrame:
     return smallest_connected(route_edges(m)).select(F.col("node").alias("ciudad"), F.col("smallest").alias("red"))
 
 
+def route_network_by_year(m: DataFrame) -> DataFrame:
+    """Each year's connected groups of cities through the routes driven in it, with their trips.
+
+    A node is a city in one year, so all years are connected in the same few
+    rounds and no link leads from one year to another.  Trips without start,
+    origin or destination are left out.
+    """
+    origin, destination = "RECORRIDO_CIUDAD_ORIGEN", "RECORRIDO_CIUDAD_DESTINO"
+    trips = m.dropna(subset=["VIAJE_FECHA_INICIO", origin, destination]).select(*TRIP_KEY).distinct()
+    node = lambda city: F.struct(F.year("VIAJE_FECHA_INICIO").alias("anio"), F.col(city).alias("ciudad"))
+    driven = trips.groupBy(node(origin).alias("a"), node(destination).alias("b")).agg(F.count("*").alias("viajes"))
+    driven = _cut(driven)
+    groups = smallest_connected(driven)
+    totals = driven.join(groups, driven["a"] == groups["node"]).groupBy("smallest").agg(F.sum("viajes").alias("viajes"))
+    return groups.join(totals, "smallest").select(
+        F.col("node.anio").alias("anio"),
+        F.col("node.ciudad").alias("ciudad"),
+        F.col("smallest.ciudad").alias("red"),
+        "viajes",
+    )
+
+
 def shortest_route_km(m: DataFrame) -> DataFrame:
     """Shortest directed road distance and fewest legs among shortest paths, for every reachable pair.
 

@@ -94,6 +94,15 @@ USAGE_SCHEMA = T.StructType(
     ]
 )
 
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("task_code", LONG, True),
+        T.StructField("material_code", STR, True),
+        T.StructField("valid_from", TS, True),
+        T.StructField("quantity", INT, True),
+    ]
+)
+
 PLANNED_SCHEMA = T.StructType(
     [
         T.StructField("trip_id", LONG, True),
@@ -110,6 +119,7 @@ ENTRIES_SCHEMA = T.StructType(
 EXTRACT_FILE = "fleet_extract.parquet"
 LATE_EXTRACT_FILE = "fleet_extract_late.parquet"
 USAGE_FILE = "task_material_usage.parquet"
+HISTORY_FILE = "task_material_history.parquet"
 PLANNED_FILE = "planned_trips.parquet"
 ENTRIES_FILE = "workshop_entries.parquet"
 
@@ -189,6 +199,11 @@ def usage_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/{USAGE_FILE}"
 
 
+def read_usage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantities of materials that tasks use, with the time from which each applies."""
+    return read_declared(spark, f"{data_dir.rstrip('/')}/{HISTORY_FILE}", HISTORY_SCHEMA)
+
+
 def read_planned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked trips without a price."""
     return read_declared(spark, f"{data_dir.rstrip('/')}/{PLANNED_FILE}", PLANNED_SCHEMA)

@@ -9,7 +9,7 @@ import re
 
 import duckdb
 
-TABLES = ["fleet_extract", "fleet_extract_late", "task_material_usage", "planned_trips"]
+TABLES = ["fleet_extract", "fleet_extract_late", "task_material_usage", "task_material_history", "planned_trips"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -40,6 +40,9 @@ JOBS = {
     "workshop_capacity_by_week": jobs.workshop_capacity_by_week,
     "workshop_peak_load": jobs.workshop_peak_load,
     "price_planned_trips": jobs.priced_bookings,
+    "truck_cost_by_age": jobs.truck_cost_by_age,
+    "material_cost_drivers": jobs.material_cost_drivers,
+    "route_network_components_weighted": jobs.route_network_by_year,
 }
 
 
@@ -55,6 +58,9 @@ def test_matches_duckdb(spark, small, name):
 # Statements whose results do not depend on a consistent extract, checked on
 # the folder of small tables with nulls, repeated rows and repeated keys.
 ODD_SAFE = [
+    "truck_cost_by_age",
+    "material_cost_drivers",
+    "route_network_components_weighted",
     "workshop_peak_load",
     "price_planned_trips",
     "service_intervals",
