@@ -67,9 +67,9 @@ def _model(spark: SparkSession, data_dir: str) -> NormalizedModel:
     return NormalizedModel(_extract(spark, data_dir), materialize=_written(spark, data_dir))
 
 
-# Normalized tables that the two facts are computed from; the calendar needs the trips.
+# Normalized tables that the two facts are computed from.
 TRIPS = ["trip", "employee"]
-MAINTENANCE = ["order_task", "task_material", "trip"]
+MAINTENANCE = ["order_task", "task_material"]
 
 
 def _star(spark: SparkSession, data_dir: str, tables: list[str]) -> Star:
@@ -166,12 +166,12 @@ def order_task_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Terms with a trip start; only the trip chain of the model is built."""
-    return _star(spark, data_dir, ["trip"]).dim_term
+    """Terms with a trip start; only the trucks of the model are built."""
+    return _star(spark, data_dir, ["truck"]).dim_term
 
 
 def order_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir, ["order_task", "trip"]).order_downtime()
+    return _star(spark, data_dir, ["order_task"]).order_downtime()
 
 
 def maintenance_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.max_downtime(_star(spark, data_dir, ["order_task", "trip"]))
+    return R.max_downtime(_star(spark, data_dir, ["order_task"]))
 
 
 def maintenance_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ aggregation, so the shuffle carries one partial row per key and map task.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -289,18 +290,26 @@ def overlapping_trips(m: DataFrame) -> DataFrame:
 def extract_profile(m: DataFrame) -> DataFrame:
     """Per column: nulls, distinct non-null values and text lengths, all exact.
 
-    Each column is read by itself and grouped by value in its own type, so
-    repeats collapse before the shuffle and no column's values meet in one task.
+    Columns of one type are read in one scan and turned into pairs of column
+    and value.  Pairs are counted before the shuffle, so repeats collapse
+    early, and no column's values meet in one task.
     """
+    columns_of = defaultdict(list)
+    for column, kind in EXTRACT_COLUMNS:
+        columns_of[kind].append(column)
 
-    def profile(column: str, kind: T.DataType) -> DataFrame:
-        values = m.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    def profile(kind: T.DataType, columns: list[str]) -> DataFrame:
+        pairs = m.unpivot([], columns, "column_name", "value").groupBy("column_name", "value")
         length = F.char_length("value") if isinstance(kind, T.StringType) else F.lit(None).cast("int")
-        return values.agg(
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0).cast("long")).alias("nulls"),
+        return pairs.agg(F.count(F.lit(1)).alias("rows")).groupBy("column_name").agg(
+            F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("nulls"),
             F.count("value").alias("distinct_values"),
             F.min(length).alias("min_length"),
             F.max(length).alias("max_length"),
-        ).select(F.lit(column).alias("column_name"), "*")
+        )
 
-    return reduce(DataFrame.unionByName, [profile(*c) for c in EXTRACT_COLUMNS])
+    profiles = reduce(DataFrame.unionByName, [profile(*c) for c in columns_of.items()])
+    # An empty extract still has its columns.
+    names = F.explode(F.array(*[F.lit(c) for c, _ in EXTRACT_COLUMNS])).alias("column_name")
+    every = m.sparkSession.range(1).select(names).join(profiles, "column_name", "left")
+    return every.na.fill(0, ["nulls", "distinct_values"])

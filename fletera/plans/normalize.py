@@ -315,6 +315,20 @@ def trips(m: DataFrame, route: DataFrame, truck: DataFrame) -> DataFrame:
     )
 
 
+def trip_starts(m: DataFrame, truck: DataFrame) -> DataFrame:
+    """A start time for each plate and month in which a loaded trip starts, without building the trips.
+
+    A trip is loaded where both cities are given, as then its route is, and
+    its plate is that of a loaded truck.
+    """
+    located = m.dropna(subset=["VIAJE_FECHA_INICIO", "RECORRIDO_CIUDAD_ORIGEN", "RECORRIDO_CIUDAD_DESTINO"])
+    month = F.year("VIAJE_FECHA_INICIO") * 12 + F.month("VIAJE_FECHA_INICIO")
+    starts = located.groupBy(F.col("CAMION_PATENTE").alias("patente"), month.alias("month")).agg(
+        F.min("VIAJE_FECHA_INICIO").alias("fecha_inicio")
+    )
+    return starts.join(truck.select("patente"), "patente", "left_semi").select("fecha_inicio")
+
+
 def trip_packages(
     m: DataFrame, package_type: DataFrame, trip: DataFrame, route: DataFrame, truck: DataFrame
 ) -> DataFrame:
@@ -503,6 +517,12 @@ class NormalizedModel:
     def trip(self) -> DataFrame:
         return self._k(trips(self.extract, self.route, self.truck), "trip")
 
+    def trip_starts(self) -> DataFrame:
+        """Start times that cover every month with a trip; from the trips, where they have been built."""
+        if "trip" in self.__dict__:
+            return self.trip.select("fecha_inicio")
+        return trip_starts(self.extract, self.truck)
+
     @cached_property
     def trip_package(self) -> DataFrame:
         return self._k(

@@ -123,6 +123,9 @@ class FullMatchModel(NormalizedModel):
         ).distinct()
         return self._k(assign_keys(out), "trip")
 
+    def trip_starts(self) -> DataFrame:
+        return self.trip.select("fecha_inicio")
+
     @cached_property
     def trip_package(self) -> DataFrame:
         key = [*TRIP_TUPLE, "RECORRIDO_KM", *[k for k in TRUCK_TUPLE if k != "CAMION_PATENTE"]]

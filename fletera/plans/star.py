@@ -88,7 +88,7 @@ class Star:
 
     @cached_property
     def dim_term(self) -> DataFrame:
-        return self._keep(dim_term(self.model.trip), "dim_term")
+        return self._keep(dim_term(self.model.trip_starts()), "dim_term")
 
     @cached_property
     def dim_age_band(self) -> DataFrame:
