@@ -148,3 +148,10 @@ def test_full_matches_multiply_nothing(spark, extract):
 def test_contradicting_keys_fail_naming_the_table(spark, job, changed, named):
     with pytest.raises(Exception, match=named):
         job(spark, write(spark, [*ROWS, changed])).collect()
+
+
+def test_terms_are_those_of_loaded_trips(spark):
+    astray = trip_row(2, "2021-06-01 00:00:00", "2021-06-02 00:00:00", 7, 1) | {"RECORRIDO_CIUDAD_DESTINO": None}
+    later = trip_row(2, "2020-09-01 00:00:00", "2020-09-02 00:00:00", 7, 1)
+    terms = jobs.term_calendar(spark, write(spark, [*ROWS, astray, later])).select("anio", "cuatrimestre").collect()
+    assert sorted(map(tuple, terms)) == [(2020, "1Q"), (2020, "3Q")]
