@@ -8,11 +8,17 @@ zone-less timestamps stay zone-less.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 MONEY = T.DecimalType(18, 2)
 NUMBER = T.DecimalType(18, 0)
@@ -123,7 +129,7 @@ HISTORY_FILE = "task_material_history.parquet"
 PLANNED_FILE = "planned_trips.parquet"
 ENTRIES_FILE = "workshop_entries.parquet"
 
-
+# Footers that the session reads itself, each in a small job; of more files, tasks read this many each.
 FOOTERS_AT_ONCE = 32
 
 
@@ -155,12 +161,53 @@ def check_stored_schema(stored: T.StructType, declared: T.StructType) -> None:
             )
 
 
+def _plainly_supplies(file: str, declared: T.StructType) -> bool:
+    """Whether the footer of ``file`` shows every declared column with a readable type.
+
+    False also where this can't be told: a store that Arrow doesn't open, or
+    timestamps in nanoseconds, which Spark reads by rules of its own.
+    """
+    try:
+        store, path = fs.FileSystem.from_uri(file)
+        with store.open_input_file(path) as opened:
+            stored = pq.read_schema(opened)
+    except (OSError, ValueError, NotImplementedError):
+        return False
+    for column in declared.fields:
+        if stored.get_field_index(column.name) < 0:  # absent, or there twice
+            return False
+        kind = stored.field(column.name).type
+        if pa.types.is_timestamp(kind) and kind.unit == "ns":
+            return False
+        try:
+            if not _readable_as(from_arrow_type(kind, prefer_timestamp_ntz=True), column.dataType):
+                return False
+        except TypeError:  # a type that Spark lacks
+            return False
+    return True
+
+
+def _doubtful(spark: SparkSession, files: list[str], declared: T.StructType) -> list[str]:
+    """The files that don't plainly supply the declared columns, found by one job."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[[not _plainly_supplies(f, declared) for f in batch["file"]]]
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string")
+    dealt = listed.repartition(-(-len(files) // FOOTERS_AT_ONCE))
+    return [r["file"] for r in dealt.mapInPandas(find, "file string").collect()]
+
+
 def check_files(spark: SparkSession, files: list[str], declared: T.StructType) -> None:
     """Raise ExtractSchemaError if any file cannot supply the declared columns.
 
-    ``files`` are addresses as Spark reports them.  A Spark task reads each
-    file's footer, many at a time.
+    ``files`` are addresses as Spark reports them.  Tasks of one job read the
+    footers of many files; those left in doubt, and a few files at most
+    otherwise, are judged by the schema that Spark itself finds in them.
     """
+    if len(files) > FOOTERS_AT_ONCE:
+        files = _doubtful(spark, files, declared)
     with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
         for stored in pool.map(lambda f: spark.read.parquet(unquote(f)).schema, files):
             check_stored_schema(stored, declared)

@@ -3,6 +3,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from fletera.sources import extract
 from fletera.sources.extract import EXTRACT_NAMES, EXTRACT_SCHEMA, ExtractSchemaError, read_extract
 
 
@@ -42,3 +43,28 @@ def test_one_incomplete_file_among_good_ones_fails_naming_the_column(spark):
     _one_row(spark).drop("VIAJE_FECHA_FIN").write.mode("append").parquet(path)
     with pytest.raises(ExtractSchemaError, match="VIAJE_FECHA_FIN"):
         read_extract(spark, path)
+
+
+def test_many_files_are_checked_by_one_job(spark):
+    path = tempfile.mkdtemp(prefix="run of many-", dir="/tmp") + "/fleet_extract.parquet"
+    one = _one_row(spark)
+    rows = spark.createDataFrame([one.first()] * 40, EXTRACT_SCHEMA)
+    rows.repartition(40).write.option("maxRecordsPerFile", 1).parquet(path)
+    files = spark.read.schema(EXTRACT_SCHEMA).parquet(path).inputFiles()
+    assert len(files) > extract.FOOTERS_AT_ONCE
+    assert extract._doubtful(spark, files, EXTRACT_SCHEMA) == []
+    assert read_extract(spark, path).count() == 40
+    one.drop("VIAJE_FECHA_FIN").write.mode("append").parquet(path)
+    with pytest.raises(ExtractSchemaError, match="VIAJE_FECHA_FIN"):
+        read_extract(spark, path)
+
+
+def test_files_that_footers_leave_in_doubt_are_judged_by_spark(spark):
+    path = _write(spark, _one_row(spark))
+    files = spark.read.parquet(path).inputFiles()
+    assert extract._plainly_supplies(files[0], EXTRACT_SCHEMA)
+    assert not extract._plainly_supplies("nostore://a/b.parquet", EXTRACT_SCHEMA)
+    narrow = _write(spark, _one_row(spark).withColumn("TAREA_CODIGO", F.lit(7)))
+    assert extract._plainly_supplies(spark.read.parquet(narrow).inputFiles()[0], EXTRACT_SCHEMA)
+    text = _write(spark, _one_row(spark).withColumn("TAREA_CODIGO", F.lit("7")))
+    assert not extract._plainly_supplies(spark.read.parquet(text).inputFiles()[0], EXTRACT_SCHEMA)
