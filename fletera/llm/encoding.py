@@ -52,10 +52,12 @@ class PieceEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
     ``pieces`` cuts a text into parts that the tokenizer encodes independently
-    of each other.  Special tokens' strings count as ordinary text.
+    of each other.  ``single`` takes words that follow a space and gives the
+    one part of each word that it knows to have just one, else null; it spares
+    most words the cutting.  Special tokens' strings count as ordinary text.
     """
 
-    def __init__(self, path: str, pieces: Callable[[str], list[str]]):
+    def __init__(self, path: str, pieces: Callable[[str], list[str]], single: Callable[[pa.Array], pa.Array]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         # The bare model: pieces come cut and normalised.  No UTF-8 text holds byte 255, so it keeps them apart.
         self.bytes = byte_characters()
@@ -63,6 +65,7 @@ class PieceEncoder:
         self.tokenizer.pre_tokenizer = pre_tokenizers.Split(self.bytes[255], "isolated")
         (self.between,) = self.tokenizer.encode(self.bytes[255]).ids
         self.pieces = pieces
+        self.single = single
         self.known: dict[str, bytes] = {}
 
     def direct(self, pieces: list[str]) -> list[bytes]:
@@ -91,14 +94,20 @@ class PieceEncoder:
         codes = coded.indices.to_numpy().astype(np.int64)
         first = np.cumsum(counts) - counts
         # A text's first word has no space before it; other texts are cut as a whole.
-        alone = np.where(plain, coded.dictionary.take(pa.array(codes[first])).to_pylist(), None)
+        alone = np.where(plain, _strings(coded.dictionary.take(pa.array(codes[first]))), None)
         odd = np.flatnonzero(~plain)
-        alone[odd] = texts.take(pa.array(odd)).to_pylist()
+        alone[odd] = _strings(texts.take(pa.array(odd)))
         used = np.repeat(plain, counts)
-        words = pc.binary_join_element_wise("", coded.dictionary, " ").to_pylist()
+        single = self.single(coded.dictionary)
+        to_cut = single.is_null()
+        words = pc.binary_join_element_wise("", coded.dictionary.filter(to_cut), " ")
+        ids, lengths = self.pieces_of(_strings(single.drop_null()), [*_strings(words), *alone])
+        # Words of one piece come first, then those that are cut, then the texts' first words.
+        last = to_cut.to_numpy(zero_copy_only=False)
+        place = np.where(last, len(last) - last.sum() + np.cumsum(last), np.cumsum(~last)) - 1
+        codes = place[codes]
         used[first] = True
-        codes[first] = len(words) + np.arange(len(texts))
-        ids, lengths = self.pieces_of([*words, *alone])
+        codes[first] = len(place) + np.arange(len(texts))
         starts = np.cumsum(lengths) - lengths
         codes = codes[used]
         of_word = lengths[codes]
@@ -107,23 +116,37 @@ class PieceEncoder:
         ends = 4 * np.cumsum(of_word)[np.cumsum(counts) - 1]
         return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    def pieces_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and how many each has."""
+    def pieces_of(self, single: list[str], words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all single pieces and then of all words in a row, and how many each has."""
         known = self.known
         if len(known) > MAX_KNOWN:
             known.clear()
         cut = list(map(self.pieces, words))
-        new = list(set(chain.from_iterable(cut)).difference(known))
+        new = list({*single, *chain.from_iterable(cut)}.difference(known))
         known.update(zip(new, self.direct(new)))
-        found = [b"".join([known[p] for p in parts]) for parts in cut]
+        found = [known[p] for p in single]
+        found += [b"".join([known[p] for p in parts]) for parts in cut]
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         return np.frombuffer(b"".join(found), "<u4"), lengths
 
 
+def _strings(texts: pa.Array) -> np.ndarray:
+    return texts.to_numpy(zero_copy_only=False)
+
+
+def _spaced_word(words: pa.Array) -> pa.Array:
+    spaced = pc.binary_join_element_wise("", words, " ")
+    return pc.if_else(pc.match_substring_regex(words, r"^([A-Za-z]+|[0-9]+)$"), spaced, None)
+
+
+def _lower_word(words: pa.Array) -> pa.Array:
+    return pc.if_else(pc.match_substring_regex(words, r"^[A-Za-z]+$"), pc.ascii_lower(words), None)
+
+
 @lru_cache(maxsize=2)
 def byte_level_encoder(path: str) -> PieceEncoder:
     """For a byte-level vocabulary that tells upper from lower case and keeps white space."""
-    return PieceEncoder(path, regex.compile(BYTE_LEVEL).findall)
+    return PieceEncoder(path, regex.compile(BYTE_LEVEL).findall, _spaced_word)
 
 
 @lru_cache(maxsize=2)
@@ -131,4 +154,4 @@ def lower_case_encoder(path: str) -> PieceEncoder:
     """For a vocabulary of lower-case words that drops white space."""
     find = regex.compile(LOWER_CASE).findall
     normalize = Tokenizer.from_file(path).normalizer.normalize_str
-    return PieceEncoder(path, lambda text: find(text.lower() if text.isascii() else normalize(text)))
+    return PieceEncoder(path, lambda text: find(text.lower() if text.isascii() else normalize(text)), _lower_word)
