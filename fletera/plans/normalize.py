@@ -689,23 +689,3 @@ PRESENTERS: dict[str, Callable[[NormalizedModel], DataFrame]] = {
     "work_order": present_work_order,
     "order_task": present_order_task,
 }
-
-
-def audit_counts(model: NormalizedModel) -> DataFrame:
-    """Row count of every load step, drivers and mechanics counted apart.
-
-    One small aggregation job per table; the result has 18 rows.
-    """
-    parts = []
-    for step in LOAD_STEPS:
-        if step == "employee_driver":
-            df = model.employee.where(F.col("tipo") == DRIVER)
-        elif step == "employee_mechanic":
-            df = model.employee.where(F.col("tipo") == MECHANIC)
-        else:
-            df = model.table(step)
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(step).alias("table_name"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("table_name")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fletera.plans import late, reports
-from fletera.plans.normalize import LOAD_STEPS, TABLES, NormalizedModel, audit_counts
+from fletera.plans.normalize import DRIVER, LOAD_STEPS, MECHANIC, TABLES, NormalizedModel
 from fletera.plans.star import STAR_TABLES, Star
 from fletera.plans.validate import require_valid
 from fletera.sources.extract import EXTRACT_SCHEMA
@@ -31,6 +31,14 @@ AUDIT_TABLE = "audit"
 # Star tables written partitioned by term, so a term can be pruned or replaced alone.
 TERM_PARTITIONED = {"fact_maintenance", "fact_trip"}
 
+# What the audits count, where it isn't all rows of a table: employees by role, and the
+# trip fact's rows that received a revenue, as the legacy warehouse counts the rows of its
+# revenue update.
+AUDITED = {
+    "employee": {"employee_driver": f"tipo = '{DRIVER}'", "employee_mechanic": f"tipo = '{MECHANIC}'"},
+    "fact_trip": {"fact_trip": "revenue_matched"},
+}
+
 
 # Tables that depend only on tables of earlier tiers; each tier's tables are
 # written by concurrent Spark jobs.
@@ -88,6 +96,18 @@ def _count_rows(dfs: dict[str, DataFrame], order: list[str]) -> DataFrame:
     return out.orderBy("table_name")
 
 
+def _write_counted(run: WarehouseRun, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a table and count its rows for the audit on the way."""
+    return run.write(df, name, partition_by, AUDITED.get(name, {name: "true"}))
+
+
+def _write_audit(run: WarehouseRun, steps: list[str]) -> DataFrame:
+    """Write the number of rows that each step of this run has written; no table is read for it."""
+    rows = [(step, run.rows[step]) for step in sorted(steps)]
+    audit = run.warehouse.spark.createDataFrame(rows, "table_name string, row_count long")
+    return run.write(audit.coalesce(1), AUDIT_TABLE)
+
+
 def load_model(
     extract: DataFrame, warehouse: Warehouse, validate: bool = True, model_class: type = NormalizedModel
 ) -> LoadResult:
@@ -99,9 +119,9 @@ def load_model(
     if validate:
         require_valid(extract)
     run = warehouse.begin()
-    model = model_class(extract, materialize=lambda df, name: run.write(df, name))
+    model = model_class(extract, materialize=lambda df, name: _write_counted(run, df, name))
     build_tables(model, [name for tier in LOAD_TIERS for name in tier])
-    audit = run.write(audit_counts(model), AUDIT_TABLE)
+    audit = _write_audit(run, LOAD_STEPS)
     run.commit(MODEL_LAYER)
     run.commit(AUDIT_TABLE)
     return LoadResult(model, audit, run)
@@ -120,26 +140,19 @@ class StarResult:
 
 
 def build_star(model: NormalizedModel, warehouse: Warehouse) -> StarResult:
-    """Write the eight dimensions and two facts and the star audit, which replaces the load audit.
-
-    The trip fact's audit count is the number of its rows that received a
-    revenue, the way the legacy warehouse counts the rows of its revenue update.
-    """
+    """Write the eight dimensions and two facts and the star audit, which replaces the load audit."""
     run = warehouse.begin()
     star = Star(model)
-    written: dict[str, DataFrame] = {}
     dims = ["dim_task", "dim_route", "dim_workshop", "dim_brand", "dim_model", "dim_truck", "dim_age_band", "dim_term"]
-    for name, df in zip(dims, run_concurrently([lambda n=n: run.write(star.table(n), n) for n in dims])):
-        written[name] = df
+    for name, df in zip(dims, run_concurrently([lambda n=n: _write_counted(run, star.table(n), n) for n in dims])):
         star.__dict__[name] = df
     facts = {"fact_maintenance": "fact_maintenance_keys", "fact_trip": "fact_trip_keys"}
     done = run_concurrently(
-        [lambda n=n, a=a: run.write(getattr(star, a), n, partition_by=["id_tiempo"]) for n, a in facts.items()]
+        [lambda n=n, a=a: _write_counted(run, getattr(star, a), n, ["id_tiempo"]) for n, a in facts.items()]
     )
     for (name, attr), df in zip(facts.items(), done):
-        written[name] = df
         star.__dict__[attr] = df
-    audit = run.write(star_audit(written), AUDIT_TABLE)
+    audit = _write_audit(run, STAR_TABLES)
     manifest = {name: [{"root": run.path(name), "terms": None}] for name in STAR_TABLES}
     run.commit(STAR_LAYER, json.dumps(manifest))
     run.commit(AUDIT_TABLE)
@@ -147,7 +160,7 @@ def build_star(model: NormalizedModel, warehouse: Warehouse) -> StarResult:
 
 
 def star_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count per star table; the trip fact counts rows that received a revenue."""
+    """Row count per star table stored in parts of several runs; the trip fact counts rows with a revenue."""
     counts = dict(tables)
     counts["fact_trip"] = tables["fact_trip"].where(F.col("revenue_matched"))
     return _count_rows(counts, STAR_TABLES)
@@ -249,9 +262,9 @@ def merge_late(extract: DataFrame, batch: DataFrame, warehouse: Warehouse, cumul
 
     tables = late.merged_tables(old, new, keep=checkpointed, run_all=run_concurrently)
     names = list(tables)
-    written = dict(zip(names, run_concurrently([lambda n=n: run.write(tables[n], n) for n in names])))
+    written = dict(zip(names, run_concurrently([lambda n=n: _write_counted(run, tables[n], n) for n in names])))
     model = NormalizedModel.from_tables(merged_rows, written)
-    audit = run.write(audit_counts(model), AUDIT_TABLE)
+    audit = _write_audit(run, LOAD_STEPS)
     run.commit(MODEL_LAYER)
     run.commit(AUDIT_TABLE)
     return MergeResult(model, audit, quarantined, all_late, run)

@@ -9,7 +9,9 @@ files stay where they are until an operator prunes them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -64,16 +66,33 @@ class WarehouseRun:
         self.run_id = run_id
         self.dir = warehouse.run_dir(run_id)
         self.written: list[str] = []
+        # Rows counted while tables were written, by the names given to ``write``.
+        self.rows: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name`` of this run and return it read back."""
-        w = df.write.mode("errorifexists")
+    def write(
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: list[str] | None = None,
+        count: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Write ``df`` as table ``name`` of this run and return it read back.
+
+        ``count`` maps names to SQL conditions.  The write itself counts the
+        rows that meet each of them and leaves the numbers in ``rows``.
+        """
+        seen = Observation()
+        counted = df.observe(seen, *[F.expr(f"count_if({c})").alias(n) for n, c in count.items()]) if count else df
+        w = counted.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
+        if count:
+            found = seen.get
+            self.rows |= {n: found[n] for n in count}
         self.written.append(name)
         return self.warehouse.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 

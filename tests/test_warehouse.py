@@ -35,6 +35,18 @@ def test_load_audit_matches_tables(spark, small):
             assert audit[table] == n, table
 
 
+def test_rows_are_counted_as_they_are_written(spark):
+    run = fresh_warehouse(spark).begin()
+    rows = spark.range(100).repartition(7)
+    back = run.write(rows, "numbers", count={"all": "true", "low": "id < 10", "none": "id is null"})
+    assert back.count() == 100
+    assert run.rows == {"all": 100, "low": 10, "none": 0}
+    run.write(rows.where("id < 0"), "empty", count={"empty": "true"})
+    run.write(spark.createDataFrame([], "id long"), "nothing", count={"nothing": "true"})
+    run.write(rows.withColumn("part", F.col("id") % 3), "parts", ["part"], {"parts": "part = 0"})
+    assert run.rows == {"all": 100, "low": 10, "none": 0, "empty": 0, "nothing": 0, "parts": 34}
+
+
 def test_rerun_replaces_outputs(spark, small):
     extract = read_extract(spark, extract_path(small))
     wh = fresh_warehouse(spark)
