@@ -1,8 +1,9 @@
 """Structured Streaming jobs over extract files arriving in a folder.
 
-Each job reads the folder as a file stream (one file per micro-batch, in
-arrival order, no watermark, so late rows are never dropped) and hands every
-micro-batch to ``foreachBatch``.  Spark's streaming checkpoint records which
+Each job reads the folder as a file stream (no watermark, so late rows are never
+dropped) and hands every micro-batch to ``foreachBatch``.  A micro-batch holds all
+files that have arrived since the last one, so the work of bringing a result up to
+date is done once for them, into however many files their writer cut the rows.  Spark's streaming checkpoint records which
 files each batch covers, so a restarted query runs the unfinished batch again with
 the same files; its rows then replace the partitions it had written, and are neither
 lost nor counted twice.
@@ -25,7 +26,7 @@ from fletera.functions.calendar import term_label
 from fletera.plans import corrected as C
 from fletera.plans import warehouse as W
 from fletera.sources.extract import EXTRACT_SCHEMA, check_files
-from fletera.sources.warehouse import Warehouse
+from fletera.sources.warehouse import NoCommittedRun, Warehouse
 
 
 TERM = "_term"
@@ -75,7 +76,6 @@ def stream_folder(
     source_dir: str,
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
-    files_per_batch: int = 1,
 ) -> None:
     """Process every file now in ``source_dir`` as a stream and wait for it to finish.
 
@@ -83,13 +83,12 @@ def stream_folder(
     """
     stream = (
         spark.readStream.schema(EXTRACT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
         .select("*", F.col("_metadata.file_path").alias("_file"))
     )
 
     def checked(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("_file").distinct().collect()  # at most files_per_batch
+        files = batch.select("_file").distinct().collect()
         check_files(spark, [r[0] for r in files], EXTRACT_SCHEMA)
         on_batch(batch.drop("_file"), batch_id)
 
@@ -166,7 +165,10 @@ def stream_late_batches(spark: SparkSession, extract: DataFrame, late_dir: str,
     """
     arrived = BatchTable(spark, f"{work_dir}/late_rows")
     wh = Warehouse(spark, f"{work_dir}/warehouse")
-    W.load_model(extract, wh)
+    try:
+        wh.latest(W.MODEL_LAYER)
+    except NoCommittedRun:  # else a stopped stream goes on, and the model holds its late rows
+        W.load_model(extract, wh)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived.put(batch, batch_id)
