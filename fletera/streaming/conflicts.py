@@ -54,7 +54,7 @@ def stream_key_conflicts(spark: SparkSession, source_dir: str, work_dir: str) ->
     counts.
     """
     read_extract(spark, source_dir)  # refuses a file without a declared column
-    stream = spark.readStream.schema(EXTRACT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
+    stream = spark.readStream.schema(EXTRACT_SCHEMA).parquet(source_dir)
     versions = seen_versions(stream)
     reports = f"{work_dir}/conflicts"
 
