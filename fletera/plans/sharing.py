@@ -9,8 +9,10 @@ the readers of the published table.
 from __future__ import annotations
 
 import secrets
-from functools import reduce
+from functools import lru_cache, reduce
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -45,29 +47,40 @@ def replaced_text(value: Column, key: str, kind: str) -> Column:
     return F.when(value.isNotNull(), _digest(key, kind, value))
 
 
-def replaced_number(value: Column, key: str, kind: str) -> Column:
-    """Another number for each number, never the same for two; null stays null.
+@lru_cache(1 << 16)
+def _replaced(whole: int, key: str, kind: str) -> int:
+    """Another number of the other sign.
 
     The two parts of a number are shifted in turn by a keyed hash of the other
-    part.  Each step can be undone, so no two numbers meet.  The sign changes,
-    so where all originals have one sign, no replacement is an original.
+    part.  Each step can be undone, so no two numbers meet.
     """
     above, below = NUMBERS[kind]
-    whole = value.cast("long")
-    size = F.when(whole < 0, -1 - whole).otherwise(whole)
 
-    def shifted(part: Column, limit: int, turn: Column, side: str, other: Column) -> Column:
-        digits = F.left(_digest(key, kind, side, turn.cast("string"), other.cast("string")), F.lit(15))
-        return (part + F.conv(digits, 16, 10).cast("long") % limit) % limit
+    def shift(side: str, turn: int, other: int) -> int:
+        return int(sha256("|".join([key, kind, side, str(turn), str(other), key]).encode()).hexdigest()[:15], 16)
+
+    high, low = divmod(-1 - whole if whole < 0 else whole, below)
+    for turn in range(ROUNDS):
+        high = (high + shift("high", turn, low)) % above
+        low = (low + shift("low", turn, high)) % below
+    mixed = high * below + low
+    return mixed if whole < 0 else -1 - mixed
+
+
+def replaced_number(value: Column, key: str, kind: str) -> Column:
+    """Another number for each number, never the same for two; null stays null.
+
+    The sign changes, so where all originals have one sign, no replacement is
+    an original.  A task works out a number that repeats only once, as staff fill many rows.
+    """
 
-    def mix(parts: Column, turn: Column) -> Column:
-        high = shifted(parts["high"], above, turn, "high", parts["low"])
-        return F.struct(high.alias("high"), shifted(parts["low"], below, turn, "low", high).alias("low"))
+    @F.arrow_udf("long")
+    def replace(numbers: pa.Array) -> pa.Array:
+        found = numbers.dictionary_encode()
+        new = pa.array([_replaced(n, key, kind) for n in found.dictionary.to_pylist()], pa.int64())
+        return new.take(found.indices)
 
-    start = F.struct(F.call_function("div", size, F.lit(below)).alias("high"), (size % below).alias("low"))
-    turns = F.array(*[F.lit(i) for i in range(ROUNDS)])
-    mixed = F.aggregate(turns, start, mix, lambda parts: parts["high"] * below + parts["low"])
-    return F.when(whole < 0, mixed).when(whole >= 0, -1 - mixed)
+    return replace(value.cast("long"))
 
 
 def without_personal_data(extracts: dict[str, DataFrame], key: str) -> DataFrame:

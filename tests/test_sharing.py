@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fletera import jobs
-from fletera.plans.sharing import NUMBERS, ROLES, TEXTS, replaced_number
+from fletera.plans.sharing import NUMBERS, ROLES, TEXTS, _replaced, replaced_number
 from fletera.sources.extract import EXTRACT_NAMES, EXTRACT_SCHEMA
 
 KINDS = [*TEXTS, *NUMBERS]
@@ -46,3 +46,18 @@ def test_numbers_at_the_edges_of_their_types(spark):
         assert found.pop(None) is None
         assert len(set(found.values())) == len(found)
         assert all((r < 0) == (v >= 0) and -largest - 1 <= r <= largest for v, r in found.items())
+
+
+def test_known_numbers_keep_their_replacements(spark):
+    # The key is made up for the test.
+    rows = spark.createDataFrame([(12345,)] * 5, "v long")
+    kept = {"NRO_LEGAJO": -736226509101106049, "DNI": -304830258362907070, "TELEFONO": -572469651}
+    for kind, expected in kept.items():
+        found = rows.select(replaced_number(F.col("v"), "made-up key", kind).alias("r")).collect()
+        assert [r["r"] for r in found] == [expected] * 5
+
+
+def test_a_repeated_number_is_worked_out_once():
+    _replaced.cache_clear()
+    assert len({_replaced(7, "made-up key", "DNI") for _ in range(100)}) == 1
+    assert _replaced.cache_info().misses == 1
