@@ -90,9 +90,12 @@ def quarantine(loaded: DataFrame, batch: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*EXTRACT_NAMES, "reason")
 
 
-def accepted(loaded: DataFrame, batch: DataFrame) -> DataFrame:
-    """Batch rows to add: neither re-sent nor quarantined (repeats kept)."""
-    bad = quarantine(loaded, batch).select(*EXTRACT_NAMES).distinct()
+def accepted(loaded: DataFrame, batch: DataFrame, quarantined: DataFrame | None = None) -> DataFrame:
+    """Batch rows to add: neither re-sent nor quarantined (repeats kept).
+
+    ``quarantined`` holds the rows of ``quarantine``, where they have been stored.
+    """
+    bad = (quarantine(loaded, batch) if quarantined is None else quarantined).select(*EXTRACT_NAMES).distinct()
     fresh = without_resends(batch, loaded)
     return fresh.join(bad, null_safe(fresh, bad, EXTRACT_NAMES), "left_anti")
 
@@ -132,13 +135,7 @@ def keep_ids(new: DataFrame, old: DataFrame, natural: Sequence[str], key: str =
     return kept.drop("_old_id").select(*cols).unionByName(numbered.select(*cols))
 
 
-def _remap(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """Replace foreign key ``column`` through a (_new_id -> id) mapping."""
-    m = mapping.select(F.col("_new_id").alias(column), F.col("id").alias("_mapped"))
-    return df.join(m, column, "left").withColumn(column, F.col("_mapped")).drop("_mapped")
-
-
-# Natural columns of each generated-key table, after its foreign keys are remapped.
+# Natural columns of each generated-key table; its foreign keys must be ids that were kept.
 NATURAL = {
     "route": ["ciudad_origen", "ciudad_destino", "precio", "kms"],
     "brand": ["descripcion"],
@@ -156,53 +153,8 @@ NATURAL = {
     "order_task": ["fecha_planificada", "fecha_ini_real", "fecha_fin_real", "orden_id", "tarea_id", "mecanico_legajo"],
 }
 
-# Foreign keys to remap, per table: (column, referenced table).
-FOREIGN = {
-    "truck_model": [("marca_id", "brand")],
-    "truck": [("modelo_id", "truck_model")],
-    "task": [("tipo_id", "task_type")],
-    "task_material": [("material_id", "material")],
-    "trip": [("recorrido_id", "route"), ("camion_id", "truck")],
-    "trip_package": [("viaje_id", "trip"), ("tipo_id", "package_type")],
-    "work_order": [("estado_id", "order_status"), ("camion_id", "truck"), ("taller_id", "workshop")],
-    "order_task": [("orden_id", "work_order")],
-}
-
-
-
-# Tables whose foreign keys point only to tables of earlier tiers.
-MERGE_TIERS = [
-    ["route", "brand", "package_type", "order_status", "material", "task_type", "workshop", "employee_type", "employee"],
-    ["truck_model", "task", "task_material"],
-    ["truck"],
-    ["trip", "work_order"],
-    ["trip_package", "order_task"],
-]
-
-
-def merged_tables(old: NormalizedModel, new: NormalizedModel, keep=None, run_all=None) -> dict[str, DataFrame]:
-    """The tables of ``new`` with every id of an entity already in ``old`` kept.
-
-    ``keep(df, name)`` materializes each remapped table (with its old-to-new
-    id column) before later tables use it, so each is computed once;
-    ``run_all(actions)`` may run the independent tables of a tier concurrently.
-    """
-    keep = keep or (lambda df, name: df)
-    run_all = run_all or (lambda actions: [a() for a in actions])
-    out: dict[str, DataFrame] = {}
-    mappings: dict[str, DataFrame] = {}
-
-    def one(name: str) -> None:
-        df = new.table(name)
-        for column, ref in FOREIGN.get(name, []):
-            if ref in mappings:
-                df = _remap(df, column, mappings[ref])
-        if name in NATURAL:
-            kept = keep(keep_ids(df, old.table(name), NATURAL[name]), name)
-            mappings[name] = kept.select("_new_id", "id")
-            df = kept.drop("_new_id")
-        out[name] = df
-
-    for tier in MERGE_TIERS:
-        run_all([lambda n=n: one(n) for n in tier])
-    return out
+def with_old_ids(df: DataFrame, old: NormalizedModel, name: str) -> DataFrame:
+    """Table ``name`` with the ids that ``old`` gives its rows, and fresh ids for rows that ``old`` lacks."""
+    if name not in NATURAL:  # the source's own keys
+        return df
+    return keep_ids(df, old.table(name), NATURAL[name]).select(*df.columns)

@@ -252,18 +252,16 @@ def merge_late(extract: DataFrame, batch: DataFrame, warehouse: Warehouse, cumul
     old = stored_model(extract, warehouse)
     run = warehouse.begin()
     quarantined = run.write(late.quarantine(loaded, batch), QUARANTINE)
-    added = late.accepted(loaded, batch)
+    added = late.accepted(loaded, batch, quarantined)
     all_late = run.write(added if previous is None else previous.unionByName(added), LATE_ROWS)
     merged_rows = extract.unionByName(all_late)
-    new = NormalizedModel(merged_rows)
 
-    def checkpointed(df: DataFrame, name: str) -> DataFrame:
-        return run.write(df, f"_ids_{name}")
+    def merged(df: DataFrame, name: str) -> DataFrame:
+        return _write_counted(run, late.with_old_ids(df, old, name), name)
 
-    tables = late.merged_tables(old, new, keep=checkpointed, run_all=run_concurrently)
-    names = list(tables)
-    written = dict(zip(names, run_concurrently([lambda n=n: _write_counted(run, tables[n], n) for n in names])))
-    model = NormalizedModel.from_tables(merged_rows, written)
+    # Later tables look their keys up in the written ones, and so refer to the ids that were kept.
+    model = NormalizedModel(merged_rows, materialize=merged)
+    build_tables(model, TABLES)
     audit = _write_audit(run, LOAD_STEPS)
     run.commit(MODEL_LAYER)
     run.commit(AUDIT_TABLE)

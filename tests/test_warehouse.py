@@ -74,6 +74,7 @@ def test_merge_keeps_ids_and_is_idempotent(spark, small):
     wh = fresh_warehouse(spark)
     loaded = W.load_model(extract, wh)
     first = W.merge_late(extract, late, wh)
+    assert sorted(first.run.written) == sorted([*W.TABLES, W.QUARANTINE, W.LATE_ROWS, W.AUDIT_TABLE])  # each once
     second = W.merge_late(extract, late, wh)
     assert audit_dict(first.audit) == audit_dict(second.audit)
     fresh = audit_dict(W.load_model(extract.unionByName(first.accepted), fresh_warehouse(spark)).audit)
