@@ -84,11 +84,20 @@ def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _packed(places: np.ndarray) -> bytes:
+    """Places as bytes: first the low byte of each, then the next ones, which hardly vary and so compress well."""
+    return (places.astype(np.int32) + 1).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel() - 1
+
+
 def _as_rows(block: int, places: np.ndarray, counts: np.ndarray, **keys: pa.Array) -> pa.RecordBatch:
     n = len(counts)
     columns = {
         "block": pa.array(np.full(n + 1, block)),
-        "places": pa.array([places.tobytes()] + [None] * n, pa.binary()),
+        "places": pa.array([_packed(places)] + [None] * n, pa.binary()),
         "number": pa.array(np.arange(-1, n, dtype=np.int32)),
         "count": pa.array(np.concatenate([[0], counts]).astype(np.int64)),
     }
@@ -99,7 +108,7 @@ def _as_rows(block: int, places: np.ndarray, counts: np.ndarray, **keys: pa.Arra
 
 def _longer(block: pa.Table, frequent: pa.Table) -> pa.Table:
     """Join a block's occurrences with themselves at adjacent places, frequent phrases only."""
-    places = np.frombuffer(block.column("places")[0].as_py(), np.int32)
+    places = _unpacked(block.column("places")[0].as_py())
     # The last entry answers for places without a phrase, which hold -1.
     ids = np.full(places.max() + 2, -1, np.int64)
     ids[frequent.column("number").to_numpy()] = frequent.column("id").to_numpy()
@@ -127,12 +136,12 @@ def _frequent(found: DataFrame, keys: list[str], least: int, name: str) -> DataF
     return keep_written(rows.where(F.col("a") >= least), name)
 
 
-def _extended(found: DataFrame, frequent: DataFrame, phrases: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Occurrences one word longer than ``found``, where both phrases they overlap with are frequent."""
+def _extended(found: DataFrame, frequent: DataFrame, phrases: DataFrame, keys: list[str]) -> DataFrame:
+    """Occurrences one word longer than ``found``, where both phrases they overlap with are frequent; not yet written."""
     back = frequent.join(phrases.select("id", *keys), keys).select(F.col("block").alias("of"), "number", "id")
     places = found.where("places is not null").select("block", "places")
     joined = places.groupBy("block").cogroup(back.groupBy("of"))
-    return keep_written(joined.applyInArrow(_longer_or_nothing, f"{_OCCURRENCES}, first long, last long"), name)
+    return joined.applyInArrow(_longer_or_nothing, f"{_OCCURRENCES}, first long, last long")
 
 
 def _longer_or_nothing(block: pa.Table, frequent: pa.Table) -> pa.Table:
@@ -187,10 +196,15 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, be
     # Ids count only as written.
     phrases = keep_written(phrases, "frequent-words")
     for length in range(2, longest + 1):
-        found = _extended(found, frequent, phrases, keys, f"occurrences-{length}")
+        found = _extended(found, frequent, phrases, keys)
         keys = ["first", "last"]
-        frequent = _frequent(found, keys, least, f"occurrences-{length}-frequent")
-        longer = frequent.groupBy(*keys).agg(F.first("a").alias("a"))
+        if length < longest:
+            found = keep_written(found, f"occurrences-{length}")
+            frequent = _frequent(found, keys, least, f"occurrences-{length}-frequent")
+            longer = frequent.groupBy(*keys).agg(F.first("a").alias("a"))
+        else:  # No longer phrases need the places of these, only their totals count.
+            totalled = found.where("places is null").groupBy(*keys).agg(F.sum("count").alias("a"))
+            longer = totalled.where(F.col("a") >= least)
         start = phrases.select(
             F.col("id").alias("first"), "lang", F.col("phrase").alias("start"), "before", F.col("a").alias("start_a")
         )

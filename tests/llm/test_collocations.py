@@ -2,7 +2,9 @@ import random
 import re
 from collections import Counter
 
+from fletera.llm import collocations as module
 from fletera.llm.collocations import collocations
+from fletera.llm.tables import keep_written
 
 
 def plain(rows, longest, least, best):
@@ -69,3 +71,11 @@ def test_tables_without_frequent_phrases(spark, empty):
     assert answer(collocations(empty)) == []
     rare = spark.createDataFrame([("en", "one two"), ("en", None)], "lang string, text string")
     assert answer(collocations(rare)) == []
+
+
+def test_places_of_the_longest_phrases_are_not_written(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(module, "keep_written", lambda df, name: written.append(name) or keep_written(df, name))
+    docs = spark.createDataFrame([("en", "one two three four " * 20)], "lang string, text string")
+    assert collocations(docs).count()
+    assert "occurrences-2" in written and "phrases-3" in written and "occurrences-3" not in written
