@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from fletera.functions.calendar import term_label
 from fletera.plans import corrected as C
 from fletera.plans import warehouse as W
-from fletera.sources.extract import EXTRACT_SCHEMA, check_files
+from fletera.sources.extract import EXTRACT_NAMES, EXTRACT_SCHEMA, check_files
 from fletera.sources.warehouse import NoCommittedRun, Warehouse
 
 
@@ -37,19 +37,28 @@ class BatchTable:
 
     A batch that runs again after a stop covers the same files, so it replaces the
     partitions it had written.  ``term`` is a text that names the period a row belongs
-    to; readers of a few periods read only those.
+    to; readers of a few periods read only those.  With ``kept``, only these columns
+    are stored, and the others read as null.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType = EXTRACT_SCHEMA, term: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType = EXTRACT_SCHEMA,
+        term: Column | None = None,
+        kept: list[str] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.names = schema.fieldNames()
+        self.kept = self.names if kept is None else kept
         self.schema = StructType([*schema.fields]).add("batch_id", "long").add(TERM, "string")
         self.term = F.lit(None).cast("string") if term is None else term
 
     def put(self, df: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch."""
-        rows = df.select(*self.names).withColumns({"batch_id": F.lit(batch_id), TERM: self.term})
+        rows = df.select(*self.kept).withColumns({"batch_id": F.lit(batch_id), TERM: self.term})
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("batch_id", TERM).parquet(self.root)
 
@@ -64,6 +73,10 @@ class BatchTable:
         found = self._stored()
         return (found if terms is None else found.where(F.col(TERM).isin(terms))).select(*self.names)
 
+    def terms(self, batch_id: int) -> list[str]:
+        """The periods that a stored batch has rows of."""
+        return [r[0] for r in self._stored().where(F.col("batch_id") == batch_id).select(TERM).distinct().collect()]
+
     def latest(self) -> DataFrame:
         """For each period, the rows of the last batch that has any."""
         found = self._stored()
@@ -76,15 +89,17 @@ def stream_folder(
     source_dir: str,
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
+    used: list[str] = EXTRACT_NAMES,
 ) -> None:
     """Process every file now in ``source_dir`` as a stream and wait for it to finish.
 
-    A file that lacks a declared column fails the stream, naming the column.
+    A batch holds the ``used`` columns.  They are chosen here, since each use of a
+    batch reads all columns that it holds.  A file that lacks a declared column fails the stream, naming the column.
     """
     stream = (
         spark.readStream.schema(EXTRACT_SCHEMA)
         .parquet(source_dir)
-        .select("*", F.col("_metadata.file_path").alias("_file"))
+        .select(*used, F.col("_metadata.file_path").alias("_file"))
     )
 
     def checked(batch: DataFrame, batch_id: int) -> None:
@@ -102,40 +117,45 @@ def stream_folder(
 
 
 def _keep_current(
-    spark: SparkSession, source_dir: str, work_dir: str, end: str, compute: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str,
+    end: str,
+    used: list[str],
+    compute: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Keep ``compute``'s result current while files arrive; returns it as it is at the end.
 
     ``compute`` must give rows with ``anio`` and ``cuatrimestre`` that depend
-    only on extract rows whose ``end`` falls in that term.  A batch therefore
-    reads and writes the terms of its own rows alone.
+    only on the ``used`` columns of extract rows whose ``end`` falls in that
+    term.  A batch therefore reads and writes the terms of its own rows alone,
+    and only these columns and rows are stored.
     """
     term = F.concat_ws("-", F.year(end), term_label(end))
-    arrived = BatchTable(spark, f"{work_dir}/rows", term=F.when(F.col(end).isNotNull(), term))
+    arrived = BatchTable(spark, f"{work_dir}/rows", term=term, kept=used)
     schema = compute(spark.createDataFrame([], EXTRACT_SCHEMA)).schema
     result = BatchTable(spark, f"{work_dir}/result", schema, F.concat_ws("-", "anio", "cuatrimestre"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived.put(batch, batch_id)
-        touched = batch.where(F.col(end).isNotNull()).select(term).distinct().collect()
-        result.put(compute(arrived.rows([r[0] for r in touched])), batch_id)
+        arrived.put(batch.where(F.col(end).isNotNull()), batch_id)
+        result.put(compute(arrived.rows(arrived.terms(batch_id))), batch_id)
 
-    stream_folder(spark, source_dir, f"{work_dir}/checkpoint", on_batch)
+    stream_folder(spark, source_dir, f"{work_dir}/checkpoint", on_batch, used)
     return result.latest()
 
 
 def stream_trip_fact(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Keep the corrected trip fact current while extract files arrive; returns the final fact."""
-    return _keep_current(spark, source_dir, work_dir, "VIAJE_FECHA_FIN", C.fact_trip_corrected)
+    return _keep_current(spark, source_dir, work_dir, "VIAJE_FECHA_FIN", C.TRIP_FACT_COLUMNS, C.fact_trip_corrected)
 
 
 def stream_maintenance_cost(spark: SparkSession, source_dir: str, work_dir: str, usage: DataFrame) -> DataFrame:
     """Keep maintenance cost per plate, year, term and workshop current while files arrive."""
 
     def compute(rows: DataFrame) -> DataFrame:
-        return C.maintenance_cost_corrected(C.fact_maintenance_corrected(rows, usage))
+        return C.maintenance_cost_corrected(C.maintenance_totals(C.finished_executions(rows, usage)))
 
-    return _keep_current(spark, source_dir, work_dir, "TAREA_FECHA_FIN", compute)
+    return _keep_current(spark, source_dir, work_dir, "TAREA_FECHA_FIN", C.MAINTENANCE_COST_COLUMNS, compute)
 
 
 def stream_model_ingest(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
