@@ -35,6 +35,17 @@ def null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     return cond
 
 
+def without_rows(df: DataFrame, others: DataFrame) -> DataFrame:
+    """Rows of ``df`` not identical (all extract columns, null equal to null) to any row of ``others``.
+
+    Rows meet by their hash, so that one number is sorted and not 58 columns.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*EXTRACT_NAMES))
+    found = others.select(F.xxhash64(*EXTRACT_NAMES).alias("_other_hash"), F.struct(*EXTRACT_NAMES).alias("_other"))
+    same = (F.col("_hash") == F.col("_other_hash")) & F.struct(*[hashed[c] for c in EXTRACT_NAMES]).eqNullSafe(F.col("_other"))
+    return hashed.join(found, same, "left_anti").drop("_hash")
+
+
 def without_resends(batch: DataFrame, loaded: DataFrame) -> DataFrame:
     """Rows of ``batch`` not identical (all columns, null equal to null) to any loaded row.
 
@@ -43,8 +54,7 @@ def without_resends(batch: DataFrame, loaded: DataFrame) -> DataFrame:
     whole = F.xxhash64(*EXTRACT_NAMES)
     hashes = batch.select(whole.alias("_hash")).distinct()
     alike = loaded.select(*EXTRACT_NAMES, whole.alias("_hash")).join(hashes, "_hash", "left_semi")
-    known = alike.select(*EXTRACT_NAMES).distinct()
-    return batch.join(known, null_safe(batch, known, EXTRACT_NAMES), "left_anti")
+    return without_rows(batch, alike)
 
 
 def employee_conflicts(loaded: DataFrame, batch: DataFrame) -> DataFrame:
@@ -95,9 +105,8 @@ def accepted(loaded: DataFrame, batch: DataFrame, quarantined: DataFrame | None
 
     ``quarantined`` holds the rows of ``quarantine``, where they have been stored.
     """
-    bad = (quarantine(loaded, batch) if quarantined is None else quarantined).select(*EXTRACT_NAMES).distinct()
-    fresh = without_resends(batch, loaded)
-    return fresh.join(bad, null_safe(fresh, bad, EXTRACT_NAMES), "left_anti")
+    bad = quarantine(loaded, batch) if quarantined is None else quarantined
+    return without_rows(without_resends(batch, loaded), bad)
 
 
 # ---------------------------------------------------------------- id-preserving merge

@@ -71,7 +71,9 @@ def task_end_missing() -> Column:
 
 
 def column_too_long(column: str) -> Column:
-    return F.coalesce(F.char_length(F.col(column)) > F.lit(text_limit(column)), F.lit(False))
+    # A text has at least as many bytes as characters, and its bytes needn't be counted.
+    limit = F.lit(text_limit(column))
+    return F.coalesce((F.octet_length(column) > limit) & (F.char_length(column) > limit), F.lit(False))
 
 
 def text_too_long() -> Column:
@@ -103,10 +105,11 @@ def employee_claims(m: DataFrame) -> DataFrame:
 def employee_tuples(claims: DataFrame) -> DataFrame:
     """Per employee number: the smallest and largest tuple and whether they differ.
 
-    min/max aggregate partially on the map side, so a number's repeats never
-    meet in one task; two different tuples always give min != max.
+    Repeats of a tuple go first, by hashing on the map side, since Spark sorts
+    its whole input for the min/max of tuples; two different tuples always give
+    min != max.
     """
-    return claims.groupBy("legajo").agg(F.min("attrs").alias("_lo"), F.max("attrs").alias("_hi")).withColumn(
+    return claims.distinct().groupBy("legajo").agg(F.min("attrs").alias("_lo"), F.max("attrs").alias("_hi")).withColumn(
         "conflict", ~F.col("_lo").eqNullSafe(F.col("_hi"))
     )
 

@@ -64,7 +64,7 @@ LOOKS_UP = {
 }
 
 
-def run_concurrently(actions, workers: int = 8) -> list:
+def run_concurrently(actions, workers: int = 9) -> list:
     """Run independent Spark actions from driver threads so their jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return [f.result() for f in [pool.submit(a) for a in actions]]
@@ -129,7 +129,7 @@ def load_model(
 
 def stored_model(extract: DataFrame, warehouse: Warehouse) -> NormalizedModel:
     """The latest committed normalized model, read back from the warehouse."""
-    return NormalizedModel.from_tables(extract, {t: warehouse.read(MODEL_LAYER, t) for t in TABLES})
+    return NormalizedModel.from_tables(extract, warehouse.read_all(MODEL_LAYER, TABLES))
 
 
 @dataclass

@@ -9,7 +9,7 @@ files stay where they are until an operator prunes them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +55,12 @@ class Warehouse:
         return row.asDict()
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.run_dir(self.latest(layer))}/{name}")
+        return self.read_all(layer, [name])[name]
+
+    def read_all(self, layer: str, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Tables of the latest committed run of ``layer``, which is looked up once."""
+        run_dir = self.run_dir(self.latest(layer))
+        return {name: self.spark.read.parquet(f"{run_dir}/{name}") for name in names}
 
 
 class WarehouseRun:

@@ -133,3 +133,13 @@ def test_jobs_see_a_replaced_extract(spark, small):
     after = jobs.route_table(spark, folder)
     assert before > after.count() == after.distinct().count() > 0
     assert {tuple(r) for r in after.select("ciudad_origen", "ciudad_destino").collect()} == {tuple(one)}
+
+
+def test_stored_model_looks_its_run_up_once(spark, small, monkeypatch):
+    extract = read_extract(spark, extract_path(small))
+    wh = fresh_warehouse(spark)
+    loaded = W.load_model(extract, wh)
+    looked_up = []
+    monkeypatch.setattr(wh, "latest", lambda layer: looked_up.append(layer) or loaded.run.run_id)
+    assert W.stored_model(extract, wh).route.count() == loaded.model.route.count()
+    assert looked_up == [W.MODEL_LAYER]
