@@ -30,13 +30,28 @@ def _terms_of(df: DataFrame, ts: str) -> DataFrame:
     return df.where(F.col(ts).isNotNull()).select(F.year(ts).alias("anio"), term_label(ts).alias("cuatrimestre"))
 
 
+def _terms_of_rows(accepted: DataFrame) -> DataFrame:
+    """Terms of the late rows themselves, found in one pass."""
+    ends = F.array("VIAJE_FECHA_INICIO", "VIAJE_FECHA_FIN", "TAREA_FECHA_FIN")
+    return _terms_of(accepted.select(F.explode(ends).alias("_ts")), "_ts").distinct()
+
+
 def touched_terms(old: Star, new: Star, accepted: DataFrame) -> DataFrame:
-    """(anio, cuatrimestre) of every term whose facts can differ between ``old`` and ``new``."""
+    """(anio, cuatrimestre) of every term whose facts can differ between ``old`` and ``new``.
+
+    The tables are compared only where the late rows leave a term of the calendar untouched.
+    """
     om, nm = old.model, new.model
-    parts = [_terms_of(accepted, c) for c in ["VIAJE_FECHA_INICIO", "VIAJE_FECHA_FIN", "TAREA_FECHA_FIN"]]
+    own = accepted.sparkSession.createDataFrame(_terms_of_rows(accepted).collect(), "anio int, cuatrimestre string")
+    if new.dim_term.join(own, ["anio", "cuatrimestre"], "left_anti").isEmpty():
+        return own
+    parts = [own]
     new_trips = nm.trip.join(om.trip.select("id"), "id", "left_anti")
     parts.append(_terms_of(new_trips, "fecha_fin"))
-    changed_packages = nm.trip_package.exceptAll(om.trip_package.select(*nm.trip_package.columns))
+    before = om.trip_package.select("id", F.col("paquete_cantidad").alias("_before"), F.lit(True).alias("_known"))
+    changed_packages = nm.trip_package.join(before, "id", "left").where(
+        F.col("_known").isNull() | ~F.col("paquete_cantidad").eqNullSafe(F.col("_before"))
+    )
     trips_with_changes = nm.trip.join(
         changed_packages.select(F.col("viaje_id").alias("id")).distinct(), "id", "left_semi"
     )

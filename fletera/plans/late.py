@@ -8,6 +8,10 @@ rest is added, repeats included.  The merged model equals a fresh load of the
 union, and every entity already loaded keeps its id: new rows are matched to
 the old table on their natural columns and only unmatched ones get new ids,
 numbered above the ids in use.
+
+Loaded tables only grow, so a merge builds table rows from the added extract
+rows alone, and from those loaded ones that a new row of a lookup table
+matches as well, such as the trips of a city pair that gets a second price.
 """
 
 from __future__ import annotations
@@ -17,8 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fletera.operators.relational import KEY_ROW_BITS, assign_keys
-from fletera.plans.normalize import EMPLOYEE_ATTRS, NormalizedModel
+from fletera.operators.relational import KEY_ROW_BITS, assign_keys, unique_or_fail
+from fletera.plans.normalize import DRIVER, EMPLOYEE_ATTRS, NormalizedModel
 from fletera.plans.validate import (
     employee_claims,
     task_end_missing,
@@ -57,14 +61,21 @@ def without_resends(batch: DataFrame, loaded: DataFrame) -> DataFrame:
     return without_rows(batch, alike)
 
 
-def employee_conflicts(loaded: DataFrame, batch: DataFrame) -> DataFrame:
+def _claims_of(employee: DataFrame) -> DataFrame:
+    """What ``employee_claims`` finds in the extract rows that the employee table was loaded from."""
+    role = F.when(F.col("tipo") == DRIVER, F.lit("driver")).otherwise(F.lit("mechanic"))
+    return employee.select("legajo", F.struct(role.alias("tipo"), *[F.col(a) for a, _ in EMPLOYEE_ATTRS]).alias("attrs"))
+
+
+def employee_conflicts(loaded: DataFrame, batch: DataFrame, employee: DataFrame | None = None) -> DataFrame:
     """The (number, tuple) pairs of employees in the batch that conflict, each once.
 
     A pair conflicts when the loaded rows carry the number, but not with this
     tuple, or when they lack the number and the batch carries it with two or
-    more tuples.
+    more tuples.  ``employee`` is the table loaded from these rows, where there is one.
     """
-    claims = employee_claims(loaded).withColumn("known", F.lit(True)).unionByName(
+    known = employee_claims(loaded) if employee is None else _claims_of(employee)
+    claims = known.withColumn("known", F.lit(True)).unionByName(
         employee_claims(batch).withColumn("known", F.lit(False))
     )
     pairs = claims.groupBy("legajo", "attrs").agg(F.max("known").alias("known"))
@@ -77,9 +88,9 @@ def employee_conflicts(loaded: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(loaded: DataFrame, batch: DataFrame) -> DataFrame:
+def quarantine(loaded: DataFrame, batch: DataFrame, employee: DataFrame | None = None) -> DataFrame:
     """Every batch row breaking a rule, with the first rule it breaks as ``reason``."""
-    conflicts = employee_conflicts(loaded, batch)
+    conflicts = employee_conflicts(loaded, batch, employee)
     rows = batch
     for prefix, role in [("CHOFER", "driver"), ("MECANICO", "mechanic")]:
         number = F.col(f"{prefix}_NRO_LEGAJO")
@@ -130,18 +141,23 @@ def keep_ids(new: DataFrame, old: DataFrame, natural: Sequence[str], key: str =
         key, F.col("_old_id")
     )
     fresh = matched.where(F.col("_old_id").isNull()).drop("_old_id").withColumnRenamed(key, "_new_id")
+    cols = new.columns + ["_new_id"]
+    return kept.drop("_old_id").select(*cols).unionByName(numbered_above(fresh, old, natural, key).select(*cols))
+
+
+def numbered_above(fresh: DataFrame, old: DataFrame, natural: Sequence[str], key: str = "id") -> DataFrame:
+    """Give ``fresh`` rows ids that ``old`` doesn't use (see ``keep_ids``)."""
     low = (1 << KEY_ROW_BITS) - 1
     used = old.groupBy(F.shiftright(F.col(key), KEY_ROW_BITS).alias("_bucket")).agg(
         F.max(F.col(key).bitwiseAND(F.lit(low))).alias("_top")
     )
-    numbered = (
+    return (
         assign_keys(fresh, key=key, order_by=[*natural])
         .withColumn("_bucket", F.shiftright(F.col(key), KEY_ROW_BITS))
         .join(used, "_bucket", "left")
         .withColumn(key, F.col(key) + F.coalesce(F.col("_top") + F.lit(1), F.lit(0)))
+        .drop("_bucket", "_top")
     )
-    cols = new.columns + ["_new_id"]
-    return kept.drop("_old_id").select(*cols).unionByName(numbered.select(*cols))
 
 
 # Natural columns of each generated-key table; its foreign keys must be ids that were kept.
@@ -167,3 +183,86 @@ def with_old_ids(df: DataFrame, old: NormalizedModel, name: str) -> DataFrame:
     if name not in NATURAL:  # the source's own keys
         return df
     return keep_ids(df, old.table(name), NATURAL[name]).select(*df.columns)
+
+
+# ---------------------------------------------------------------- growing loaded tables
+
+# The extract columns by which a row finds rows of a lookup table that other extract rows
+# may have brought.  Tables not listed are looked up by what the row itself brings.
+MATCHED_ON = {
+    "route": {"ciudad_origen": "RECORRIDO_CIUDAD_ORIGEN", "ciudad_destino": "RECORRIDO_CIUDAD_DESTINO"},
+    "package_type": {"descripcion": "PAQUETE_DESCRIPCION"},
+    "material": {"codigo": "MATERIAL_COD"},
+    "workshop": {"mail": "TALLER_MAIL", "direccion": "TALLER_DIRECCION"},
+    "truck_model": {
+        "descripcion": "MODELO_CAMION",
+        "capacidad_tanque": "MODELO_CAPACIDAD_TANQUE",
+        "capacidad_carga": "MODELO_CAPACIDAD_CARGA",
+        "velocidad_max": "MODELO_VELOCIDAD_MAX",
+    },
+    "truck": {"patente": "CAMION_PATENTE"},
+    "task": {"descripcion": "TAREA_DESCRIPCION"},
+    "work_order": {"fecha": "ORDEN_TRABAJO_FECHA", "patente": "CAMION_PATENTE"},
+}
+
+# Tables keyed by the source, with the name of that key.
+SOURCE_KEYS = {
+    "employee": ("legajo", "employee number"),
+    "employee_type": ("id", "employee type"),
+    "task": ("id", "task code"),
+}
+
+
+def rows_matching_new(
+    loaded: DataFrame, old: NormalizedModel, new: NormalizedModel, lookups: Sequence[str]
+) -> DataFrame | None:
+    """Each loaded extract row that may match a row which ``new`` adds to one of ``lookups``, once."""
+    found, rest = None, loaded
+    for name in lookups:
+        table = new.table(name).join(old.table(name).select("id"), "id", "left_anti")
+        if name == "work_order":
+            table = table.join(new.truck.select(F.col("id").alias("camion_id"), "patente"), "camion_id")
+        on = MATCHED_ON[name]
+        keys = table.select(*[F.col(c).alias(e) for c, e in on.items()]).distinct()
+        matching = rest.join(keys, list(on.values()), "left_semi").select(*EXTRACT_NAMES)
+        found = matching if found is None else found.unionByName(matching)
+        rest = rest.join(keys, list(on.values()), "left_anti")
+    return found
+
+
+def grown(old: DataFrame, added: DataFrame, rematched: DataFrame | None, name: str) -> DataFrame:
+    """Table ``name`` with all ``old`` rows and those that ``old`` lacks.
+
+    ``added`` holds the table's rows built from the added extract rows,
+    ``rematched`` those built from loaded rows that match new lookup rows.
+    """
+    if name == "trip_package":
+        return _more_packages(old, added, rematched)
+    rows = added if rematched is None else added.unionByName(rematched)
+    if name in SOURCE_KEYS:
+        key, what = SOURCE_KEYS[name]
+        return unique_or_fail(old.unionByName(rows).distinct(), key, name, what).select(*old.columns)
+    natural = NATURAL[name]
+    others = [c for c in old.columns if c != "id"]
+    rows = rows.select(*others) if rematched is None else rows.select(*others).distinct()
+    known = old.select(*natural)
+    fresh = rows.join(known, null_safe(rows, known, natural), "left_anti")
+    return old.unionByName(numbered_above(fresh, old, natural).select(*old.columns))
+
+
+def _more_packages(old: DataFrame, added: DataFrame, rematched: DataFrame | None) -> DataFrame:
+    """Trip packages with the quantities of the added lines on top.
+
+    Loaded lines are counted in ``old`` wherever it has their trip, type and
+    price, so of ``rematched`` only the other rows count.
+    """
+    natural = NATURAL["trip_package"]
+    if rematched is not None:
+        known = old.select(*natural)
+        missing = rematched.join(known, null_safe(rematched, known, natural), "left_anti")
+        added = added.unionByName(missing).groupBy(*natural).agg(F.sum("paquete_cantidad").alias("paquete_cantidad"))
+    more = numbered_above(added.select(*natural, "paquete_cantidad"), old, natural).select(*old.columns)
+    both = old.join(more, null_safe(old, more, natural), "full")
+    either = {c: F.coalesce(old[c], more[c]) for c in old.columns}
+    either["paquete_cantidad"] = F.coalesce(old["paquete_cantidad"] + more["paquete_cantidad"], either["paquete_cantidad"])
+    return both.select(*[either[c].alias(c) for c in old.columns])

@@ -58,6 +58,18 @@ TRIP_TUPLE = [
     "CAMION_PATENTE",
 ]
 
+# Those that a trip row keeps as they are.
+TRIP_COLUMN_NAMES = {
+    "VIAJE_FECHA_INICIO": "fecha_inicio",
+    "VIAJE_FECHA_FIN": "fecha_fin",
+    "VIAJE_CONSUMO_COMBUSTIBLE": "combustible_consumido",
+    "RECORRIDO_PRECIO": "precio_recorrido_his",
+    "CHOFER_NRO_LEGAJO": "chofer_legajo",
+}
+
+# The whole key of a trip row, with its cities and plate as ids.
+TRIP_KEYS = [*TRIP_COLUMN_NAMES.values(), "recorrido_id", "camion_id"]
+
 # Load steps in the order the audit lists them.
 LOAD_STEPS = [
     "route",
@@ -284,37 +296,30 @@ def task_materials(m: DataFrame, material: DataFrame) -> DataFrame:
     return assign_keys(joined, order_by=["tarea_id", "material_id"])
 
 
-def trip_tuples(m: DataFrame) -> DataFrame:
-    """Distinct trip tuples of the rows with a start time."""
-    return extract_entity(m, {c: c for c in TRIP_TUPLE}, ["VIAJE_FECHA_INICIO"])
-
-
-def trips(m: DataFrame, route: DataFrame, truck: DataFrame) -> DataFrame:
-    """Trips linked to every route of their city pair and every truck row of their plate."""
+def _with_trip_keys(m: DataFrame, route: DataFrame, truck: DataFrame) -> DataFrame:
+    """Rows with a start time, for every route of their city pair and every truck row of their plate."""
     r = route.select(
         F.col("id").alias("recorrido_id"),
         F.col("ciudad_origen").alias("RECORRIDO_CIUDAD_ORIGEN"),
         F.col("ciudad_destino").alias("RECORRIDO_CIUDAD_DESTINO"),
     )
     t = truck.select(F.col("id").alias("camion_id"), F.col("patente").alias("CAMION_PATENTE"))
-    joined = (
-        trip_tuples(m)
+    return (
+        m.where(F.col("VIAJE_FECHA_INICIO").isNotNull())
         .join(r, ["RECORRIDO_CIUDAD_ORIGEN", "RECORRIDO_CIUDAD_DESTINO"], "inner")
         .join(t, "CAMION_PATENTE", "inner")
-    )
-    return assign_keys(
-        joined.select(
-            F.col("VIAJE_FECHA_INICIO").alias("fecha_inicio"),
-            F.col("VIAJE_FECHA_FIN").alias("fecha_fin"),
-            F.col("VIAJE_CONSUMO_COMBUSTIBLE").alias("combustible_consumido"),
-            F.col("RECORRIDO_PRECIO").alias("precio_recorrido_his"),
-            F.col("CHOFER_NRO_LEGAJO").alias("chofer_legajo"),
-            "recorrido_id",
-            "camion_id",
-        )
+        .withColumnsRenamed(TRIP_COLUMN_NAMES)
     )
 
 
+def trips(m: DataFrame, route: DataFrame, truck: DataFrame) -> DataFrame:
+    """Trips linked to every route of their city pair and every truck row of their plate.
+
+    Cities and plates become ids before repeats are removed, so no text is shuffled.
+    """
+    return assign_keys(extract_entity(_with_trip_keys(m, route, truck), {c: c for c in TRIP_KEYS}))
+
+
 def trip_starts(m: DataFrame, truck: DataFrame) -> DataFrame:
     """A start time for each plate and month in which a loaded trip starts, without building the trips.
 
@@ -334,41 +339,19 @@ def trip_packages(
 ) -> DataFrame:
     """Quantity per (trip row, package type row, unit price), repeats counted again.
 
-    The extract lines are summed per trip tuple, description and price first,
-    which shrinks the data before the joins; every later match multiplies
-    those sums exactly as it would multiply the single lines.
+    Lines find their trip by numbers and times alone, as their cities, plates
+    and descriptions become ids first.  A trip row has a key of its own, so
+    lines summed per key, type and price are summed per trip row.
     """
+    pt = package_type.select(F.col("id").alias("tipo_id"), F.col("descripcion").alias("PAQUETE_DESCRIPCION"))
     lines = (
-        m.where(F.col("VIAJE_FECHA_INICIO").isNotNull() & F.col("PAQUETE_DESCRIPCION").isNotNull())
-        .groupBy(*TRIP_TUPLE, "PAQUETE_DESCRIPCION", "PAQUETE_PRECIO")
+        _with_trip_keys(m, route, truck)
+        .join(pt, "PAQUETE_DESCRIPCION", "inner")
+        .groupBy(*TRIP_KEYS, "tipo_id", F.col("PAQUETE_PRECIO").alias("paquete_precio_hist"))
         .agg(F.sum("PAQUETE_CANTIDAD").alias("paquete_cantidad"))
     )
-    pt = package_type.select(F.col("id").alias("tipo_id"), F.col("descripcion").alias("PAQUETE_DESCRIPCION"))
-    keyed_trip = (
-        trip.join(
-            route.select(
-                F.col("id").alias("recorrido_id"),
-                F.col("ciudad_origen").alias("RECORRIDO_CIUDAD_ORIGEN"),
-                F.col("ciudad_destino").alias("RECORRIDO_CIUDAD_DESTINO"),
-            ),
-            "recorrido_id",
-        )
-        .join(truck.select(F.col("id").alias("camion_id"), F.col("patente").alias("CAMION_PATENTE")), "camion_id")
-        .select(
-            F.col("id").alias("viaje_id"),
-            F.col("fecha_inicio").alias("VIAJE_FECHA_INICIO"),
-            F.col("fecha_fin").alias("VIAJE_FECHA_FIN"),
-            F.col("combustible_consumido").alias("VIAJE_CONSUMO_COMBUSTIBLE"),
-            F.col("precio_recorrido_his").alias("RECORRIDO_PRECIO"),
-            F.col("chofer_legajo").alias("CHOFER_NRO_LEGAJO"),
-            "RECORRIDO_CIUDAD_ORIGEN",
-            "RECORRIDO_CIUDAD_DESTINO",
-            "CAMION_PATENTE",
-        )
-    )
-    joined = lines.join(pt, "PAQUETE_DESCRIPCION", "inner").join(keyed_trip, TRIP_TUPLE, "inner")
-    summed = joined.groupBy("viaje_id", "tipo_id", F.col("PAQUETE_PRECIO").alias("paquete_precio_hist")).agg(
-        F.sum("paquete_cantidad").alias("paquete_cantidad")
+    summed = lines.join(trip.select(F.col("id").alias("viaje_id"), *TRIP_KEYS), TRIP_KEYS, "inner").select(
+        "viaje_id", "tipo_id", "paquete_precio_hist", "paquete_cantidad"
     )
     return assign_keys(summed, order_by=["viaje_id", "tipo_id", "paquete_precio_hist"])
 

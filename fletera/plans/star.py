@@ -207,6 +207,12 @@ class Star:
         bands = self.dim_age_band.select(F.col("id").alias("rango_edad_id"), "edad_ini", "edad_fin")
         return band_join(t, years_between(F.col("_birth"), F.col("fecha_fin")), bands, "edad_ini", "edad_fin")
 
+    def _package_income(self) -> DataFrame:
+        """Income from packages of each trip that has any."""
+        return self.model.trip_package.groupBy("viaje_id").agg(
+            F.sum(F.col("paquete_cantidad") * F.col("paquete_precio_hist")).alias("_income")
+        )
+
     @cached_property
     def trip_costs_keys(self) -> DataFrame:
         t = self._trips().withColumn("_hours", hours_between("fecha_inicio", "fecha_fin"))
@@ -218,22 +224,35 @@ class Star:
     @cached_property
     def trip_revenue_keys(self) -> DataFrame:
         """Per grain and historic route price: package income plus that price once."""
-        per_trip = self.model.trip_package.groupBy("viaje_id").agg(
-            F.sum(F.col("paquete_cantidad") * F.col("paquete_precio_hist")).alias("_income")
-        )
-        t = self._trips().join(per_trip, F.col("id") == F.col("viaje_id"))
+        t = self._trips().join(self._package_income(), F.col("id") == F.col("viaje_id"))
         return t.groupBy("id_tiempo", "camion_id", "recorrido_id", "rango_edad_id", "precio_recorrido_his").agg(
             (F.sum("_income") + F.col("precio_recorrido_his")).cast(MONEY).alias("facturacion")
         )
 
     @cached_property
     def fact_trip_keys(self) -> DataFrame:
-        """Trip costs with the revenue of the matching revenue row (highest route price), else 0."""
+        """Trip costs with the revenue of the matching revenue row (highest route price), else 0.
+
+        Costs and revenue are those of ``trip_costs_keys`` and ``trip_revenue_keys``, here
+        summed together per historic route price, so that trips are read and joined once.
+        """
         grain = ["id_tiempo", "camion_id", "recorrido_id", "rango_edad_id"]
-        rev = pick_per_key(self.trip_revenue_keys, grain, "facturacion", "precio_recorrido_his", "_rev").withColumn(
-            "_matched", F.lit(True)
+        t = self._trips().join(self._package_income(), F.col("id") == F.col("viaje_id"), "left")
+        price = F.col("precio_recorrido_his")
+        per_price = t.groupBy(*grain, "precio_recorrido_his").agg(
+            F.sum(hours_between("fecha_inicio", "fecha_fin") * F.col("_rate")).alias("_driver"),
+            F.sum("combustible_consumido").alias("_fuel"),
+            (F.sum("_income") + price).cast(MONEY).alias("_revenue"),
+            (F.count("viaje_id") > 0).alias("_packed"),
         )
-        fact = self.trip_costs_keys.join(rev, grain, "left").join(self.truck_keys(), "camion_id")
+        totals = [
+            F.sum("_driver").cast(MONEY).alias("costo_chofer"),
+            (F.sum("_fuel") * F.lit(FUEL_PRICE)).cast(MONEY).alias("costo_combustible"),
+            F.max("_packed").alias("_matched"),
+        ]
+        # Prices without packages give no revenue.
+        priced = pick_per_key(per_price, grain, "_revenue", "precio_recorrido_his", "_rev", F.col("_packed"), totals)
+        fact = priced.join(self.truck_keys(), "camion_id")
         return fact.select(
             "id_tiempo",
             "camion_id",
@@ -244,7 +263,7 @@ class Star:
             F.when(F.col("_matched"), F.col("_rev")).otherwise(F.lit(0)).cast(MONEY).alias("facturacion_total"),
             "costo_chofer",
             "costo_combustible",
-            F.coalesce(F.col("_matched"), F.lit(False)).alias("revenue_matched"),
+            F.col("_matched").alias("revenue_matched"),
         )
 
     # ------------------------------------------------------------ presentation

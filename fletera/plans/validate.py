@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fletera.functions.text import MATERIAL_CODE_LIMIT, TEXT_LIMIT
+from fletera.operators.relational import extract_entity
 from fletera.plans.normalize import EMPLOYEE_ATTRS
 from fletera.sources.extract import EXTRACT_COLUMNS
 
@@ -81,25 +82,18 @@ def text_too_long() -> Column:
 
 
 def employee_claims(m: DataFrame) -> DataFrame:
-    """One (number, tuple) row per driver or mechanic number carried by a row.
+    """Each (number, tuple) of a driver or mechanic that the rows carry, once.
 
     The tuple is (role, name, surname, document, address, phone, mail, birth,
-    rate).  Both roles come out of one scan through an array explode.
+    rate).  Repeats go while the columns are still flat, before tuples are made.
     """
 
-    def claim(prefix: str, role: str) -> Column:
-        return F.struct(
-            F.col(f"{prefix}_NRO_LEGAJO").alias("legajo"),
-            F.struct(F.lit(role).alias("tipo"), *[F.col(f"{prefix}_{s}").alias(o) for o, s in EMPLOYEE_ATTRS]).alias(
-                "attrs"
-            ),
-        )
-
-    return (
-        m.select(F.explode(F.array(claim("CHOFER", "driver"), claim("MECANICO", "mechanic"))).alias("c"))
-        .select("c.legajo", "c.attrs")
-        .where(F.col("legajo").isNotNull())
-    )
+    def claims(prefix: str, role: str) -> DataFrame:
+        cols = {"legajo": f"{prefix}_NRO_LEGAJO"} | {o: f"{prefix}_{s}" for o, s in EMPLOYEE_ATTRS}
+        attrs = F.struct(F.lit(role).alias("tipo"), *[F.col(o) for o, _ in EMPLOYEE_ATTRS])
+        return extract_entity(m, cols, [cols["legajo"]]).select("legajo", attrs.alias("attrs"))
+
+    return claims("CHOFER", "driver").unionByName(claims("MECANICO", "mechanic"))
 
 
 def employee_tuples(claims: DataFrame) -> DataFrame:

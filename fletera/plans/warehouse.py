@@ -216,6 +216,8 @@ def refresh(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 LATE_ROWS = "accepted_late_rows"
+# Marks the late rows that the run itself has added.
+LATEST = "added_last"
 QUARANTINE = "quarantine"
 
 
@@ -246,22 +248,45 @@ def merge_late(extract: DataFrame, batch: DataFrame, warehouse: Warehouse, cumul
     ``cumulative=False`` the batch replaces the late rows merged before (it
     must then hold all of them), which lets a stream re-evaluate every late
     row received so far.
+
+    A batch that comes on top only adds to the loaded tables, and so isn't
+    joined by all loaded rows; one that replaces others has every table rebuilt.
     """
     previous = _previous_late_rows(warehouse) if cumulative else None
     loaded = extract if previous is None else extract.unionByName(previous)
     old = stored_model(extract, warehouse)
     run = warehouse.begin()
-    quarantined = run.write(late.quarantine(loaded, batch), QUARANTINE)
+    quarantined = run.write(late.quarantine(loaded, batch, old.employee if cumulative else None), QUARANTINE)
     added = late.accepted(loaded, batch, quarantined)
-    all_late = run.write(added if previous is None else previous.unionByName(added), LATE_ROWS)
+    flagged = added.withColumn(LATEST, F.lit(True))
+    if previous is not None:
+        flagged = previous.withColumn(LATEST, F.lit(False)).unionByName(flagged)
+    written = run.write(flagged, LATE_ROWS)
+    all_late = written.drop(LATEST)
     merged_rows = extract.unionByName(all_late)
 
-    def merged(df: DataFrame, name: str) -> DataFrame:
+    def rebuilt(df: DataFrame, name: str) -> DataFrame:
         return _write_counted(run, late.with_old_ids(df, old, name), name)
 
+    def grown(df: DataFrame, name: str) -> DataFrame:
+        lookups = LOOKS_UP.get(name, [])
+        again = late.rows_matching_new(loaded, old, model, [n for n in lookups if n in has_new])
+        rematched = None
+        if again is not None:
+            rematched = NormalizedModel.from_tables(again, {n: model.table(n) for n in lookups}).table(name)
+        table = _write_counted(run, late.grown(old.table(name), df, rematched, name), name)
+        if name in late.MATCHED_ON and run.rows[name] > old.table(name).count():
+            has_new.add(name)
+        return table
+
     # Later tables look their keys up in the written ones, and so refer to the ids that were kept.
-    model = NormalizedModel(merged_rows, materialize=merged)
+    has_new: set[str] = set()
+    if cumulative:
+        model = NormalizedModel(written.where(LATEST).drop(LATEST), materialize=grown)
+    else:
+        model = NormalizedModel(merged_rows, materialize=rebuilt)
     build_tables(model, TABLES)
+    model = NormalizedModel.from_tables(merged_rows, {name: model.table(name) for name in TABLES})
     audit = _write_audit(run, LOAD_STEPS)
     run.commit(MODEL_LAYER)
     run.commit(AUDIT_TABLE)

@@ -4,6 +4,9 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from fletera.operators.relational import pick_per_key
 from fletera.plans.analytics import overlapping_trips, truck_utilization_by_term
 from fletera.plans.network import route_network_components, shortest_route_km
 from fletera.sources.extract import EXTRACT_NAMES, EXTRACT_SCHEMA
@@ -87,3 +90,11 @@ def test_shortest_paths_match_floyd_warshall(spark):
     want = {k: v for k, v in best.items() if v != inf and k[0] != k[1]}
     assert got == want
     assert got[("n0", "n2")] == (4, 1)
+
+
+def test_pick_per_key_takes_the_highest_allowed_row(spark):
+    schema = "k int, by int, value int, allowed boolean"
+    rows = [(1, 5, 50, True), (1, 9, 90, False), (1, None, 70, True), (2, None, 20, True), (2, 3, 30, False), (3, 1, 10, False)]
+    df = spark.createDataFrame(rows, schema)
+    picked = pick_per_key(df, ["k"], "value", "by", "v", F.col("allowed"), [F.sum("value").alias("total")])
+    assert {tuple(r) for r in picked.collect()} == {(1, 50, 210), (2, 20, 50), (3, None, 10)}

@@ -1,10 +1,12 @@
 import tempfile
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fletera import jobs
-from fletera.plans import incremental
+from fletera.plans import incremental, normalize
 from fletera.plans import warehouse as W
 from fletera.plans.normalize import PRESENTERS, NormalizedModel
 from fletera.plans.star import Star
@@ -87,6 +89,64 @@ def test_merge_keeps_ids_and_is_idempotent(spark, small):
     assert joined.where(F.col("id") != F.col("id_after")).count() == 0
 
 
+def _shown(model, table):
+    """The rows of a table as reports show them, without its own ids."""
+    df = PRESENTERS[table](model)
+    if table != "task":
+        df = df.drop("id")
+    return sorted(str(tuple(r)) for r in df.collect())
+
+
+def test_late_rows_match_loaded_ones_as_in_a_fresh_load(spark, small):
+    extract = read_extract(spark, extract_path(small))
+    trip = extract.where("PAQUETE_DESCRIPCION is not null").orderBy("VIAJE_FECHA_INICIO", "CAMION_PATENTE").limit(1)
+    work = extract.where("MATERIAL_COD is not null").orderBy("ORDEN_TRABAJO_FECHA", "CAMION_PATENTE").limit(1)
+
+    def changed(row, column, value):
+        return row.withColumn(column, F.expr(value).cast(extract.schema[column].dataType))
+
+    # Made up for the test: each late row repeats a loaded one but for a single value.
+    trips = [
+        changed(trip, "RECORRIDO_PRECIO", "RECORRIDO_PRECIO + 1"),
+        changed(trip, "CAMION_NRO_MOTOR", "'another motor'"),
+        changed(trip, "PAQUETE_PESO_MAX", "PAQUETE_PESO_MAX + 1"),
+        changed(trip, "PAQUETE_CANTIDAD", "PAQUETE_CANTIDAD + 1"),
+        changed(trip, "MARCA_CAMION_MARCA", "'another brand'"),
+    ]
+    works = [
+        changed(work, "MATERIAL_PRECIO", "MATERIAL_PRECIO + 1"),
+        changed(work, "TALLER_TELEFONO", "TALLER_TELEFONO + 1"),
+        changed(work, "ORDEN_TRABAJO_ESTADO", "'another status'"),
+        changed(work, "TAREA_CODIGO", "999999"),
+        changed(trip, "PAQUETE_CANTIDAD", "PAQUETE_CANTIDAD + 2"),
+    ]
+    wh = fresh_warehouse(spark)
+    before = W.load_model(extract, wh).model
+    for batch in [trips, works]:
+        merged = W.merge_late(extract, reduce(DataFrame.unionByName, batch), wh)
+    assert merged.accepted.count() == len(trips) + len(works)
+    fresh = W.load_model(extract.unionByName(merged.accepted), fresh_warehouse(spark))
+    assert audit_dict(merged.audit) == audit_dict(fresh.audit)
+    for table in PRESENTERS:
+        assert _shown(merged.model, table) == _shown(fresh.model, table), table
+        key = "legajo" if table == "employee" else "id"
+        after = merged.model.table(table).select(key)
+        assert after.distinct().count() == after.count(), table
+        assert before.table(table).join(after, key, "left_anti").isEmpty(), table
+
+
+def test_merge_builds_packages_without_all_loaded_rows(spark, small, monkeypatch):
+    extract = read_extract(spark, extract_path(small))
+    wh = fresh_warehouse(spark)
+    W.load_model(extract, wh)
+    built_from = []
+    build = normalize.trip_packages
+    monkeypatch.setattr(normalize, "trip_packages", lambda m, *tables: built_from.append(m.count()) or build(m, *tables))
+    merged = W.merge_late(extract, read_extract(spark, late_extract_path(small)), wh)
+    assert built_from[0] == merged.accepted.count() > 0
+    assert sum(built_from) < extract.count()  # the loaded rows that match new lookup rows come on top
+
+
 def _facts_by_term(star: Star):
     terms = star.dim_term.select("id_tiempo", "anio", "cuatrimestre")
     out = {}
